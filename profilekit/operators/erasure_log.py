@@ -1,0 +1,47 @@
+"""Erasure on the raw message log: rewrite the messages that carry an erased
+subject's profile so that the profile is gone.
+
+Only documents holding an erased id are rebuilt (from the declared profile
+fields, so undeclared fields of those documents are dropped as well); every
+other document, blank line and message is kept byte for byte. The regrouping
+runs only over the affected messages, and each group is one message.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from profilekit.functions import normalise_text_key
+from profilekit.schemas import ENVELOPE_SCHEMA
+
+_KEY = ["topic", "partition", "offset"]
+
+
+def erase_from_log(messages: DataFrame, erased_ids: DataFrame) -> DataFrame:
+    """Distinct messages with erased subjects' profiles removed.
+
+    ``erased_ids`` has one column ``id`` (trimmed, lower-case). Messages keep
+    their key, topic, partition, offset and timestamp.
+    """
+    distinct = messages.dropDuplicates(_KEY)
+    lines = distinct.select(*_KEY, F.posexplode(F.split(F.col("value").cast("string"), "\n")).alias("line_no", "line"))
+    profiles = lines.select(
+        *_KEY, "line_no", F.posexplode(F.from_json("line", ENVELOPE_SCHEMA).getField("results")).alias("position", "profile")
+    ).withColumn("id", normalise_text_key(F.col("profile.login.uuid")))
+    hit = profiles.join(erased_ids.select("id").distinct().withColumn("_erased", F.lit(True)), "id", "left")
+    affected_docs = hit.filter(F.col("_erased")).select(*_KEY, "line_no").distinct()
+    kept = hit.filter(F.col("_erased").isNull()).join(affected_docs, [*_KEY, "line_no"], "left_semi")
+    rebuilt = (
+        affected_docs.join(kept, [*_KEY, "line_no"], "left")
+        .groupBy(*_KEY, "line_no")
+        .agg(F.array_sort(F.collect_list(F.when(F.col("position").isNotNull(), F.struct("position", "profile")))).alias("_p"))
+        .select(*_KEY, "line_no", F.to_json(F.struct(F.transform("_p", lambda x: x.getField("profile")).alias("results"))).alias("_new"))
+    )
+    affected_msgs = affected_docs.select(*_KEY).distinct()
+    touched_lines = lines.join(affected_msgs, _KEY, "left_semi").join(rebuilt, [*_KEY, "line_no"], "left")
+    new_values = touched_lines.groupBy(*_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("line_no", F.coalesce("_new", "line").alias("line")))).alias("_l")
+    ).select(*_KEY, F.array_join(F.transform("_l", lambda x: x.getField("line")), "\n").cast("binary").alias("_value"))
+    out = distinct.join(new_values, _KEY, "left")
+    return out.select("key", F.coalesce("_value", "value").alias("value"), *_KEY, "timestamp")

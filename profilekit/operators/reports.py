@@ -79,23 +79,25 @@ def build_report(df: DataFrame) -> DataFrame:
     )
     # grouping_id bits, highest first: nationality, country, email_domain.
     by_nationality, by_country, by_domain = 3, 5, 6
+
+    def row(report: str, key: str, value: str) -> F.Column:
+        return F.struct(
+            F.lit(report).alias("report"), F.col(key).alias("group_key"), F.col(value).cast("double").alias("value")
+        )
+
     rows = F.explode(
         F.when(
             (F.col("gid") == by_nationality) & F.col("nationality").isNotNull(),
             F.array(
-                F.struct(F.lit("user_count_by_nationality").alias("report"), F.col("nationality").alias("group_key"), F.col("n").cast("double").alias("value")),
-                F.struct(F.lit("avg_age_by_nationality"), F.col("nationality"), F.col("avg_age")),
+                row("user_count_by_nationality", "nationality", "n"),
+                row("avg_age_by_nationality", "nationality", "avg_age"),
             ),
         )
         .when(
             (F.col("gid") == by_country) & F.col("country").isNotNull(),
-            F.array(F.struct(F.lit("avg_age_by_country"), F.col("country"), F.col("avg_age"))),
-        )
-        .when(
-            F.col("gid") == by_domain,
-            F.array(F.struct(F.lit("email_domains"), F.col("email_domain"), F.col("n").cast("double"))),
+            F.array(row("avg_age_by_country", "country", "avg_age")),
         )
-        .otherwise(F.array())
+        .when(F.col("gid") == by_domain, F.array(row("email_domains", "email_domain", "n")))
     )
     return grouped.select(rows.alias("r")).select("r.*")
 

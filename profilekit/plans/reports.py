@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from profilekit.operators import reports as R
 from profilekit.operators.profiles import DEFAULT_AS_OF
 from profilekit.plans.ingest import keyed_profiles
+from profilekit.schemas import PROFILE_DOCS_SCHEMA
+from profilekit.session import run_folder
+from profilekit.sources.sinks import export_table
 from profilekit.sources.tables import read_profile_docs
 
 # The four fields the dashboards read.
@@ -70,3 +73,10 @@ def curated_nationality_summary(spark: SparkSession, tables_dir: str, as_of: dt.
     """Distinct people and mean computed age per nationality over the keyed table."""
     table = keyed_profiles(spark, tables_dir, as_of).select("id", "nationality", "age")
     return table.groupBy("nationality").agg(F.count(F.lit(1)).alias("user_count"), F.avg("age").alias("avg_age"))
+
+
+def collection_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document of the analytics collection exported as JSON lines; read back."""
+    folder = run_folder(spark, "collection-export")
+    export_table(docs(spark, tables_dir), folder)
+    return spark.read.schema(PROFILE_DOCS_SCHEMA).json(folder)

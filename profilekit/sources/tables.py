@@ -71,3 +71,23 @@ def read_profile_docs(spark: SparkSession, tables_dir: str, columns: Sequence[st
     """The analytics collection as the dashboards read it."""
     df = spark.read.schema(PROFILE_DOCS_SCHEMA).parquet(table_path(tables_dir, "profile_docs"))
     return df.select(*columns) if columns else df
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a folder on its (Hadoop) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def message_stream_of_table(spark: SparkSession, tables_dir: str, name: str = "profile_messages", **options: str) -> DataFrame:
+    """Stream the stored message table, whether it is one file or a folder of files.
+
+    A file stream reads folders, so a single-file table is streamed from its
+    parent folder with a file-name filter.
+    """
+    path = table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return read_message_stream(spark, path, **options)
+    return read_message_stream(spark, tables_dir, pathGlobFilter=f"{name}.parquet", **options)
