@@ -181,3 +181,142 @@ def approx_distinct_ids_by_nationality(spark: SparkSession, tables_dir: str, rsd
     flat = profiles(spark, tables_dir, ["uuid", "nat"])
     ids = flat.filter(is_uuid("uuid")).select(F.col("nat").alias("nationality"), F.lower("uuid").alias("id"))
     return ids.groupBy("nationality").agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_users"))
+
+
+# DuckDB SQL over the stored tables stating what the jobs above return.
+# DISTINCT_MESSAGES_SQL .. FLAT_PROFILES_SQL are shared CTEs.
+MESSAGE_CTES_SQL = r"""
+distinct_messages AS (
+    SELECT DISTINCT ON ("partition", "offset")
+        "partition", "offset", "timestamp", decode(key) AS feed_key, decode(value) AS body
+    FROM profile_messages
+),
+split_lines AS (
+    SELECT "partition", "offset", "timestamp", feed_key,
+           unnest(range(len(parts)))::INTEGER AS line_no, unnest(parts) AS document
+    FROM (SELECT *, string_split(body, chr(10)) AS parts FROM distinct_messages WHERE body IS NOT NULL)
+),
+documents AS (
+    SELECT *,
+        CASE WHEN json_valid(document)
+             THEN coalesce(json_type(document) = 'OBJECT' AND json_type(document, '$.results') = 'ARRAY', false)
+             ELSE false END AS is_envelope
+    FROM split_lines WHERE regexp_matches(document, '\S')
+),
+valid_documents AS (
+    SELECT * FROM documents WHERE is_envelope
+),
+raw_profiles AS (
+    SELECT "partition", "offset", "timestamp", feed_key, line_no,
+           unnest(range(len(items)))::INTEGER AS position, unnest(items) AS p
+    FROM (SELECT *, json_extract(document, '$.results[*]') AS items FROM valid_documents)
+),
+flat_profiles AS (
+    SELECT "partition", "offset", "timestamp", feed_key, line_no, position,
+        json_extract_string(p, '$.gender') AS gender,
+        json_extract_string(p, '$.nat') AS nat,
+        json_extract_string(p, '$.name.title') AS title,
+        json_extract_string(p, '$.name.first') AS "first",
+        json_extract_string(p, '$.name.last') AS "last",
+        CASE WHEN json_type(p, '$.location.street.number') IN ('UBIGINT', 'BIGINT')
+             THEN TRY_CAST(json_extract(p, '$.location.street.number') AS INTEGER) END AS street_number,
+        json_extract_string(p, '$.location.street.name') AS street_name,
+        json_extract_string(p, '$.location.city') AS city,
+        json_extract_string(p, '$.location.state') AS state,
+        json_extract_string(p, '$.location.country') AS country,
+        json_extract_string(p, '$.location.postcode') AS postcode,
+        json_extract_string(p, '$.location.coordinates.latitude') AS latitude,
+        json_extract_string(p, '$.location.coordinates.longitude') AS longitude,
+        json_extract_string(p, '$.email') AS email,
+        json_extract_string(p, '$.login.uuid') AS uuid,
+        json_extract_string(p, '$.login.username') AS username,
+        json_extract_string(p, '$.login.password') AS password,
+        json_extract_string(p, '$.dob.date') AS dob_date,
+        CASE WHEN json_type(p, '$.dob.age') IN ('UBIGINT', 'BIGINT')
+             THEN TRY_CAST(json_extract(p, '$.dob.age') AS INTEGER) END AS dob_age,
+        json_extract_string(p, '$.registered.date') AS registered_date,
+        CASE WHEN json_type(p, '$.registered.age') IN ('UBIGINT', 'BIGINT')
+             THEN TRY_CAST(json_extract(p, '$.registered.age') AS INTEGER) END AS registered_age,
+        json_extract_string(p, '$.phone') AS phone,
+        json_extract_string(p, '$.cell') AS cell
+    FROM raw_profiles
+),
+curated AS (
+    SELECT "partition", "offset", "timestamp", line_no, position,
+        uuid AS id, gender, nat AS nationality, title, "first", "last",
+        concat_ws(' ', "first", "last") AS full_name, username,
+        sha256(email) AS email, sha256(phone) AS phone,
+        concat_ws(', ', city, state, country) AS full_address,
+        CASE WHEN regexp_matches(dob_date, '(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$')
+             THEN trunc(datediff('day', try_strptime(substr(dob_date, 1, 10), '%Y-%m-%d'), DATE '2024-06-10') / 365)::INTEGER
+        END AS age,
+        registered_date AS inscription, dob_date AS birthday, city, country, state
+    FROM flat_profiles
+),
+valid_versions AS (
+    SELECT * REPLACE (lower(id) AS id) FROM curated
+    WHERE regexp_matches(id, '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+),
+keyed_profiles AS (
+    SELECT id, gender, nationality, title, "first", "last", full_name, username, email, phone,
+           full_address, age, inscription, birthday, city, country, state
+    FROM valid_versions
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, line_no DESC, position DESC) = 1
+)
+"""
+
+MESSAGE_LOG_DECODE_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT "partition", "offset", "timestamp", feed_key, body FROM distinct_messages
+"""
+
+MESSAGE_DOCUMENTS_SPLIT_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT "partition", "offset", line_no, document FROM documents
+"""
+
+ENVELOPE_REJECTS_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT "partition", "offset", line_no, document FROM documents WHERE NOT is_envelope
+"""
+
+PROFILE_FLATTEN_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT * EXCLUDE ("timestamp", feed_key) FROM flat_profiles
+"""
+
+CURATE_PROFILES_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT * EXCLUDE ("timestamp") FROM curated
+"""
+
+ANALYTICS_RECORDS_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT "partition", "offset", line_no, position, email, nat AS nationality, country, dob_age AS age FROM flat_profiles
+"""
+
+ANALYTICS_RECORDS_MINIMISED_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT "partition", "offset", line_no, position, coalesce(split_part(email, '@', 2), '') AS email_domain,
+       nat AS nationality, country, dob_age AS age
+FROM flat_profiles
+"""
+
+INVALID_ID_REJECTS_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT "partition", "offset", line_no, position, uuid AS id,
+       CASE WHEN uuid IS NULL THEN 'null_id' ELSE 'not_uuid' END AS reason
+FROM flat_profiles
+WHERE uuid IS NULL
+   OR NOT regexp_matches(uuid, '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+"""
+
+PROFILE_UPSERT_LATEST_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT * FROM keyed_profiles
+"""
+
+PROFILE_VERSION_HISTORY_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT lower(uuid) AS id, count(*) AS versions, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       count(DISTINCT city) AS distinct_cities
+FROM flat_profiles
+WHERE regexp_matches(uuid, '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+GROUP BY 1
+"""
+
+PROFILE_SNAPSHOT_AS_OF_SQL = "WITH " + MESSAGE_CTES_SQL.replace(
+    "FROM profile_messages", "FROM profile_messages WHERE \"timestamp\" <= TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+) + """
+SELECT * FROM keyed_profiles
+"""
