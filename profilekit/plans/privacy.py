@@ -17,7 +17,7 @@ from profilekit.operators import privacy as P
 from profilekit.operators.erasure_log import erase_from_log
 from profilekit.operators.profiles import DEFAULT_AS_OF
 from profilekit.operators.upsert import VERSION_COLUMNS, latest_per_key, strip_versions
-from profilekit.plans.ingest import curated_versions, keyed_profiles, messages
+from profilekit.plans.ingest import MESSAGE_CTES_SQL, curated_versions, keyed_profiles, messages
 from profilekit.schemas import CURATED_COLUMNS
 from profilekit.session import run_folder
 from profilekit.sources.sinks import export_table
@@ -154,9 +154,15 @@ def policy_minimise(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curated_policy_minimise(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The keyed curated table minimised by the column policy; written."""
+    """The keyed curated table minimised by the column policy; written.
+
+    The curated table already stores email and phone as digests; a digest of
+    a digest is still a linkable pseudonym, so the minimised table leaves
+    those contact columns out instead of hashing them again.
+    """
     policy = read_table(spark, tables_dir, "column_policy")
-    return _written(spark, P.apply_policy(keyed_profiles(spark, tables_dir, as_of), policy), "curated-minimised")
+    table = keyed_profiles(spark, tables_dir, as_of).drop("email", "phone")
+    return _written(spark, P.apply_policy(table, policy), "curated-minimised")
 
 
 def personal_data_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -201,3 +207,124 @@ def message_log_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "subject_requests")
     erased = P.requests_of_kind(requests, "erasure").select(F.col("subject_id").alias("id")).filter(F.col("id").isNotNull())
     return _written(spark, erase_from_log(messages(spark, tables_dir), erased), "messages-erased")
+
+
+# DuckDB SQL over the stored tables stating what the jobs above return.
+_NORM = r"lower(regexp_replace({}, '^\s+|\s+$', '', 'g'))"
+
+CONSENT_LATEST_STATE_SQL = f"""
+SELECT id, purpose, granted, decided_at, consent_id FROM (
+    SELECT {_NORM.format('id')} AS id, {_NORM.format('purpose')} AS purpose, granted, decided_at, consent_id
+    FROM consent_events WHERE granted IS NOT NULL
+)
+QUALIFY row_number() OVER (PARTITION BY id, purpose ORDER BY decided_at DESC, consent_id DESC) = 1
+"""
+
+CONSENT_CTES_SQL = MESSAGE_CTES_SQL + f""",
+consent_state AS ({CONSENT_LATEST_STATE_SQL}),
+consented AS (
+    SELECT k.* FROM keyed_profiles k
+    WHERE k.id IN (SELECT id FROM consent_state WHERE purpose = 'analytics' AND granted)
+)
+"""
+
+CONSENT_FILTER_SQL = "WITH " + CONSENT_CTES_SQL + "SELECT * FROM consented"
+
+CONSENTED_NATIONALITY_SUMMARY_SQL = "WITH " + CONSENT_CTES_SQL + """
+SELECT nationality, count(*) AS user_count, avg(age) AS avg_age FROM consented GROUP BY nationality
+"""
+
+SUBJECT_ACCESS_EXPORT_SQL = "WITH " + MESSAGE_CTES_SQL + f"""
+SELECT r.request_id, k.* FROM subject_requests r JOIN keyed_profiles k ON {_NORM.format('r.id')} = k.id
+WHERE r.kind = 'access'
+"""
+
+SUBJECT_ACCESS_ANALYTICS_SQL = f"""
+SELECT r.request_id, d.doc_oid, d.email, d.nationality, d.country, d.age
+FROM subject_requests r JOIN profile_docs d ON {_NORM.format('r.email')} = {_NORM.format('d.email')}
+WHERE r.kind = 'access' AND r.email IS NOT NULL AND {_NORM.format('d.email')} <> ''
+"""
+
+PROFILE_ERASURE_SQL = "WITH " + MESSAGE_CTES_SQL + f"""
+SELECT * FROM keyed_profiles
+WHERE id NOT IN (SELECT {_NORM.format('id')} FROM subject_requests WHERE kind = 'erasure' AND id IS NOT NULL)
+"""
+
+ANALYTICS_ERASURE_SQL = f"""
+SELECT * FROM profile_docs d
+WHERE d.email IS NULL OR {_NORM.format('d.email')} = '' OR {_NORM.format('d.email')} NOT IN (
+    SELECT {_NORM.format('email')} FROM subject_requests WHERE kind = 'erasure' AND email IS NOT NULL)
+"""
+
+ERASURE_RECEIPTS_SQL = "WITH " + MESSAGE_CTES_SQL + f"""
+SELECT r.request_id, r.received_at,
+    (SELECT count(*) FROM keyed_profiles k WHERE k.id = {_NORM.format('r.id')}) AS profiles_removed,
+    (SELECT count(*) FROM profile_docs d
+     WHERE {_NORM.format('d.email')} = {_NORM.format('r.email')} AND {_NORM.format('d.email')} <> '') AS documents_removed
+FROM subject_requests r WHERE r.kind = 'erasure'
+"""
+
+RETENTION_PURGE_SQL = """
+SELECT * FROM profile_docs
+WHERE to_timestamp(('x' || substr(doc_oid, 1, 8))::BIT::BIGINT) >= TIMESTAMPTZ '2024-06-10 00:00:00+00' - INTERVAL 90 DAY
+"""
+
+MESSAGE_RETENTION_PURGE_SQL = """
+SELECT DISTINCT ON ("partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+FROM profile_messages WHERE "timestamp" >= TIMESTAMPTZ '2024-06-10 00:00:00+00' - INTERVAL 90 DAY
+"""
+
+RETENTION_ANONYMISE_SQL = "WITH " + MESSAGE_CTES_SQL + """,
+last_seen AS (SELECT id, max("timestamp") AS last_seen FROM valid_versions GROUP BY id),
+expired AS (
+    SELECT k.*, l.last_seen < TIMESTAMPTZ '2024-06-10 00:00:00+00' - INTERVAL 90 DAY AS gone
+    FROM keyed_profiles k JOIN last_seen l USING (id)
+)
+SELECT id, gender, nationality,
+    CASE WHEN NOT gone THEN title END AS title, CASE WHEN NOT gone THEN "first" END AS "first",
+    CASE WHEN NOT gone THEN "last" END AS "last", CASE WHEN NOT gone THEN full_name END AS full_name,
+    CASE WHEN NOT gone THEN username END AS username, CASE WHEN NOT gone THEN email END AS email,
+    CASE WHEN NOT gone THEN phone END AS phone, CASE WHEN NOT gone THEN full_address END AS full_address,
+    age, CASE WHEN NOT gone THEN inscription END AS inscription, CASE WHEN NOT gone THEN birthday END AS birthday,
+    CASE WHEN NOT gone THEN city END AS city, country, CASE WHEN NOT gone THEN state END AS state
+FROM expired
+"""
+
+POLICY_MINIMISE_SQL = """
+SELECT doc_oid, sha256(email) AS email, nationality, country, (floor(age / 10) * 10)::INTEGER AS age FROM profile_docs
+"""
+
+CURATED_POLICY_MINIMISE_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT sha256(id) AS id, gender, nationality, (floor(age / 10) * 10)::INTEGER AS age, country FROM keyed_profiles
+"""
+
+COLUMN_ENCRYPT_ROUNDTRIP_SQL = "WITH " + MESSAGE_CTES_SQL + "SELECT * FROM keyed_profiles"
+
+PROFILE_RECTIFICATION_SQL = "WITH " + MESSAGE_CTES_SQL + f""",
+corrections AS (
+    SELECT {_NORM.format('id')} AS id, corrected_at, correction_id, "first", "last", email, phone, city, state, country
+    FROM profile_corrections
+),
+latest AS (
+    SELECT id,
+        arg_max("first", (corrected_at, correction_id)) FILTER (WHERE "first" IS NOT NULL) AS n_first,
+        arg_max("last", (corrected_at, correction_id)) FILTER (WHERE "last" IS NOT NULL) AS n_last,
+        arg_max(email, (corrected_at, correction_id)) FILTER (WHERE email IS NOT NULL) AS n_email,
+        arg_max(phone, (corrected_at, correction_id)) FILTER (WHERE phone IS NOT NULL) AS n_phone,
+        arg_max(city, (corrected_at, correction_id)) FILTER (WHERE city IS NOT NULL) AS n_city,
+        arg_max(state, (corrected_at, correction_id)) FILTER (WHERE state IS NOT NULL) AS n_state,
+        arg_max(country, (corrected_at, correction_id)) FILTER (WHERE country IS NOT NULL) AS n_country
+    FROM corrections GROUP BY id
+),
+fixed AS (
+    SELECT k.id, k.gender, k.nationality, k.title,
+        coalesce(l.n_first, k."first") AS "first", coalesce(l.n_last, k."last") AS "last",
+        k.username, coalesce(sha256(l.n_email), k.email) AS email, coalesce(sha256(l.n_phone), k.phone) AS phone,
+        k.age, k.inscription, k.birthday,
+        coalesce(l.n_city, k.city) AS city, coalesce(l.n_country, k.country) AS country, coalesce(l.n_state, k.state) AS state
+    FROM keyed_profiles k LEFT JOIN latest l USING (id)
+)
+SELECT id, gender, nationality, title, "first", "last", concat_ws(' ', "first", "last") AS full_name, username,
+       email, phone, concat_ws(', ', city, state, country) AS full_address, age, inscription, birthday, city, country, state
+FROM fixed
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from profilekit.operators import messages as M
 from profilekit.operators.packing import pack_messages, to_envelope
-from profilekit.plans.ingest import messages
+from profilekit.plans.ingest import MESSAGE_CTES_SQL, messages
 from profilekit.schemas import PROFILE_SCHEMA
 from profilekit.session import run_folder
 from profilekit.sources.sinks import write_messages
@@ -34,3 +34,17 @@ def profile_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     packed.withColumnRenamed("shard", "key").write.parquet(path)
     write_messages(spark.read.parquet(path), f"{path}-topic")
     return spark.read.parquet(path).select("key", "window_start", "message_seq", "document_count", "value")
+
+
+# DuckDB SQL over the stored tables stating what message_packing returns.
+MESSAGE_PACKING_SQL = "WITH " + MESSAGE_CTES_SQL + """,
+numbered AS (
+    SELECT feed_key AS shard, time_bucket(INTERVAL 10 SECOND, "timestamp", TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+           document, "timestamp", "partition", "offset", line_no,
+           row_number() OVER (PARTITION BY feed_key, window_start ORDER BY "timestamp", "partition", "offset", line_no) - 1 AS rn
+    FROM documents
+)
+SELECT shard, window_start, (rn // 5)::INTEGER AS message_seq, count(*)::INTEGER AS document_count,
+       string_agg(document, chr(10) ORDER BY rn) AS value
+FROM numbered GROUP BY shard, window_start, rn // 5
+"""

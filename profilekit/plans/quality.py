@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from profilekit.functions import is_uuid
 from profilekit.operators.identity import connected_components, link_edges, with_component_size
 from profilekit.operators.quality import quality_report
-from profilekit.plans.ingest import messages, profiles
+from profilekit.plans.ingest import MESSAGE_CTES_SQL, messages, profiles
 from profilekit.session import checkpoint_root
 
 
@@ -25,3 +25,24 @@ def person_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = flat.filter(is_uuid("uuid")).select(F.lower("uuid").alias("id"), "email", "phone")
     components = connected_components(versions.select("id"), link_edges(versions))
     return with_component_size(components)
+
+
+# DuckDB SQL over the stored tables stating what ingest_quality_report returns.
+INGEST_QUALITY_REPORT_SQL = "WITH " + MESSAGE_CTES_SQL + """,
+per_message AS (
+    SELECT "partition", "offset", feed_key,
+        (SELECT count(*) FROM documents d WHERE d."partition" = m."partition" AND d."offset" = m."offset") AS documents,
+        (SELECT count(*) FROM documents d WHERE d."partition" = m."partition" AND d."offset" = m."offset" AND NOT d.is_envelope) AS rejected_documents,
+        (SELECT count(*) FROM flat_profiles f WHERE f."partition" = m."partition" AND f."offset" = m."offset") AS profiles,
+        (SELECT count(*) FROM flat_profiles f WHERE f."partition" = m."partition" AND f."offset" = m."offset" AND f.uuid IS NULL) AS null_ids,
+        (SELECT count(*) FROM flat_profiles f WHERE f."partition" = m."partition" AND f."offset" = m."offset" AND f.uuid IS NOT NULL
+            AND NOT regexp_matches(f.uuid, '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')) AS invalid_ids,
+        (SELECT count(*) - 1 FROM profile_messages r WHERE r."partition" = m."partition" AND r."offset" = m."offset") AS replayed_rows
+    FROM distinct_messages m
+)
+SELECT feed_key, count(*) AS messages, count(*) FILTER (WHERE documents = 0) AS empty_messages,
+       sum(documents)::BIGINT AS documents, sum(rejected_documents)::BIGINT AS rejected_documents,
+       sum(profiles)::BIGINT AS profiles, sum(null_ids)::BIGINT AS null_ids, sum(invalid_ids)::BIGINT AS invalid_ids,
+       sum(replayed_rows)::BIGINT AS replayed_rows
+FROM per_message GROUP BY feed_key
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from profilekit.operators import reports as R
 from profilekit.operators.profiles import DEFAULT_AS_OF
-from profilekit.plans.ingest import keyed_profiles
+from profilekit.plans.ingest import MESSAGE_CTES_SQL, keyed_profiles
 from profilekit.schemas import PROFILE_DOCS_SCHEMA
 from profilekit.session import run_folder
 from profilekit.sources.sinks import export_table
@@ -80,3 +80,65 @@ def collection_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "collection-export")
     export_table(docs(spark, tables_dir), folder)
     return spark.read.schema(PROFILE_DOCS_SCHEMA).json(folder)
+
+
+# DuckDB SQL over the stored tables stating what the jobs above return.
+USERS_BY_NATIONALITY_SQL = """
+SELECT nationality, count(*) AS user_count FROM profile_docs
+WHERE nationality IS NOT NULL GROUP BY nationality ORDER BY nationality
+"""
+
+MEAN_AGE_BY_NATIONALITY_SQL = """
+SELECT nationality, avg(age) AS avg_age FROM profile_docs
+WHERE nationality IS NOT NULL GROUP BY nationality ORDER BY nationality
+"""
+
+MEAN_AGE_BY_COUNTRY_SQL = """
+SELECT country, avg(age) AS avg_age FROM profile_docs
+WHERE country IS NOT NULL GROUP BY country ORDER BY country
+"""
+
+EMAIL_DOMAIN_COUNTS_SQL = """
+SELECT coalesce(split_part(email, '@', 2), '') AS email_domain, count(*) AS "count"
+FROM profile_docs GROUP BY 1 ORDER BY "count" DESC, email_domain
+"""
+
+NATIONALITY_SUMMARY_SQL = """
+SELECT nationality, count(*) AS user_count, avg(age) AS avg_age FROM profile_docs GROUP BY nationality
+"""
+
+COUNTRY_MEAN_AGE_WITH_UNKNOWN_SQL = """
+SELECT country, avg(age) AS avg_age FROM profile_docs GROUP BY country
+"""
+
+EMAIL_DOMAIN_SHARES_SQL = """
+SELECT coalesce(split_part(email, '@', 2), '') AS email_domain, count(*) AS "count",
+       count(*) / (SELECT count(*) FROM profile_docs) AS share
+FROM profile_docs GROUP BY 1
+"""
+
+DASHBOARD_REPORT_REFRESH_SQL = """
+SELECT 'user_count_by_nationality' AS report, nationality AS group_key, count(*)::DOUBLE AS value
+FROM profile_docs WHERE nationality IS NOT NULL GROUP BY nationality
+UNION ALL
+SELECT 'avg_age_by_nationality', nationality, avg(age) FROM profile_docs WHERE nationality IS NOT NULL GROUP BY nationality
+UNION ALL
+SELECT 'avg_age_by_country', country, avg(age) FROM profile_docs WHERE country IS NOT NULL GROUP BY country
+UNION ALL
+SELECT 'email_domains', coalesce(split_part(email, '@', 2), ''), count(*)::DOUBLE FROM profile_docs GROUP BY 2
+"""
+
+STORE_REPORT_REFRESH_SQL = """
+SELECT 'nationality' AS report, nationality AS group_key, count(*) AS user_count, avg(age) AS avg_age
+FROM profile_docs GROUP BY nationality
+UNION ALL
+SELECT 'country', country, NULL, avg(age) FROM profile_docs GROUP BY country
+"""
+
+COLLECTION_EXPORT_SQL = """
+SELECT doc_oid, email, nationality, country, age FROM profile_docs
+"""
+
+CURATED_NATIONALITY_SUMMARY_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT nationality, count(*) AS user_count, avg(age) AS avg_age FROM keyed_profiles GROUP BY nationality
+"""

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.operators.profiles import DEFAULT_AS_OF
+from profilekit.plans.ingest import MESSAGE_CTES_SQL
 from profilekit.session import run_folder
 from profilekit.sources.tables import message_stream_of_table
 from profilekit.streaming.ingest import IngestLayout, memory_show, read_analytics, read_curated, start_ingest
@@ -54,3 +55,19 @@ def stream_nationality_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_country_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored complete report of count and mean age per country over the stream."""
     return _stream_report(spark, tables_dir, "country")
+
+
+# DuckDB SQL over the stored tables stating what the jobs above return.
+PROFILE_STREAM_INGEST_SQL = "WITH " + MESSAGE_CTES_SQL + "SELECT * FROM keyed_profiles"
+
+ANALYTICS_STREAM_APPEND_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT email, nat AS nationality, country, dob_age AS age FROM flat_profiles
+"""
+
+STREAM_NATIONALITY_REPORT_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT nat AS nationality, count(*) AS user_count, avg(dob_age) AS avg_age FROM flat_profiles GROUP BY nat
+"""
+
+STREAM_COUNTRY_REPORT_SQL = "WITH " + MESSAGE_CTES_SQL + """
+SELECT country, count(*) AS user_count, avg(dob_age) AS avg_age FROM flat_profiles GROUP BY country
+"""
