@@ -5,7 +5,7 @@ are found by min-label propagation that alternates between the two sides.
 Each half-step is a grouped ``min`` (partial aggregation absorbs hub values
 shared by very many ids) and a join (AQE splits skewed join partitions), so
 no group is ever collected and no pairs of ids are enumerated. Labels are
-checkpointed every round to cut the plan's lineage.
+written to a shared folder every round to cut the plan's lineage.
 """
 
 from __future__ import annotations
@@ -28,22 +28,51 @@ def link_edges(versions: DataFrame, id_col: str = "id", attributes: tuple[str, .
     return edges.distinct()
 
 
-def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def shared_edges(edges: DataFrame) -> DataFrame:
+    """Edges whose value is shared by at least two ids; only these link anything."""
+    degree = edges.groupBy("attr").agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") > 1)
+    return edges.join(degree.select("attr"), "attr", "left_semi")
+
+
+def connected_components(
+    ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 100
+) -> DataFrame:
     """(id, component_id) where component_id is the smallest id of its component.
 
     ``ids`` holds every vertex (one column ``id``); ``edges`` holds (id, attr).
-    Raises if the labels have not settled after ``max_rounds`` rounds.
+    Values held by a single id are pruned first, so propagation runs only over
+    ids that share something; every other id is its own component. Each
+    round's labels are written under ``work_dir`` (a shared folder), which
+    cuts the plan's lineage. Raises if the labels have not settled after
+    ``max_rounds`` rounds.
+    """
+    spark = ids.sparkSession
+    shared_path = f"{work_dir}/edges"
+    shared_edges(edges).write.parquet(shared_path)
+    shared = spark.read.parquet(shared_path)
+    linked = shared.select("id").distinct()
+    alone = ids.select("id").distinct().join(linked, "id", "left_anti").withColumn("component_id", F.col("id"))
+    return propagate_labels(linked, shared, work_dir, max_rounds).unionByName(alone)
+
+
+def propagate_labels(ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int) -> DataFrame:
+    """Min-label propagation between ids and shared values until nothing changes.
+
+    A round moves each id's label to the values it holds and back, so labels
+    travel two hops per round; labels only ever decrease.
     """
-    labels = ids.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    spark = ids.sparkSession
+    labels = ids.withColumn("label", F.col("id"))
+    for round_no in range(max_rounds):
         attr_label = edges.join(labels, "id").groupBy("attr").agg(F.min("label").alias("label"))
         offered = edges.join(attr_label, "attr").select("id", "label", F.lit(None).cast("string").alias("own"))
         own = labels.select("id", "label", F.col("label").alias("own"))
         merged = offered.unionByName(own).groupBy("id").agg(F.min("label").alias("label"), F.min("own").alias("own"))
-        merged = merged.checkpoint()
-        changed = merged.filter(F.col("label") < F.col("own")).limit(1).count()
+        path = f"{work_dir}/labels/round={round_no}"
+        merged.write.parquet(path)
+        merged = spark.read.parquet(path)
         labels = merged.select("id", "label")
-        if changed == 0:
+        if merged.filter(F.col("label") < F.col("own")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component_id")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 

@@ -9,7 +9,7 @@ from profilekit.functions import is_uuid
 from profilekit.operators.identity import connected_components, link_edges, with_component_size
 from profilekit.operators.quality import quality_report
 from profilekit.plans.ingest import MESSAGE_CTES_SQL, messages, profiles
-from profilekit.session import checkpoint_root
+from profilekit.session import run_folder
 
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,10 +20,9 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def person_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of valid ids whose versions share an email or a phone number."""
-    checkpoint_root(spark)
     flat = profiles(spark, tables_dir, ["uuid", "email", "phone"])
     versions = flat.filter(is_uuid("uuid")).select(F.lower("uuid").alias("id"), "email", "phone")
-    components = connected_components(versions.select("id"), link_edges(versions))
+    components = connected_components(versions.select("id"), link_edges(versions), run_folder(spark, "identity"))
     return with_component_size(components)
 
 

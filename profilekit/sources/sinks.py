@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from profilekit.operators.upsert import VERSION_COLUMNS, latest_per_key
-from profilekit.session import run_folder
 
 BUCKET_COLUMN = "bucket"
 
@@ -89,9 +88,7 @@ def merge_into_keyed_table(
     Only buckets that hold an incoming key are read and rewritten (dynamic
     partition overwrite); every other bucket stays as stored. Within a bucket
     an incoming version replaces the stored row only if it orders later, so
-    merging the same increment twice changes nothing. The merged buckets are
-    staged in a run folder first, because Spark cannot overwrite files it is
-    reading.
+    merging the same increment twice changes nothing.
     """
     incoming = with_bucket(latest_per_key(increment, key=key), key, buckets)
     stored = spark.read.parquet(path)
@@ -101,8 +98,8 @@ def merge_into_keyed_table(
     columns = [key, *VERSION_COLUMNS, *[c for c in incoming.columns if c not in (key, BUCKET_COLUMN, *VERSION_COLUMNS)]]
     union = stored_touched.select(*columns, BUCKET_COLUMN).unionByName(incoming.select(*columns, BUCKET_COLUMN))
     merged = latest_per_key(union, key=key)
-    staging = run_folder(spark, "keyed-merge")
-    merged.write.partitionBy(BUCKET_COLUMN).parquet(staging)
-    spark.read.parquet(staging).repartition(BUCKET_COLUMN).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(BUCKET_COLUMN).parquet(path)
+    # Every read of the stored buckets finishes before the job commits, and
+    # dynamic overwrite replaces only the buckets present in ``merged``.
+    merged.repartition(BUCKET_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        BUCKET_COLUMN
+    ).parquet(path)
