@@ -132,12 +132,15 @@ def console_show(rows: int = 20) -> Callable[[DataFrame, int], None]:
     return show
 
 
-def memory_show(view_prefix: str = "curated_preview") -> Callable[[DataFrame, int], None]:
-    """Display function that exposes each batch's curated rows as a temp view."""
+def memory_show(view: str = "curated_preview", rows: int = 20) -> Callable[[DataFrame, int], None]:
+    """Display function that keeps the first ``rows`` curated rows of the
+    latest batch in memory, as the global temporary view ``global_temp.<view>``.
+    """
 
     def show(df: DataFrame, batch_id: int) -> None:
-        df.createOrReplaceTempView(f"{view_prefix}_{batch_id}")
-        df.createOrReplaceTempView(view_prefix)
+        spark = df.sparkSession
+        preview = spark.createDataFrame(df.limit(rows).collect(), df.schema)
+        preview.createOrReplaceGlobalTempView(view)
 
     return show
 
