@@ -63,6 +63,15 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Rows grouped by bucket for writing, without one task per bucket.
+
+    A rebalance lets AQE split a large bucket over several tasks (several
+    files in its folder) and merge small ones, unlike a plain repartition.
+    """
+    return df.hint("rebalance", BUCKET_COLUMN)
+
+
 def write_keyed_table(versions: DataFrame, path: str, key: str = "id", buckets: int = 16) -> None:
     """Create the keyed table from versions: the latest per key, stored by bucket.
 
@@ -70,9 +79,7 @@ def write_keyed_table(versions: DataFrame, path: str, key: str = "id", buckets:
     tell whether an incoming version is newer.
     """
     latest = latest_per_key(versions, key=key)
-    with_bucket(latest, key, buckets).repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(
-        BUCKET_COLUMN
-    ).parquet(path)
+    clustered(with_bucket(latest, key, buckets)).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -100,6 +107,6 @@ def merge_into_keyed_table(
     merged = latest_per_key(union, key=key)
     # Every read of the stored buckets finishes before the job commits, and
     # dynamic overwrite replaces only the buckets present in ``merged``.
-    merged.repartition(BUCKET_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    clustered(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         BUCKET_COLUMN
     ).parquet(path)

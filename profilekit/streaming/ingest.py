@@ -12,8 +12,10 @@ message (same topic, partition and offset), and hands each micro-batch to
 All sinks share the query's single checkpoint. Each sink write for batch
 ``n`` replaces ``.../batch_id=n`` (or merges idempotently into the keyed
 table), so a batch replayed after a failure leaves every sink as if it had
-run once. The version log is the keyed table's source of truth: the keyed
-table can always be rebuilt from it with ``rebuild_keyed_table``.
+run once. The version log is the keyed table's source of truth: it is
+merged into the keyed table every ``merge_every`` batches (readers apply the
+unmerged rest on read), and the table can always be rebuilt from it with
+``rebuild_keyed_table``.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from profilekit.operators import messages as M
 from profilekit.operators.profiles import DEFAULT_AS_OF, analytics_view, curate, id_rejects, require_valid_id
-from profilekit.operators.upsert import VERSION_COLUMNS
+from profilekit.operators.upsert import VERSION_COLUMNS, latest_per_key
 from profilekit.schemas import CURATED_COLUMNS
 from profilekit.sources.sinks import merge_into_keyed_table, read_keyed_table, write_append, write_keyed_table
 from profilekit.sources.tables import is_directory
@@ -65,6 +67,10 @@ class IngestLayout:
     def keyed(self) -> str:
         return f"{self.root}/curated"
 
+    @property
+    def merges(self) -> str:
+        return f"{self.root}/_merged"
+
 
 def dedup_messages(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop replayed copies of a message across micro-batches.
@@ -89,12 +95,14 @@ class IngestBatch:
         erased_ids: str | None = None,
         show: Callable[[DataFrame, int], None] | None = None,
         buckets: int = 16,
+        merge_every: int = 1,
     ) -> None:
         self.layout = layout
         self.as_of = as_of
         self.erased_ids = erased_ids
         self.show = show
         self.buckets = buckets
+        self.merge_every = merge_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -113,15 +121,57 @@ class IngestBatch:
             if self.erased_ids is not None and is_directory(spark, self.erased_ids):
                 versions = versions.join(spark.read.parquet(self.erased_ids).select("id"), "id", "left_anti")
             write_append(versions, self.layout.versions, batch_id)
-            batch_versions = spark.read.parquet(f"{self.layout.versions}/batch_id={batch_id}")
-            if is_directory(spark, self.layout.keyed):
-                merge_into_keyed_table(spark, self.layout.keyed, batch_versions, buckets=self.buckets)
-            else:
-                write_keyed_table(batch_versions, self.layout.keyed, buckets=self.buckets)
+            if (batch_id + 1) % self.merge_every == 0:
+                merge_pending(spark, self.layout, batch_id, self.buckets)
         finally:
             parsed.unpersist()
 
 
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the ``batch_id=<n>`` sub-folders of ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
+def merged_through(spark: SparkSession, layout: IngestLayout) -> int:
+    """The last batch whose versions are merged into the keyed table, or -1."""
+    done = _batch_ids(spark, layout.merges)
+    return done[-1] if done else -1
+
+
+def pending_versions(spark: SparkSession, layout: IngestLayout, upto: int | None = None) -> DataFrame | None:
+    """Versions of batches logged but not yet merged (up to ``upto``), or None."""
+    start = merged_through(spark, layout)
+    batches = [b for b in _batch_ids(spark, layout.versions) if b > start and (upto is None or b <= upto)]
+    if not batches:
+        return None
+    paths = [f"{layout.versions}/batch_id={b}" for b in batches]
+    return spark.read.option("basePath", layout.versions).parquet(*paths).drop("batch_id")
+
+
+def merge_pending(spark: SparkSession, layout: IngestLayout, upto: int, buckets: int = 16) -> None:
+    """Merge every logged, unmerged batch up to ``upto`` into the keyed table.
+
+    The marker ``_merged/batch_id=<upto>`` is written after the merge; a crash
+    in between merges the same versions again on the next call, which changes
+    nothing because a merge keeps the later of two versions.
+    """
+    pending = pending_versions(spark, layout, upto)
+    if pending is not None:
+        if is_directory(spark, layout.keyed):
+            merge_into_keyed_table(spark, layout.keyed, pending, buckets=buckets)
+        else:
+            write_keyed_table(pending, layout.keyed, buckets=buckets)
+    spark.createDataFrame([(upto,)], "merged_through int").write.mode("overwrite").parquet(
+        f"{layout.merges}/batch_id={upto}"
+    )
+
+
 def console_show(rows: int = 20) -> Callable[[DataFrame, int], None]:
     """Display function printing the first ``rows`` curated rows of a batch."""
 
@@ -155,11 +205,17 @@ def start_ingest(
     processing_time: str | None = None,
     dedup_horizon: str | None = None,
     buckets: int = 16,
+    merge_every: int = 1,
 ) -> StreamingQuery:
-    """Start the ingest query over a message stream (see ``read_message_stream``)."""
+    """Start the ingest query over a message stream (see ``read_message_stream``).
+
+    ``merge_every`` batches, the logged versions are merged into the keyed
+    table; in between, ``read_curated`` applies them on read. Merging less
+    often bounds the rewrite cost per batch on a large table.
+    """
     writer = (
         dedup_messages(stream, dedup_horizon)
-        .writeStream.foreachBatch(IngestBatch(layout, as_of, erased_ids, show, buckets))
+        .writeStream.foreachBatch(IngestBatch(layout, as_of, erased_ids, show, buckets, merge_every))
         .option("checkpointLocation", layout.checkpoint)
         .outputMode("append")
     )
@@ -171,8 +227,22 @@ def start_ingest(
 
 
 def read_curated(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """The keyed curated table as the ingest job left it (17 columns)."""
-    return read_keyed_table(spark, layout.keyed).select(*CURATED_COLUMNS)
+    """The keyed curated table (17 columns), including batches not yet merged.
+
+    Unmerged versions are applied on read: stored rows of the ids they touch
+    are replaced by the latest version, all other rows are read as stored.
+    """
+    pending = pending_versions(spark, layout)
+    has_base = is_directory(spark, layout.keyed)
+    if pending is None:
+        return read_keyed_table(spark, layout.keyed).select(*CURATED_COLUMNS)
+    if not has_base:
+        return latest_per_key(pending).select(*CURATED_COLUMNS)
+    base = read_keyed_table(spark, layout.keyed)
+    touched = pending.select("id").distinct()
+    untouched = base.join(touched, "id", "left_anti")
+    replaced = latest_per_key(base.join(touched, "id", "left_semi").unionByName(pending))
+    return untouched.select(*CURATED_COLUMNS).unionByName(replaced.select(*CURATED_COLUMNS))
 
 
 def read_analytics(spark: SparkSession, layout: IngestLayout) -> DataFrame:

@@ -1,9 +1,11 @@
 """Streaming ingest and stream reports: batch equality across micro-batch
 splits, restarts from the checkpoint, replays and missing files."""
 
-import collections
 import os
 
+import pytest
+
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from profilekit.operators.reports import group_summary
@@ -19,7 +21,8 @@ def split_log(spark, tables, parts, folder):
     """Write the message log as ``parts`` files ordered by timestamp, with some
     rows copied into a later file as replays."""
     log = spark.read.parquet(f"{tables}/profile_messages.parquet")
-    ordered = log.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("timestamp", "partition", "offset")))
+    # A single-partition window is fine for a test-sized log.
+    ordered = log.withColumn("_part", F.ntile(parts).over(Window.orderBy("timestamp", "partition", "offset")))
     for i in range(1, parts + 1):
         chunk = ordered.filter(F.col("_part") == i).drop("_part")
         if i > 1:
@@ -28,12 +31,13 @@ def split_log(spark, tables, parts, folder):
     return [f"{folder}/input/part-{i:03d}" for i in range(1, parts + 1)]
 
 
-def run(spark, source, layout, files_per_trigger=1):
+def run(spark, source, layout, files_per_trigger=1, merge_every=1):
     stream = read_message_stream(spark, source, max_files_per_trigger=files_per_trigger, recursiveFileLookup="true")
-    start_ingest(stream, layout, show=memory_show("preview_test")).awaitTermination()
+    start_ingest(stream, layout, show=memory_show("preview_test"), merge_every=merge_every).awaitTermination()
 
 
-def test_stream_equals_batch_across_batches_and_restart(spark):
+@pytest.mark.parametrize("merge_every", [1, 3])
+def test_stream_equals_batch_across_batches_and_restart(spark, merge_every):
     tables = data_dir("odd")
     folder = run_folder(spark, "test-stream")
     paths = split_log(spark, tables, 4, folder)
@@ -43,10 +47,10 @@ def test_stream_equals_batch_across_batches_and_restart(spark):
     # First run sees two files; the restart from the same checkpoint sees the rest.
     for p in paths[:2]:
         os.rename(p, f"{source}/{os.path.basename(p)}")
-    run(spark, source, layout)
+    run(spark, source, layout, merge_every=merge_every)
     for p in paths[2:]:
         os.rename(p, f"{source}/{os.path.basename(p)}")
-    run(spark, source, layout)
+    run(spark, source, layout, merge_every=merge_every)
     assert spark_rows(read_curated(spark, layout)) == spark_rows(ingest.profile_upsert_latest(spark, tables))
     batch_analytics = ingest.analytics_records(spark, tables).select("email", "nationality", "country", "age")
     assert spark_rows(read_analytics(spark, layout)) == spark_rows(batch_analytics)
