@@ -24,7 +24,8 @@ def erase_from_log(messages: DataFrame, erased_ids: DataFrame) -> DataFrame:
     ``erased_ids`` has one column ``id`` (trimmed, lower-case). Messages keep
     their key, topic, partition, offset and timestamp.
     """
-    distinct = messages.dropDuplicates(_KEY)
+    # Replayed copies are equal in every column.
+    distinct = messages.distinct()
     lines = distinct.select(*_KEY, F.posexplode(F.split(F.col("value").cast("string"), "\n")).alias("line_no", "line"))
     profiles = lines.select(
         *_KEY, "line_no", F.posexplode(F.from_json("line", ENVELOPE_SCHEMA).getField("results")).alias("position", "profile")

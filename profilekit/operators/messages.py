@@ -34,10 +34,16 @@ def decode(messages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     )
 
 
-def distinct_messages(df: DataFrame, key: Iterable[str] = ("partition", "offset")) -> DataFrame:
-    """One row per message: replayed copies share partition and offset (and topic)."""
-    key = [c for c in ("topic", *key) if c in df.columns]
-    return df.dropDuplicates(list(dict.fromkeys(key)))
+def distinct_messages(df: DataFrame) -> DataFrame:
+    """One row per message.
+
+    Replayed copies of a message share topic, partition and offset and are
+    equal in every column, so anything derived from them row by row is equal
+    too: a whole-row ``distinct`` removes them. It plans as a hash aggregate
+    on the derived columns (no sort, and no ``first`` buffers), and callers
+    apply it to the narrowest projection they need.
+    """
+    return df.distinct()
 
 
 def split_documents(decoded: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

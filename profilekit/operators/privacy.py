@@ -93,14 +93,18 @@ def erase_by_email(docs: DataFrame, requests: DataFrame) -> DataFrame:
 def erasure_receipts(table: DataFrame, docs: DataFrame, requests: DataFrame, key: str = "id") -> DataFrame:
     """Per erasure request: stored profiles and documents it removes.
 
-    Documents are counted per email before the join, so a hot email is one
-    row on the join's build side.
+    The (small) set of requested ids and emails probes the stored tables, so
+    only matches leave them: the table is never aggregated as a whole, and
+    documents are counted per matching email before joining back, so a hot
+    email is one row.
     """
     erasure = requests_of_kind(requests, "erasure")
-    stored = table.select(F.col(key).alias("subject_id")).distinct().withColumn("_p", F.lit(1))
+    wanted_ids = erasure.select("subject_id").filter(F.col("subject_id").isNotNull()).distinct()
+    stored = table.select(F.col(key).alias("subject_id")).join(wanted_ids, "subject_id").distinct().withColumn("_p", F.lit(1))
+    wanted_emails = erasure.select("subject_email").filter(F.col("subject_email").isNotNull() & (F.col("subject_email") != "")).distinct()
     per_email = (
         docs.select(matchable_email("email").alias("subject_email"))
-        .filter(F.col("subject_email").isNotNull())
+        .join(wanted_emails, "subject_email")
         .groupBy("subject_email")
         .agg(F.count(F.lit(1)).alias("_d"))
     )

@@ -49,7 +49,7 @@ def message_log_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_documents(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every non-blank line of every distinct message, as written."""
     docs = M.split_documents(M.decode(messages(spark, tables_dir)), keep=keep)
-    return docs.dropDuplicates(DOCUMENT_KEY)
+    return M.distinct_messages(docs)
 
 
 def message_documents_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def envelope_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine documents that are not profile envelopes; writes the rejects table."""
     docs = M.split_documents(M.decode(messages(spark, tables_dir)))
     # Validity needs no profile leaf, so parse against the bare envelope.
-    rejects = M.invalid_documents(M.parse_envelopes(docs, leaves=[])).dropDuplicates(DOCUMENT_KEY)
+    rejects = M.distinct_messages(M.invalid_documents(M.parse_envelopes(docs, leaves=[])))
     path = run_folder(spark, "document-rejects")
     rejects.write.parquet(path)
     return spark.read.parquet(path)
@@ -76,28 +76,28 @@ def profiles(
 
 def profile_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each profile of each valid envelope flattened into its 23 leaves."""
-    return profiles(spark, tables_dir).dropDuplicates(PROFILE_KEY)
+    return M.distinct_messages(profiles(spark, tables_dir))
 
 
 def curate_profiles(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The 17 curated columns for every profile, null and invalid ids included."""
-    return curate(profiles(spark, tables_dir, CURATED_LEAVES), as_of).dropDuplicates(PROFILE_KEY)
+    return M.distinct_messages(curate(profiles(spark, tables_dir, CURATED_LEAVES), as_of))
 
 
 def analytics_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain email, nationality, country and source age per profile, unfiltered."""
-    return analytics_view(profiles(spark, tables_dir, ANALYTICS_LEAVES)).dropDuplicates(PROFILE_KEY)
+    return M.distinct_messages(analytics_view(profiles(spark, tables_dir, ANALYTICS_LEAVES)))
 
 
 def analytics_records_minimised(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As analytics_records, storing the email domain instead of the address."""
     view = analytics_view(profiles(spark, tables_dir, ANALYTICS_LEAVES), keep_email=False)
-    return view.dropDuplicates(PROFILE_KEY)
+    return M.distinct_messages(view)
 
 
 def invalid_id_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine profiles whose id is null or not a UUID; writes the rejects table."""
-    rejects = id_rejects(profiles(spark, tables_dir, ["uuid"])).dropDuplicates(PROFILE_KEY)
+    rejects = M.distinct_messages(id_rejects(profiles(spark, tables_dir, ["uuid"])))
     path = run_folder(spark, "id-rejects")
     rejects.write.parquet(path)
     return spark.read.parquet(path)
@@ -159,10 +159,8 @@ def profile_snapshot_as_of(
 def profile_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid id: versions, first and last message time, distinct cities."""
     flat = profiles(spark, tables_dir, ["uuid", "city"], keep=["timestamp"])
-    versions = (
-        flat.filter(is_uuid("uuid"))
-        .select(*PROFILE_KEY, "timestamp", F.lower("uuid").alias("id"), "city")
-        .dropDuplicates(PROFILE_KEY)
+    versions = M.distinct_messages(
+        flat.filter(is_uuid("uuid")).select(*PROFILE_KEY, "timestamp", F.lower("uuid").alias("id"), "city")
     )
     return versions.groupBy("id").agg(
         F.count(F.lit(1)).alias("versions"),

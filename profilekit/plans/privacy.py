@@ -13,6 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profilekit.operators import messages as M
 from profilekit.operators import privacy as P
 from profilekit.operators.erasure_log import erase_from_log
 from profilekit.operators.profiles import DEFAULT_AS_OF
@@ -125,7 +126,7 @@ def message_retention_purge(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_RETENTION_AS_OF, days: int = DEFAULT_RETENTION_DAYS
 ) -> DataFrame:
     """Distinct messages within the retention period, bytes as stored; rewritten."""
-    kept = P.retain(messages(spark, tables_dir), "timestamp", as_of, days).dropDuplicates(["topic", "partition", "offset"])
+    kept = M.distinct_messages(P.retain(messages(spark, tables_dir), "timestamp", as_of, days))
     return _written(spark, kept, "messages-retained")
 
 

@@ -17,7 +17,7 @@ def message_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of the log packed into messages of at most five per feed key
     and ten-second bucket of the message timestamp."""
     docs = M.split_documents(M.decode(messages(spark, tables_dir)), keep=["timestamp", "feed_key"])
-    docs = docs.dropDuplicates(["partition", "offset", "line_no"])
+    docs = M.distinct_messages(docs)
     return pack_messages(docs, "feed_key", "timestamp", ["timestamp", "partition", "offset", "line_no"])
 
 
@@ -27,7 +27,7 @@ def profile_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     published messages read back."""
     docs = M.split_documents(M.decode(messages(spark, tables_dir)), keep=["timestamp", "feed_key"])
     profiles = M.explode_profiles(docs, keep=["timestamp", "feed_key"]).filter(F.col("profile").isNotNull())
-    profiles = profiles.dropDuplicates(["partition", "offset", "line_no", "position"])
+    profiles = M.distinct_messages(profiles)
     envelopes = profiles.withColumn("document", to_envelope(F.col("profile").cast(PROFILE_SCHEMA)))
     packed = pack_messages(envelopes, "feed_key", "timestamp", ["timestamp", "partition", "offset", "line_no", "position"])
     path = run_folder(spark, "published")
