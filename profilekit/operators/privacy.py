@@ -47,6 +47,23 @@ def with_consent(df: DataFrame, consents: DataFrame, purpose: str = "analytics",
     return df.join(granted.select(F.col("id").alias(key)), key, "left_semi")
 
 
+def consent_coverage(table: DataFrame, consents: DataFrame, key: str = "id") -> DataFrame:
+    """Per purpose: stored subjects whose current decision grants it, denies
+    it, or who have no decision for it.
+
+    Only decisions of stored subjects count. The number of stored subjects is
+    a scalar subquery, so nothing is joined against a per-purpose total.
+    """
+    stored = table.select(F.col(key).alias("id")).distinct()
+    decided = consent_latest(consents).join(stored, "id", "left_semi")
+    total = stored.select(F.count(F.lit(1))).scalar()
+    counts = decided.groupBy("purpose").agg(
+        F.count(F.when(F.col("granted"), 1)).alias("granted"),
+        F.count(F.when(~F.col("granted"), 1)).alias("denied"),
+    )
+    return counts.select("purpose", "granted", "denied", (total - F.col("granted") - F.col("denied")).alias("undecided"))
+
+
 def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
     """Requests of one kind with ``subject_id`` and ``subject_email`` normalised."""
     return requests.filter(F.col("kind") == kind).select(

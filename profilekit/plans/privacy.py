@@ -58,6 +58,12 @@ def consented_nationality_summary(spark: SparkSession, tables_dir: str, as_of: d
     return kept.groupBy("nationality").agg(F.count(F.lit(1)).alias("user_count"), F.avg("age").alias("avg_age"))
 
 
+def consent_coverage(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per purpose: curated profiles granting, denying, or without a current decision."""
+    consents = read_table(spark, tables_dir, "consent_events")
+    return P.consent_coverage(keyed_profiles(spark, tables_dir, as_of), consents)
+
+
 def subject_access_export(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each access request's stored curated profile; writes one export folder per request."""
     requests = read_table(spark, tables_dir, "subject_requests")
@@ -329,3 +335,10 @@ SELECT id, gender, nationality, title, "first", "last", concat_ws(' ', "first",
        email, phone, concat_ws(', ', city, state, country) AS full_address, age, inscription, birthday, city, country, state
 FROM fixed
 """
+
+CONSENT_COVERAGE_SQL = "WITH " + CONSENT_CTES_SQL + """,
+decided AS (SELECT * FROM consent_state WHERE id IN (SELECT id FROM keyed_profiles))
+SELECT purpose, count(*) FILTER (WHERE granted) AS granted, count(*) FILTER (WHERE NOT granted) AS denied,
+       (SELECT count(*) FROM keyed_profiles) - count(*) AS undecided
+FROM decided GROUP BY purpose
+"""

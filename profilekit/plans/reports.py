@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.operators import reports as R
+from profilekit.operators.privacy import store_time
 from profilekit.operators.profiles import DEFAULT_AS_OF
 from profilekit.plans.ingest import MESSAGE_CTES_SQL, keyed_profiles
 from profilekit.schemas import PROFILE_DOCS_SCHEMA
@@ -75,6 +76,24 @@ def curated_nationality_summary(spark: SparkSession, tables_dir: str, as_of: dt.
     return table.groupBy("nationality").agg(F.count(F.lit(1)).alias("user_count"), F.avg("age").alias("avg_age"))
 
 
+def age_band_distribution(spark: SparkSession, tables_dir: str, width: int = 10) -> DataFrame:
+    """Documents per nationality and ``width``-year band of the source age.
+
+    A histogram the dashboards can show without exposing exact ages: the band
+    is floor(age / width) * width, the same generalisation the column policy
+    applies. Null nationality and null age are groups of their own.
+    """
+    d = docs(spark, tables_dir, ["nationality", "age"])
+    band = (F.floor(F.col("age") / F.lit(width)) * F.lit(width)).cast("int").alias("age_band")
+    return d.groupBy("nationality", band).agg(F.count(F.lit(1)).alias("documents"))
+
+
+def daily_store_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents stored per UTC day, read from the store time in each doc_oid."""
+    d = docs(spark, tables_dir, ["doc_oid"])
+    return d.groupBy(F.to_date(store_time("doc_oid")).alias("store_date")).agg(F.count(F.lit(1)).alias("documents"))
+
+
 def collection_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document of the analytics collection exported as JSON lines; read back."""
     folder = run_folder(spark, "collection-export")
@@ -142,3 +161,13 @@ SELECT doc_oid, email, nationality, country, age FROM profile_docs
 CURATED_NATIONALITY_SUMMARY_SQL = "WITH " + MESSAGE_CTES_SQL + """
 SELECT nationality, count(*) AS user_count, avg(age) AS avg_age FROM keyed_profiles GROUP BY nationality
 """
+
+AGE_BAND_DISTRIBUTION_SQL = """
+SELECT nationality, (floor(age / 10) * 10)::INTEGER AS age_band, count(*) AS documents
+FROM profile_docs GROUP BY 1, 2
+"""
+
+DAILY_STORE_VOLUME_SQL = """
+SELECT CAST(to_timestamp(('x' || substr(doc_oid, 1, 8))::BIT::BIGINT) AT TIME ZONE 'UTC' AS DATE) AS store_date, count(*) AS documents
+FROM profile_docs GROUP BY 1
+"""
