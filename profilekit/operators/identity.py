@@ -58,8 +58,9 @@ def connected_components(
 def propagate_labels(ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int) -> DataFrame:
     """Min-label propagation between ids and shared values until nothing changes.
 
-    A round moves each id's label to the values it holds and back, so labels
-    travel two hops per round; labels only ever decrease.
+    A round moves each id's label to the values it holds and back, then lets
+    each id take its label's own label (pointer jumping), so long chains
+    settle in far fewer rounds; labels only ever decrease.
     """
     spark = ids.sparkSession
     labels = ids.withColumn("label", F.col("id"))
@@ -68,6 +69,11 @@ def propagate_labels(ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds
         offered = edges.join(attr_label, "attr").select("id", "label", F.lit(None).cast("string").alias("own"))
         own = labels.select("id", "label", F.col("label").alias("own"))
         merged = offered.unionByName(own).groupBy("id").agg(F.min("label").alias("label"), F.min("own").alias("own"))
+        # Pointer jump: a label is itself an id, whose label may be smaller.
+        hop = merged.select(F.col("id").alias("label"), F.col("label").alias("_hop"))
+        merged = merged.join(hop, "label", "left").select(
+            "id", F.least("label", F.coalesce("_hop", "label")).alias("label"), "own"
+        )
         path = f"{work_dir}/labels/round={round_no}"
         merged.write.parquet(path)
         merged = spark.read.parquet(path)

@@ -38,6 +38,10 @@ def build_session(master: str | None = None, app_name: str = "profilekit", **con
     return builder.getOrCreate()
 
 
+# Session setting that remembers the folder a local session made for itself.
+_OWN_ROOT_KEY = "spark.profilekit.scratchRoot"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -47,17 +51,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     would not be visible to other executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.conf.get(_OWN_ROOT_KEY, None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="profilekit-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        root = choose_root(None, sc.getCheckpointDir(), sc.master)
+        spark.conf.set(_OWN_ROOT_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def choose_root(configured: str | None, context_dir: str | None, master: str) -> str:
+    """The configured folder, else the context's, else (local only) a new temporary one."""
+    if configured:
+        return configured
+    if context_dir:
+        return context_dir
+    if not master.startswith("local"):
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by the cluster")
+    return tempfile.mkdtemp(prefix="profilekit-checkpoints-")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/profilekit/{job}/{uuid.uuid4().hex}"
