@@ -1,18 +1,20 @@
 """Producer-side framing: serialise profiles as envelopes and pack them into
 messages of at most five documents per shard and ten-second bucket.
 
-Packing numbers documents within (shard, bucket) with ``row_number`` over a
-window partitioned by both, so the window never spans the whole table; a
-group's size is bounded by what one shard produces in one bucket.
+Documents are numbered within (shard, bucket) by ``rank_within_groups``,
+which splits a hot shard-and-bucket over several tasks; each packed message
+then gathers at most five documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profilekit.operators.ranking import rank_within_groups
+
 MAX_DOCUMENTS = 5
 BUCKET_SECONDS = 10
 
@@ -34,6 +36,7 @@ def pack_messages(
     shard: str,
     ts: str,
     order: Sequence[str],
+    work_dir: str,
     document: str = "document",
     max_docs: int = MAX_DOCUMENTS,
     seconds: int = BUCKET_SECONDS,
@@ -42,13 +45,13 @@ def pack_messages(
 
     Within (shard, bucket) documents are ordered by ``order`` and cut into
     consecutive runs; ``message_seq`` counts runs from 0 and ``value`` joins a
-    run's documents with line feeds, in order.
+    run's documents with line feeds, in order. ``work_dir`` is a shared
+    folder for the numbering step.
     """
     bucketed = docs.select(
         F.col(shard).alias("shard"), bucket_start(ts, seconds).alias("window_start"), *order, F.col(document).alias("_doc")
     )
-    w = Window.partitionBy("shard", "window_start").orderBy(*order)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(w) - 1)
+    numbered = rank_within_groups(bucketed, ["shard", "window_start"], list(order), work_dir, rank_col="_rn")
     runs = numbered.select(
         "shard",
         "window_start",

@@ -18,7 +18,8 @@ def message_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     and ten-second bucket of the message timestamp."""
     docs = M.split_documents(M.decode(messages(spark, tables_dir)), keep=["timestamp", "feed_key"])
     docs = M.distinct_messages(docs)
-    return pack_messages(docs, "feed_key", "timestamp", ["timestamp", "partition", "offset", "line_no"])
+    order = ["timestamp", "partition", "offset", "line_no"]
+    return pack_messages(docs, "feed_key", "timestamp", order, run_folder(spark, "packing"))
 
 
 def profile_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,8 +30,9 @@ def profile_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = M.explode_profiles(docs, keep=["timestamp", "feed_key"]).filter(F.col("profile").isNotNull())
     profiles = M.distinct_messages(profiles)
     envelopes = profiles.withColumn("document", to_envelope(F.col("profile").cast(PROFILE_SCHEMA)))
-    packed = pack_messages(envelopes, "feed_key", "timestamp", ["timestamp", "partition", "offset", "line_no", "position"])
+    order = ["timestamp", "partition", "offset", "line_no", "position"]
     path = run_folder(spark, "published")
+    packed = pack_messages(envelopes, "feed_key", "timestamp", order, f"{path}-work")
     packed.withColumnRenamed("shard", "key").write.parquet(path)
     write_messages(spark.read.parquet(path), f"{path}-topic")
     return spark.read.parquet(path).select("key", "window_start", "message_seq", "document_count", "value")
