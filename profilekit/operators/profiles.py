@@ -78,6 +78,11 @@ def id_rejects(profiles: DataFrame, id_col: str = "uuid") -> DataFrame:
     )
 
 
+def require_key(df: DataFrame, key: str = "id") -> DataFrame:
+    """Rows whose ``key`` is not null."""
+    return df.filter(F.col(key).isNotNull())
+
+
 def require_valid_id(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Rows whose id is a UUID, the id lower-cased so that case variants meet."""
     return df.filter(is_uuid(id_col)).withColumn(id_col, F.lower(F.col(id_col)))

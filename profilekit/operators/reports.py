@@ -102,6 +102,12 @@ def build_report(df: DataFrame) -> DataFrame:
     return grouped.select(rows.alias("r")).select("r.*")
 
 
+def report_tables(report: DataFrame) -> dict[str, DataFrame]:
+    """The long report of ``build_report`` as one (group_key, value) table per report."""
+    names = ["user_count_by_nationality", "avg_age_by_nationality", "avg_age_by_country", "email_domains"]
+    return {n: report.filter(F.col("report") == n).select("group_key", "value") for n in names}
+
+
 def store_report(df: DataFrame) -> DataFrame:
     """Store-side reports from one scan, null groups kept.
 
