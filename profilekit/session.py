@@ -20,7 +20,11 @@ def build_session(master: str | None = None, app_name: str = "profilekit", **con
 
     AQE re-plans joins and coalesces shuffle partitions at run time, and splits
     skewed join partitions; the session time zone is UTC because every stored
-    timestamp is UTC.
+    timestamp is UTC. Streaming state (the message keys the ingest job has
+    seen) lives in RocksDB on local disk with changelog checkpoints, not in
+    the JVM heap, so it can grow with the log. On a cluster also size
+    ``spark.sql.shuffle.partitions`` to about input bytes / 128 MB and let AQE
+    coalesce from there.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "profilekit", **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     settings.update(conf)
     for key, value in settings.items():

@@ -78,9 +78,10 @@ def read_message_stream(
     """Streaming read of the message log.
 
     Offline the log is a folder of Parquet files with the Kafka columns; pass
-    ``fmt="kafka"`` and the broker options to read a live topic instead.
-    Missing input (expired offsets, deleted files) is skipped rather than
-    failing the query.
+    ``fmt="kafka"`` and the broker options to read a live topic instead (add
+    ``minPartitions`` to split busy topic partitions over more tasks and
+    ``maxOffsetsPerTrigger`` to bound a micro-batch). Missing input (expired
+    offsets, deleted files) is skipped rather than failing the query.
     """
     reader = spark.readStream.format(fmt)
     if fmt == "kafka":
