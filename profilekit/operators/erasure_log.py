@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilekit.functions import normalise_text_key
+from profilekit.operators.messages import envelope_schema_for
 from profilekit.schemas import ENVELOPE_SCHEMA
 
 _KEY = ["topic", "partition", "offset"]
@@ -27,12 +28,18 @@ def erase_from_log(messages: DataFrame, erased_ids: DataFrame) -> DataFrame:
     # Replayed copies are equal in every column.
     distinct = messages.distinct()
     lines = distinct.select(*_KEY, F.posexplode(F.split(F.col("value").cast("string"), "\n")).alias("line_no", "line"))
-    profiles = lines.select(
+    erased = erased_ids.select("id").distinct()
+    # Finding the hits needs only the ids: parse every line against a uuid-only schema.
+    ids = lines.select(
+        *_KEY, "line_no", F.explode(F.from_json("line", envelope_schema_for(["uuid"])).getField("results")).alias("p")
+    ).select(*_KEY, "line_no", normalise_text_key(F.col("p.login.uuid")).alias("id"))
+    affected_docs = ids.join(erased, "id", "left_semi").select(*_KEY, "line_no").distinct()
+    # Only affected documents are parsed in full and rebuilt without the erased profiles.
+    affected_lines = lines.join(affected_docs, [*_KEY, "line_no"], "left_semi")
+    profiles = affected_lines.select(
         *_KEY, "line_no", F.posexplode(F.from_json("line", ENVELOPE_SCHEMA).getField("results")).alias("position", "profile")
     ).withColumn("id", normalise_text_key(F.col("profile.login.uuid")))
-    hit = profiles.join(erased_ids.select("id").distinct().withColumn("_erased", F.lit(True)), "id", "left")
-    affected_docs = hit.filter(F.col("_erased")).select(*_KEY, "line_no").distinct()
-    kept = hit.filter(F.col("_erased").isNull()).join(affected_docs, [*_KEY, "line_no"], "left_semi")
+    kept = profiles.join(erased, "id", "left_anti")
     rebuilt = (
         affected_docs.join(kept, [*_KEY, "line_no"], "left")
         .groupBy(*_KEY, "line_no")
