@@ -41,10 +41,15 @@ def consent_latest(consents: DataFrame) -> DataFrame:
     )
 
 
+def granted_ids(consents: DataFrame, purpose: str = "analytics") -> DataFrame:
+    """Subjects (column ``id``) whose current decision grants ``purpose``."""
+    latest = consent_latest(consents)
+    return latest.filter((F.col("purpose") == purpose.strip().lower()) & F.col("granted")).select("id")
+
+
 def with_consent(df: DataFrame, consents: DataFrame, purpose: str = "analytics", key: str = "id") -> DataFrame:
     """Rows whose subject's current decision for ``purpose`` grants it."""
-    granted = consent_latest(consents).filter((F.col("purpose") == purpose.strip().lower()) & F.col("granted"))
-    return df.join(granted.select(F.col("id").alias(key)), key, "left_semi")
+    return df.join(granted_ids(consents, purpose).withColumnRenamed("id", key), key, "left_semi")
 
 
 def consent_coverage(table: DataFrame, consents: DataFrame, key: str = "id") -> DataFrame:
@@ -74,6 +79,12 @@ def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def subject_ids(requests: DataFrame, kind: str) -> DataFrame:
+    """Distinct normalised subject ids (column ``id``) of requests of one kind."""
+    ids = requests_of_kind(requests, kind).select(F.col("subject_id").alias("id"))
+    return ids.filter(F.col("id").isNotNull()).distinct()
+
+
 def matchable_email(email: str = "email") -> Column:
     """The normalised email, or null when it is null or empty (never matches)."""
     norm = normalise_text_key(email)
@@ -110,6 +121,9 @@ def erase_by_email(docs: DataFrame, requests: DataFrame) -> DataFrame:
 def erasure_receipts(table: DataFrame, docs: DataFrame, requests: DataFrame, key: str = "id") -> DataFrame:
     """Per erasure request: stored profiles and documents it removes.
 
+    ``table`` may be the keyed table or any rows carrying its ids (such as
+    the version log): a request removes a profile when its id is among them.
+
     The (small) set of requested ids and emails probes the stored tables, so
     only matches leave them: the table is never aggregated as a whole, and
     documents are counted per matching email before joining back, so a hot

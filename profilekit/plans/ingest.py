@@ -121,9 +121,19 @@ def latest_profiles(versions: DataFrame) -> DataFrame:
     return strip_versions(latest_per_key(versions, payload=CURATED_COLUMNS[1:])).select(*CURATED_COLUMNS)
 
 
-def keyed_profiles(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The keyed curated table computed from the whole log, not written."""
-    return latest_profiles(curated_versions(spark, tables_dir, as_of))
+def keyed_profiles(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, only_ids: DataFrame | None = None
+) -> DataFrame:
+    """The keyed curated table computed from the whole log, not written.
+
+    With ``only_ids`` (one column ``id``), only the versions of those ids are
+    kept before the latest-per-key aggregate, so a job that needs a few
+    subjects never aggregates the whole history.
+    """
+    versions = curated_versions(spark, tables_dir, as_of)
+    if only_ids is not None:
+        versions = versions.join(only_ids.select("id"), "id", "left_semi")
+    return latest_profiles(versions)
 
 
 def profile_upsert_latest(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

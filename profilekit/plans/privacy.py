@@ -49,7 +49,9 @@ def consent_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consent_filter(spark: SparkSession, tables_dir: str, purpose: str = "analytics", as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Curated profiles whose current decision grants ``purpose``."""
     consents = read_table(spark, tables_dir, "consent_events")
-    return P.with_consent(keyed_profiles(spark, tables_dir, as_of), consents, purpose)
+    # Keeping only granting subjects' versions before the latest pick is the
+    # consent filter itself, applied where it prunes the most.
+    return keyed_profiles(spark, tables_dir, as_of, only_ids=P.granted_ids(consents, purpose))
 
 
 def consented_nationality_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -67,7 +69,8 @@ def consent_coverage(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFA
 def subject_access_export(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each access request's stored curated profile; writes one export folder per request."""
     requests = read_table(spark, tables_dir, "subject_requests")
-    rows = P.subject_access(keyed_profiles(spark, tables_dir, as_of), requests)
+    wanted = P.subject_ids(requests, "access")
+    rows = P.subject_access(keyed_profiles(spark, tables_dir, as_of, only_ids=wanted), requests)
     path = run_folder(spark, "subject-access")
     rows.write.partitionBy("request_id").json(path)
     back = spark.read.schema(
@@ -100,8 +103,7 @@ def profile_erasure(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     versions = P.erase(curated_versions(spark, tables_dir, as_of), requests)
     folder = run_folder(spark, "erasure")
     versions.write.parquet(f"{folder}/versions")
-    erased = P.requests_of_kind(requests, "erasure").select(F.col("subject_id").alias("id")).filter(F.col("id").isNotNull())
-    erased.distinct().write.parquet(f"{folder}/erased_ids")
+    P.subject_ids(requests, "erasure").write.parquet(f"{folder}/erased_ids")
     table = strip_versions(latest_per_key(spark.read.parquet(f"{folder}/versions"), payload=CURATED_COLUMNS[1:]))
     table.select(*CURATED_COLUMNS).write.parquet(f"{folder}/curated")
     return spark.read.parquet(f"{folder}/curated")
@@ -117,7 +119,8 @@ def erasure_receipts(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFA
     """Per erasure request, how many stored profiles and documents it removes."""
     requests = read_table(spark, tables_dir, "subject_requests")
     docs = read_profile_docs(spark, tables_dir, ["email"])
-    return P.erasure_receipts(keyed_profiles(spark, tables_dir, as_of), docs, requests)
+    stored = curated_versions(spark, tables_dir, as_of).select("id")
+    return P.erasure_receipts(stored, docs, requests)
 
 
 def retention_purge(
@@ -212,8 +215,7 @@ def message_log_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     lower-cased. Returns the rewritten log (one row per distinct message).
     """
     requests = read_table(spark, tables_dir, "subject_requests")
-    erased = P.requests_of_kind(requests, "erasure").select(F.col("subject_id").alias("id")).filter(F.col("id").isNotNull())
-    return _written(spark, erase_from_log(messages(spark, tables_dir), erased), "messages-erased")
+    return _written(spark, erase_from_log(messages(spark, tables_dir), P.subject_ids(requests, "erasure")), "messages-erased")
 
 
 # DuckDB SQL over the stored tables stating what the jobs above return.
