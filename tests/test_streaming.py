@@ -85,3 +85,33 @@ def test_stream_reports_equal_batch_summary(spark):
         assert spark_rows(read_stream_report(spark, f"{folder}/{by}")) == spark_rows(group_summary(records, by))
         batches = [d for d in os.listdir(f"{folder}/{by}") if d.startswith("batch_id=")]
         assert len(batches) == len(paths)
+
+
+def test_erased_ids_stay_out_of_later_batches(spark):
+    tables = data_dir("odd")
+    folder = run_folder(spark, "test-stream")
+    keyed = ingest.profile_upsert_latest(spark, tables)
+    erased = keyed.select("id").orderBy("id").limit(5)
+    erased.write.parquet(f"{folder}/erased_ids")
+    gone = {r.id for r in spark.read.parquet(f"{folder}/erased_ids").collect()}
+    source = f"{folder}/stream"
+    spark.read.parquet(f"{tables}/profile_messages.parquet").coalesce(1).write.parquet(f"{source}/a")
+    layout = IngestLayout(f"{folder}/out")
+    stream = read_message_stream(spark, source, recursiveFileLookup="true")
+    start_ingest(stream, layout, erased_ids=f"{folder}/erased_ids").awaitTermination()
+    ids = {r.id for r in read_curated(spark, layout).collect()}
+    assert not (ids & gone)
+    assert ids == {r.id for r in keyed.collect()} - gone
+
+
+def test_bounded_dedup_state_gives_the_same_table(spark):
+    tables = data_dir("odd")
+    folder = run_folder(spark, "test-stream")
+    paths = split_log(spark, tables, 3, folder)
+    layout = IngestLayout(f"{folder}/out")
+    stream = read_message_stream(spark, f"{folder}/input", max_files_per_trigger=1, recursiveFileLookup="true")
+    start_ingest(stream, layout, dedup_horizon="3650 days").awaitTermination()
+    assert len(paths) == 3
+    assert spark_rows(read_curated(spark, layout)) == spark_rows(ingest.profile_upsert_latest(spark, tables))
+    batch_analytics = ingest.analytics_records(spark, tables).select("email", "nationality", "country", "age")
+    assert spark_rows(read_analytics(spark, layout)) == spark_rows(batch_analytics)
