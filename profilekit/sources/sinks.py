@@ -8,6 +8,7 @@ files again instead of adding rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,7 +98,9 @@ def merge_into_keyed_table(
     an incoming version replaces the stored row only if it orders later, so
     merging the same increment twice changes nothing.
     """
-    incoming = with_bucket(latest_per_key(increment, key=key), key, buckets)
+    # Used twice (touched buckets, then the union); a lost cached block is
+    # recomputed from lineage.
+    incoming = with_bucket(latest_per_key(increment, key=key), key, buckets).persist(StorageLevel.MEMORY_AND_DISK)
     stored = spark.read.parquet(path)
     touched = incoming.select(BUCKET_COLUMN).distinct()
     # At most ``buckets`` rows, so the broadcast has a fixed bound.
@@ -107,6 +110,9 @@ def merge_into_keyed_table(
     merged = latest_per_key(union, key=key)
     # Every read of the stored buckets finishes before the job commits, and
     # dynamic overwrite replaces only the buckets present in ``merged``.
-    clustered(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        BUCKET_COLUMN
-    ).parquet(path)
+    try:
+        clustered(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            BUCKET_COLUMN
+        ).parquet(path)
+    finally:
+        incoming.unpersist()
