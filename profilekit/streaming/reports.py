@@ -33,11 +33,24 @@ def start_stream_report(
     available_now: bool = True,
     processing_time: str | None = None,
     dedup_horizon: str | None = None,
+    keep_versions: int = 3,
 ) -> StreamingQuery:
-    """Start a complete-mode report query storing the full table per batch."""
+    """Start a complete-mode report query storing the full table per batch.
+
+    Each batch writes a new version; the query keeps the newest
+    ``keep_versions`` of the versions it wrote and removes the rest.
+    """
+
+    written: list[int] = []
 
     def store(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        if batch_id not in written:
+            written.append(batch_id)
+        # Drop older versions this query wrote itself, keeping the newest few
+        # so that a reader of a previous version is not cut off.
+        while len(written) > keep_versions:
+            _remove(df.sparkSession, f"{target}/batch_id={written.pop(0)}")
 
     writer = (
         stream_summary(stream, by, dedup_horizon)
@@ -52,6 +65,12 @@ def start_stream_report(
     return writer.start()
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_stream_report(spark: SparkSession, target: str) -> DataFrame:
     """The newest stored complete report table."""
     jvm = spark.sparkContext._jvm

@@ -83,8 +83,19 @@ def test_stream_reports_equal_batch_summary(spark):
         start_stream_report(stream, f"{folder}/{by}", f"{folder}/{by}-ck", by=by).awaitTermination()
         records = ingest.analytics_records(spark, tables)
         assert spark_rows(read_stream_report(spark, f"{folder}/{by}")) == spark_rows(group_summary(records, by))
-        batches = [d for d in os.listdir(f"{folder}/{by}") if d.startswith("batch_id=")]
-        assert len(batches) == len(paths)
+        batches = sorted(d for d in os.listdir(f"{folder}/{by}") if d.startswith("batch_id="))
+        assert len(paths) == 3 and batches == ["batch_id=0", "batch_id=1", "batch_id=2"]
+
+
+def test_stream_report_keeps_newest_versions(spark):
+    tables = data_dir("odd")
+    folder = run_folder(spark, "test-stream-report")
+    split_log(spark, tables, 4, folder)
+    stream = read_message_stream(spark, f"{folder}/input", max_files_per_trigger=1, recursiveFileLookup="true")
+    start_stream_report(stream, f"{folder}/r", f"{folder}/r-ck", keep_versions=2).awaitTermination()
+    assert sorted(d for d in os.listdir(f"{folder}/r") if d.startswith("batch_id=")) == ["batch_id=2", "batch_id=3"]
+    records = ingest.analytics_records(spark, tables)
+    assert spark_rows(read_stream_report(spark, f"{folder}/r")) == spark_rows(group_summary(records, "nationality"))
 
 
 def test_erased_ids_stay_out_of_later_batches(spark):
