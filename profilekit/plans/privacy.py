@@ -17,11 +17,10 @@ from profilekit.operators import messages as M
 from profilekit.operators import privacy as P
 from profilekit.operators.erasure_log import erase_from_log
 from profilekit.operators.profiles import DEFAULT_AS_OF
-from profilekit.operators.upsert import VERSION_COLUMNS, latest_per_key, strip_versions
+from profilekit.operators.upsert import latest_per_key, strip_versions
 from profilekit.plans.ingest import MESSAGE_CTES_SQL, curated_versions, keyed_profiles, messages
 from profilekit.schemas import CURATED_COLUMNS
 from profilekit.session import run_folder
-from profilekit.sources.sinks import export_table
 from profilekit.sources.tables import read_profile_docs, read_table
 
 DEFAULT_RETENTION_AS_OF = dt.datetime(2024, 6, 10, tzinfo=dt.timezone.utc)

@@ -47,3 +47,14 @@ def test_snapshot_filter_reaches_the_scan(spark):
 def test_latest_pick_aggregates_map_side(spark):
     plan = physical(ingest.keyed_profiles(spark, data_dir("sf0.001")))
     assert "partial_max" in plan
+
+
+def test_no_window_spans_a_whole_table(spark):
+    from profilekit.plans import producer
+
+    tables = data_dir("sf0.001")
+    for job in [*JOBS, producer.message_packing, ingest.profile_snapshot_as_of, quality.person_identity_links]:
+        plan = physical(job(spark, tables))
+        for line in plan.split("\n"):
+            if line.strip().startswith("+- Window") or line.strip().startswith("Window"):
+                assert "], [], [" not in line, (job.__name__, line)
