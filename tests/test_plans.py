@@ -2,7 +2,7 @@
 
 import pytest
 
-from profilekit.plans import ingest, privacy, quality, reports
+from profilekit.plans import ingest, privacy, producer, quality, reports
 from tests.helpers import data_dir
 
 
@@ -50,8 +50,6 @@ def test_latest_pick_aggregates_map_side(spark):
 
 
 def test_no_window_spans_a_whole_table(spark):
-    from profilekit.plans import producer
-
     tables = data_dir("sf0.001")
     for job in [*JOBS, producer.message_packing, ingest.profile_snapshot_as_of, quality.person_identity_links]:
         plan = physical(job(spark, tables))

@@ -8,6 +8,7 @@ from profilekit.schemas import CURATED_SCHEMA
 from profilekit.session import run_folder
 from profilekit.sources.sinks import ensure_table, export_table, write_append, write_messages
 from profilekit.sources.tables import read_table
+from profilekit.streaming.ingest import console_show
 
 
 def test_ensure_table_is_idempotent(spark):
@@ -49,3 +50,10 @@ def test_require_key_and_report_tables(spark):
     tables = R.report_tables(R.build_report(df))
     assert {r.group_key: r.value for r in tables["email_domains"].collect()} == {"a": 1.0, "b": 1.0}
     assert tables["avg_age_by_country"].filter(F.col("group_key").isNull()).count() == 0
+
+
+def test_console_show_prints_curated_rows(spark, capsys):
+    df = spark.createDataFrame([("id1", "Ada")], "id string, first string")
+    console_show(5)(df, 7)
+    out = capsys.readouterr().out
+    assert "-- batch 7" in out
