@@ -17,22 +17,58 @@ from profilekit.operators.upsert import VERSION_COLUMNS, latest_per_key
 
 BUCKET_COLUMN = "bucket"
 
+# Session setting for the keyed table's bucket count. Size it so that a
+# bucket holds a few hundred MB (table bytes / 512 MB, say); a merge rewrites
+# whole buckets, so more buckets make small merges cheaper.
+BUCKETS_SETTING = "spark.profilekit.keyedBuckets"
+DEFAULT_BUCKETS = 16
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", **options: str) -> None:
-    """Write a whole table; ``fmt`` and ``options`` pick another connector."""
+
+def bucket_count(spark: SparkSession, buckets: int | None = None) -> int:
+    """``buckets`` if given, else the session setting, else 16."""
+    if buckets:
+        return buckets
+    return int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", **options: str) -> None:
+    """Write a whole new table; ``fmt`` and ``options`` pick another connector.
+
+    By default an existing path is an error rather than being replaced.
+    """
     df.write.format(fmt).mode(mode).options(**options).save(path)
 
 
+def batch_done(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a completely written table (``_SUCCESS``)."""
+    fs, hpath = _fs(spark, f"{folder}/_SUCCESS")
+    return bool(fs.exists(hpath))
+
+
+def write_batch(df: DataFrame, folder: str, fmt: str = "parquet", **options: str) -> None:
+    """Write one micro-batch's rows to its own ``folder``, exactly once.
+
+    A folder already written completely is left as it is (a replayed batch
+    produces the same rows); only the leftovers of a failed attempt at this
+    same batch are replaced. A skipped batch is still run through the no-op
+    sink, so that a streaming batch's state is committed.
+    """
+    if batch_done(df.sparkSession, folder):
+        df.write.format("noop").mode("overwrite").save()
+    else:
+        df.write.format(fmt).mode("overwrite").options(**options).save(folder)
+
+
 def write_append(df: DataFrame, path: str, batch_id: int | None = None, fmt: str = "parquet", **options: str) -> None:
     """Append rows with no key and no dedup.
 
-    With a ``batch_id`` the rows go to ``<path>/batch_id=<id>``, replacing a
-    previous attempt of the same batch, which makes the append idempotent.
+    With a ``batch_id`` the rows go to ``<path>/batch_id=<id>`` once
+    (``write_batch``), which makes the append idempotent per batch.
     """
     if batch_id is None:
         df.write.format(fmt).mode("append").options(**options).save(path)
     else:
-        df.write.format(fmt).mode("overwrite").options(**options).save(f"{path}/batch_id={batch_id}")
+        write_batch(df, f"{path}/batch_id={batch_id}", fmt, **options)
 
 
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, path: str, database: str | None = None) -> None:
@@ -51,12 +87,38 @@ def write_messages(df: DataFrame, path: str, key: str = "key", value: str = "val
     if fmt == "kafka":
         out.write.format("kafka").options(**options).save()
     else:
-        out.write.format(fmt).mode("overwrite").options(**options).save(path)
+        out.write.format(fmt).mode("errorifexists").options(**options).save(path)
 
 
 def export_table(df: DataFrame, path: str) -> None:
-    """Every field of every row as JSON lines under ``path`` (nulls omitted)."""
-    df.write.mode("overwrite").json(path)
+    """Every field of every row as JSON lines under a new folder ``path`` (nulls omitted)."""
+    df.write.mode("errorifexists").json(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _write_bucket_marker(spark: SparkSession, path: str, buckets: int) -> None:
+    fs, hpath = _fs(spark, f"{path}/_buckets")
+    out = fs.create(hpath, True)
+    out.write(bytearray(str(buckets).encode()))
+    out.close()
+
+
+def stored_bucket_count(spark: SparkSession, path: str) -> int | None:
+    """The bucket count a keyed table was written with (``_buckets`` marker)."""
+    fs, hpath = _fs(spark, f"{path}/_buckets")
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+        return int(reader.readLine())
+    finally:
+        stream.close()
 
 
 def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -73,14 +135,16 @@ def clustered(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", BUCKET_COLUMN)
 
 
-def write_keyed_table(versions: DataFrame, path: str, key: str = "id", buckets: int = 16) -> None:
-    """Create the keyed table from versions: the latest per key, stored by bucket.
+def write_keyed_table(versions: DataFrame, path: str, key: str = "id", buckets: int | None = None) -> None:
+    """Create the keyed table at a new ``path`` from versions: the latest per key, stored by bucket.
 
     The table keeps the version ordering columns so that later merges can
     tell whether an incoming version is newer.
     """
+    buckets = bucket_count(versions.sparkSession, buckets)
     latest = latest_per_key(versions, key=key)
-    clustered(with_bucket(latest, key, buckets)).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
+    clustered(with_bucket(latest, key, buckets)).write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path)
+    _write_bucket_marker(versions.sparkSession, path, buckets)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -89,15 +153,21 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_into_keyed_table(
-    spark: SparkSession, path: str, increment: DataFrame, key: str = "id", buckets: int = 16
+    spark: SparkSession, path: str, increment: DataFrame, key: str = "id", buckets: int | None = None
 ) -> None:
     """Upsert ``increment`` versions into the keyed table at ``path`` in place.
 
-    Only buckets that hold an incoming key are read and rewritten (dynamic
+    The table's own bucket count (recorded when it was written) is used, so
+    an id always meets its stored row. Only buckets that hold an incoming key
+    are read and rewritten (dynamic
     partition overwrite); every other bucket stays as stored. Within a bucket
     an incoming version replaces the stored row only if it orders later, so
     merging the same increment twice changes nothing.
     """
+    stored_count = stored_bucket_count(spark, path)
+    if stored_count is not None and buckets and buckets != stored_count:
+        raise ValueError(f"table at {path} has {stored_count} buckets, not {buckets}")
+    buckets = stored_count or bucket_count(spark, buckets)
     # Used twice (touched buckets, then the union); a lost cached block is
     # recomputed from lineage.
     incoming = with_bucket(latest_per_key(increment, key=key), key, buckets).persist(StorageLevel.MEMORY_AND_DISK)

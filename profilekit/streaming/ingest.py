@@ -94,7 +94,7 @@ class IngestBatch:
         as_of: dt.date | None = DEFAULT_AS_OF,
         erased_ids: str | None = None,
         show: Callable[[DataFrame, int], None] | None = None,
-        buckets: int = 16,
+        buckets: int | None = None,
         merge_every: int = 1,
     ) -> None:
         self.layout = layout
@@ -109,6 +109,9 @@ class IngestBatch:
         docs = M.split_documents(M.decode(batch), keep=["timestamp"])
         parsed = M.parse_envelopes(docs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # Run the batch (and its replay-filter state) once, even when every
+            # sink already holds this batch and skips it.
+            parsed.count()
             write_append(M.invalid_documents(parsed), self.layout.document_rejects, batch_id)
             exploded = parsed.select("partition", "offset", "line_no", "timestamp", F.posexplode("results").alias("position", "profile"))
             flat = M.flatten(exploded, keep=["timestamp"])
@@ -154,7 +157,7 @@ def pending_versions(spark: SparkSession, layout: IngestLayout, upto: int | None
     return spark.read.option("basePath", layout.versions).parquet(*paths).drop("batch_id")
 
 
-def merge_pending(spark: SparkSession, layout: IngestLayout, upto: int, buckets: int = 16) -> None:
+def merge_pending(spark: SparkSession, layout: IngestLayout, upto: int, buckets: int | None = None) -> None:
     """Merge every logged, unmerged batch up to ``upto`` into the keyed table.
 
     The marker ``_merged/batch_id=<upto>`` is written after the merge; a crash
@@ -204,7 +207,7 @@ def start_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
     dedup_horizon: str | None = None,
-    buckets: int = 16,
+    buckets: int | None = None,
     merge_every: int = 1,
 ) -> StreamingQuery:
     """Start the ingest query over a message stream (see ``read_message_stream``).
@@ -250,7 +253,7 @@ def read_analytics(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return spark.read.parquet(layout.analytics).select("email", "nationality", "country", "age")
 
 
-def rebuild_keyed_table(spark: SparkSession, layout: IngestLayout, target: str, buckets: int = 16) -> None:
+def rebuild_keyed_table(spark: SparkSession, layout: IngestLayout, target: str, buckets: int | None = None) -> None:
     """Rebuild the keyed table from the version log into ``target``."""
     versions = spark.read.parquet(layout.versions).drop("batch_id")
     write_keyed_table(versions, target, buckets=buckets)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from profilekit.operators import messages as M
 from profilekit.operators.profiles import ANALYTICS_LEAVES, analytics_view
+from profilekit.sources.sinks import write_batch
 from profilekit.streaming.ingest import dedup_messages
 
 
@@ -44,7 +45,7 @@ def start_stream_report(
     written: list[int] = []
 
     def store(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        write_batch(df, f"{target}/batch_id={batch_id}")
         if batch_id not in written:
             written.append(batch_id)
         # Drop older versions this query wrote itself, keeping the newest few

@@ -126,3 +126,21 @@ def test_bounded_dedup_state_gives_the_same_table(spark):
     assert spark_rows(read_curated(spark, layout)) == spark_rows(ingest.profile_upsert_latest(spark, tables))
     batch_analytics = ingest.analytics_records(spark, tables).select("email", "nationality", "country", "age")
     assert spark_rows(read_analytics(spark, layout)) == spark_rows(batch_analytics)
+
+
+def test_replayed_report_batch_keeps_the_report(spark):
+    tables = data_dir("odd")
+    folder = run_folder(spark, "test-stream-report")
+    spark.read.parquet(f"{tables}/profile_messages.parquet").coalesce(1).write.parquet(f"{folder}/input/a")
+
+    def run_once():
+        stream = read_message_stream(spark, f"{folder}/input", recursiveFileLookup="true")
+        start_stream_report(stream, f"{folder}/r", f"{folder}/r-ck").awaitTermination()
+
+    run_once()
+    for name in ("0", ".0.crc"):
+        if os.path.exists(f"{folder}/r-ck/commits/{name}"):
+            os.remove(f"{folder}/r-ck/commits/{name}")
+    run_once()
+    records = ingest.analytics_records(spark, tables)
+    assert spark_rows(read_stream_report(spark, f"{folder}/r")) == spark_rows(group_summary(records, "nationality"))
