@@ -24,16 +24,23 @@ def erase_from_log(messages: DataFrame, erased_ids: DataFrame) -> DataFrame:
 
     ``erased_ids`` has one column ``id`` (trimmed, lower-case). Messages keep
     their key, topic, partition, offset and timestamp.
+
+    Hits are found on the raw rows with an id-only parse; the (small) set of
+    affected message keys then splits the log. Untouched messages only lose
+    their replayed copies; affected ones are rebuilt and added back, so the
+    whole log is shuffled once.
     """
-    # Replayed copies are equal in every column.
-    distinct = messages.distinct()
-    lines = distinct.select(*_KEY, F.posexplode(F.split(F.col("value").cast("string"), "\n")).alias("line_no", "line"))
     erased = erased_ids.select("id").distinct()
-    # Finding the hits needs only the ids: parse every line against a uuid-only schema.
-    ids = lines.select(
+    raw_lines = _lines(messages)
+    ids = raw_lines.select(
         *_KEY, "line_no", F.explode(F.from_json("line", envelope_schema_for(["uuid"])).getField("results")).alias("p")
     ).select(*_KEY, "line_no", normalise_text_key(F.col("p.login.uuid")).alias("id"))
     affected_docs = ids.join(erased, "id", "left_semi").select(*_KEY, "line_no").distinct()
+    affected_msgs = affected_docs.select(*_KEY).distinct()
+    # Replayed copies are equal in every column, so distinct() removes them.
+    untouched = messages.join(affected_msgs, _KEY, "left_anti").distinct()
+    touched = messages.join(affected_msgs, _KEY, "left_semi").distinct()
+    lines = _lines(touched)
     # Only affected documents are parsed in full and rebuilt without the erased profiles.
     affected_lines = lines.join(affected_docs, [*_KEY, "line_no"], "left_semi")
     profiles = affected_lines.select(
@@ -46,10 +53,16 @@ def erase_from_log(messages: DataFrame, erased_ids: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.when(F.col("position").isNotNull(), F.struct("position", "profile")))).alias("_p"))
         .select(*_KEY, "line_no", F.to_json(F.struct(F.transform("_p", lambda x: x.getField("profile")).alias("results"))).alias("_new"))
     )
-    affected_msgs = affected_docs.select(*_KEY).distinct()
-    touched_lines = lines.join(affected_msgs, _KEY, "left_semi").join(rebuilt, [*_KEY, "line_no"], "left")
-    new_values = touched_lines.groupBy(*_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("line_no", F.coalesce("_new", "line").alias("line")))).alias("_l")
-    ).select(*_KEY, F.array_join(F.transform("_l", lambda x: x.getField("line")), "\n").cast("binary").alias("_value"))
-    out = distinct.join(new_values, _KEY, "left")
-    return out.select("key", F.coalesce("_value", "value").alias("value"), *_KEY, "timestamp")
+    new_values = (
+        lines.join(rebuilt, [*_KEY, "line_no"], "left")
+        .groupBy(*_KEY)
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", F.coalesce("_new", "line").alias("line")))).alias("_l"))
+        .select(*_KEY, F.array_join(F.transform("_l", lambda x: x.getField("line")), "\n").cast("binary").alias("value"))
+    )
+    rewritten = touched.drop("value").join(new_values, _KEY)
+    columns = ["key", "value", *_KEY, "timestamp"]
+    return untouched.select(*columns).unionByName(rewritten.select(*columns))
+
+
+def _lines(messages: DataFrame) -> DataFrame:
+    return messages.select(*_KEY, F.posexplode(F.split(F.col("value").cast("string"), "\n")).alias("line_no", "line"))

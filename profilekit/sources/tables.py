@@ -52,13 +52,14 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 def spread_if_small(spark: SparkSession, df: DataFrame, path: str, limit: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Spread a small input over every core.
 
-    A small log may sit in a single Parquet row group, which one task would
-    parse alone while the other cores idle. Below ``limit`` bytes a
-    round-robin repartition (a shuffle of at most ``limit`` bytes) fixes that;
-    larger inputs already come in many splits and are left as read.
+    A small log in fewer files than cores may sit in a single Parquet row
+    group, which one task would parse alone while the other cores idle. Below
+    ``limit`` bytes a round-robin repartition (a shuffle of at most ``limit``
+    bytes) fixes that; larger inputs, or inputs in many files, already come in
+    many splits and are left as read.
     """
     cores = spark.sparkContext.defaultParallelism
-    if cores > 1 and input_bytes(spark, path) < limit:
+    if cores > 1 and len(df.inputFiles()) < cores and input_bytes(spark, path) < limit:
         return df.repartition(cores)
     return df
 
