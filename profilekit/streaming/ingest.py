@@ -72,14 +72,21 @@ class IngestLayout:
         return f"{self.root}/_merged"
 
 
-def dedup_messages(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+def dedup_messages(stream: DataFrame, horizon: str | None = None, enabled: bool = True) -> DataFrame:
     """Drop replayed copies of a message across micro-batches.
 
+    A live Kafka topic never delivers two records with one topic, partition
+    and offset (re-reads after a failure are handled by the checkpoint), so
+    ``enabled=False`` skips this filter, its shuffle and its state there; a
+    log stored as files may hold copied rows and needs it.
+
     Without a ``horizon`` the state keeps every message key seen (exact, and
     only the keys are stored). With a horizon such as ``"7 days"`` the state
     is bounded by a watermark on the message timestamp; copies are identical
     in timestamp, so the key includes it and expired keys are evicted.
     """
+    if not enabled:
+        return stream
     if horizon is None:
         return stream.dropDuplicates(["topic", "partition", "offset"])
     return stream.withWatermark("timestamp", horizon).dropDuplicates(["topic", "partition", "offset", "timestamp"])
@@ -209,15 +216,19 @@ def start_ingest(
     dedup_horizon: str | None = None,
     buckets: int | None = None,
     merge_every: int = 1,
+    dedup: bool = True,
 ) -> StreamingQuery:
     """Start the ingest query over a message stream (see ``read_message_stream``).
 
+    ``dedup=False`` skips the replay filter for a live Kafka source (see
+    ``dedup_messages``).
+
     ``merge_every`` batches, the logged versions are merged into the keyed
     table; in between, ``read_curated`` applies them on read. Merging less
     often bounds the rewrite cost per batch on a large table.
     """
     writer = (
-        dedup_messages(stream, dedup_horizon)
+        dedup_messages(stream, dedup_horizon, dedup)
         .writeStream.foreachBatch(IngestBatch(layout, as_of, erased_ids, show, buckets, merge_every))
         .option("checkpointLocation", layout.checkpoint)
         .outputMode("append")

@@ -19,9 +19,11 @@ from profilekit.sources.sinks import write_batch
 from profilekit.streaming.ingest import dedup_messages
 
 
-def stream_summary(stream: DataFrame, by: str = "nationality", dedup_horizon: str | None = None) -> DataFrame:
+def stream_summary(
+    stream: DataFrame, by: str = "nationality", dedup_horizon: str | None = None, dedup: bool = True
+) -> DataFrame:
     """Streaming count and mean source age per ``by`` over analytics records."""
-    flat = M.profiles_from_messages(dedup_messages(stream, dedup_horizon), ANALYTICS_LEAVES)
+    flat = M.profiles_from_messages(dedup_messages(stream, dedup_horizon, dedup), ANALYTICS_LEAVES)
     records = analytics_view(flat)
     return records.groupBy(by).agg(F.count(F.lit(1)).alias("user_count"), F.avg("age").alias("avg_age"))
 
@@ -35,6 +37,7 @@ def start_stream_report(
     processing_time: str | None = None,
     dedup_horizon: str | None = None,
     keep_versions: int = 3,
+    dedup: bool = True,
 ) -> StreamingQuery:
     """Start a complete-mode report query storing the full table per batch.
 
@@ -54,7 +57,7 @@ def start_stream_report(
             _remove(df.sparkSession, f"{target}/batch_id={written.pop(0)}")
 
     writer = (
-        stream_summary(stream, by, dedup_horizon)
+        stream_summary(stream, by, dedup_horizon, dedup)
         .writeStream.outputMode("complete")
         .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
