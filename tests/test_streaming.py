@@ -12,7 +12,15 @@ from profilekit.operators.reports import group_summary
 from profilekit.plans import ingest
 from profilekit.session import run_folder
 from profilekit.sources.tables import read_message_stream
-from profilekit.streaming.ingest import IngestLayout, memory_show, read_analytics, read_curated, start_ingest
+from profilekit.sources.sinks import read_keyed_table
+from profilekit.streaming.ingest import (
+    IngestLayout,
+    memory_show,
+    read_analytics,
+    read_curated,
+    rebuild_keyed_table,
+    start_ingest,
+)
 from profilekit.streaming.reports import read_stream_report, start_stream_report
 from tests.helpers import data_dir, spark_rows
 
@@ -144,3 +152,37 @@ def test_replayed_report_batch_keeps_the_report(spark):
     run_once()
     records = ingest.analytics_records(spark, tables)
     assert spark_rows(read_stream_report(spark, f"{folder}/r")) == spark_rows(group_summary(records, "nationality"))
+
+
+def test_rebuild_from_version_log_equals_the_keyed_table(spark):
+    tables = data_dir("odd")
+    folder = run_folder(spark, "test-stream")
+    split_log(spark, tables, 3, folder)
+    layout = IngestLayout(f"{folder}/out")
+    stream = read_message_stream(spark, f"{folder}/input", max_files_per_trigger=1, recursiveFileLookup="true")
+    start_ingest(stream, layout).awaitTermination()
+    rebuild_keyed_table(spark, layout, f"{folder}/rebuilt")
+    rebuilt = read_keyed_table(spark, f"{folder}/rebuilt").select(*read_curated(spark, layout).columns)
+    assert spark_rows(rebuilt) == spark_rows(read_curated(spark, layout))
+
+
+def test_missing_input_file_is_skipped(spark):
+    tables = data_dir("odd")
+    folder = run_folder(spark, "test-stream")
+    log = spark.read.parquet(f"{tables}/profile_messages.parquet")
+    first = log.filter("partition < 8")
+    first.coalesce(1).write.parquet(f"{folder}/input/a")
+    log.filter("partition >= 8").coalesce(1).write.parquet(f"{folder}/input/b")
+    doomed = [f"{folder}/input/b/{n}" for n in os.listdir(f"{folder}/input/b") if n.endswith(".parquet")]
+
+    def remove_second_file(df, batch_id):
+        # The test's own input file goes missing after the stream has listed it.
+        for path in doomed:
+            if os.path.exists(path):
+                os.remove(path)
+
+    layout = IngestLayout(f"{folder}/out")
+    stream = read_message_stream(spark, f"{folder}/input", max_files_per_trigger=1, recursiveFileLookup="true")
+    start_ingest(stream, layout, show=remove_second_file).awaitTermination()
+    expected = ingest.latest_profiles(ingest.curated_versions(spark, tables, log=first))
+    assert spark_rows(read_curated(spark, layout)) == spark_rows(expected)
