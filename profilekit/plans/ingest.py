@@ -24,6 +24,7 @@ from profilekit.operators.profiles import (
     id_rejects,
     require_valid_id,
 )
+from profilekit.operators.ranking import rank_within_groups
 from profilekit.operators.upsert import VERSION_COLUMNS, latest_per_key, strip_versions
 from profilekit.schemas import CURATED_COLUMNS, DOCUMENT_KEY, PROFILE_KEY
 from profilekit.session import run_folder
@@ -180,6 +181,37 @@ def profile_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def profile_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid id: versions, and how often email, phone and city changed
+    from one version to the next (ordered as in the keyed upsert).
+
+    Each version is ranked within its id by the exact distributed rank (a hot
+    id is spread over several tasks) and joined to the version ranked just
+    before it; a change from or to null counts.
+    """
+    flat = profiles(spark, tables_dir, ["uuid", "email", "phone", "city"], keep=["timestamp"])
+    versions = M.distinct_messages(
+        flat.filter(is_uuid("uuid")).select(*PROFILE_KEY, "timestamp", F.lower("uuid").alias("id"), "email", "phone", "city")
+    )
+    ranked = rank_within_groups(versions, ["id"], VERSION_COLUMNS, run_folder(spark, "change-counts"))
+    current = ranked.select("id", "rank", "email", "phone", "city")
+    previous = ranked.select(
+        "id", (F.col("rank") + 1).alias("rank"), F.col("email").alias("_email"), F.col("phone").alias("_phone"), F.col("city").alias("_city")
+    )
+    pairs = current.join(previous, ["id", "rank"], "left")
+
+    def changed(c: str) -> F.Column:
+        # Every version but the first has a previous one.
+        return F.sum(F.when(F.col("rank") > 0, (~F.col(c).eqNullSafe(F.col("_" + c))).cast("int")).otherwise(0))
+
+    return pairs.groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        changed("email").cast("bigint").alias("email_changes"),
+        changed("phone").cast("bigint").alias("phone_changes"),
+        changed("city").cast("bigint").alias("city_changes"),
+    )
+
+
 def approx_distinct_ids_by_nationality(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct valid ids per nationality (HyperLogLog++), all versions.
 
@@ -328,3 +360,19 @@ PROFILE_SNAPSHOT_AS_OF_SQL = "WITH " + MESSAGE_CTES_SQL.replace(
 ) + """
 SELECT * FROM keyed_profiles
 """
+
+PROFILE_CHANGE_COUNTS_SQL = "WITH " + MESSAGE_CTES_SQL + """,
+ordered AS (
+    SELECT lower(uuid) AS id, email, phone, city,
+        lag(email) OVER w AS p_email, lag(phone) OVER w AS p_phone, lag(city) OVER w AS p_city,
+        row_number() OVER w AS rn
+    FROM flat_profiles
+    WHERE regexp_matches(uuid, '^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$')
+    WINDOW w AS (PARTITION BY lower(uuid) ORDER BY "timestamp", "partition", "offset", line_no, position)
+)
+SELECT id, count(*) AS versions,
+    count(*) FILTER (WHERE rn > 1 AND email IS DISTINCT FROM p_email) AS email_changes,
+    count(*) FILTER (WHERE rn > 1 AND phone IS DISTINCT FROM p_phone) AS phone_changes,
+    count(*) FILTER (WHERE rn > 1 AND city IS DISTINCT FROM p_city) AS city_changes
+FROM ordered GROUP BY id
+"""
