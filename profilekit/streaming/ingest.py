@@ -9,10 +9,11 @@ message (same topic, partition and offset), and hands each micro-batch to
 * the curated version log and the keyed curated table (upsert by id),
 * a console or memory display of curated rows before the id filter.
 
-All sinks share the query's single checkpoint. Each sink write for batch
-``n`` replaces ``.../batch_id=n`` (or merges idempotently into the keyed
-table), so a batch replayed after a failure leaves every sink as if it had
-run once. The version log is the keyed table's source of truth: it is
+All sinks share the query's single checkpoint. Each sink writes batch ``n``
+once, to ``.../batch_id=n`` (or merges it idempotently into the keyed table),
+so a batch replayed after a failure leaves every sink as if it had run once.
+Subjects listed in ``erased_ids`` are kept out of the version log, the keyed
+table and the analytics table of every later batch. The version log is the keyed table's source of truth: it is
 merged into the keyed table every ``merge_every`` batches (readers apply the
 unmerged rest on read), and the table can always be rebuilt from it with
 ``rebuild_keyed_table``.
@@ -122,14 +123,18 @@ class IngestBatch:
             write_append(M.invalid_documents(parsed), self.layout.document_rejects, batch_id)
             exploded = parsed.select("partition", "offset", "line_no", "timestamp", F.posexplode("results").alias("position", "profile"))
             flat = M.flatten(exploded, keep=["timestamp"])
-            write_append(analytics_view(flat), self.layout.analytics, batch_id)
+            erased = self._erased(spark)
+            analytics = analytics_view(flat, keep=["uuid"])
+            if erased is not None:
+                analytics = analytics.join(erased, F.lower(analytics["uuid"]) == erased["_erased_id"], "left_anti")
+            write_append(analytics.drop("uuid"), self.layout.analytics, batch_id)
             write_append(id_rejects(flat), self.layout.id_rejects, batch_id)
             curated = curate(flat, self.as_of, keep=["timestamp"])
             if self.show is not None:
                 self.show(curated.select(*CURATED_COLUMNS), batch_id)
             versions = require_valid_id(curated).select("id", *VERSION_COLUMNS, *CURATED_COLUMNS[1:])
-            if self.erased_ids is not None and is_directory(spark, self.erased_ids):
-                versions = versions.join(spark.read.parquet(self.erased_ids).select("id"), "id", "left_anti")
+            if erased is not None:
+                versions = versions.join(erased, versions["id"] == erased["_erased_id"], "left_anti")
             write_append(versions, self.layout.versions, batch_id)
             if (batch_id + 1) % self.merge_every == 0:
                 merge_pending(spark, self.layout, batch_id, self.buckets)
@@ -137,6 +142,12 @@ class IngestBatch:
             parsed.unpersist()
 
 
+    def _erased(self, spark: SparkSession) -> DataFrame | None:
+        if self.erased_ids is None or not is_directory(spark, self.erased_ids):
+            return None
+        return spark.read.parquet(self.erased_ids).select(F.col("id").alias("_erased_id"))
+
+
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the ``batch_id=<n>`` sub-folders of ``folder``."""
     jvm = spark.sparkContext._jvm

@@ -121,6 +121,11 @@ def test_erased_ids_stay_out_of_later_batches(spark):
     ids = {r.id for r in read_curated(spark, layout).collect()}
     assert not (ids & gone)
     assert ids == {r.id for r in keyed.collect()} - gone
+    flat = ingest.profile_flatten(spark, tables)
+    kept = flat.filter(~F.lower("uuid").isin(list(gone)) | F.col("uuid").isNull())
+    assert spark_rows(read_analytics(spark, layout)) == spark_rows(
+        kept.select("email", F.col("nat").alias("nationality"), "country", F.col("dob_age").alias("age"))
+    )
 
 
 def test_bounded_dedup_state_gives_the_same_table(spark):
