@@ -171,10 +171,13 @@ def merge_into_keyed_table(
     # Used twice (touched buckets, then the union); a lost cached block is
     # recomputed from lineage.
     incoming = with_bucket(latest_per_key(increment, key=key), key, buckets).persist(StorageLevel.MEMORY_AND_DISK)
-    stored = spark.read.parquet(path)
-    touched = incoming.select(BUCKET_COLUMN).distinct()
-    # At most ``buckets`` rows, so the broadcast has a fixed bound.
-    stored_touched = stored.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
+    # The touched bucket numbers are at most ``buckets`` small integers; as a
+    # literal list they prune the stored table's scan to those folders.
+    touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
+    if not touched:
+        incoming.unpersist()
+        return
+    stored_touched = spark.read.parquet(path).filter(F.col(BUCKET_COLUMN).isin(touched))
     columns = [key, *VERSION_COLUMNS, *[c for c in incoming.columns if c not in (key, BUCKET_COLUMN, *VERSION_COLUMNS)]]
     union = stored_touched.select(*columns, BUCKET_COLUMN).unionByName(incoming.select(*columns, BUCKET_COLUMN))
     merged = latest_per_key(union, key=key)
