@@ -91,7 +91,9 @@ def age_band_distribution(spark: SparkSession, tables_dir: str, width: int = 10)
 def daily_store_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents stored per UTC day, read from the store time in each doc_oid."""
     d = docs(spark, tables_dir, ["doc_oid"])
-    return d.groupBy(F.to_date(store_time("doc_oid")).alias("store_date")).agg(F.count(F.lit(1)).alias("documents"))
+    # The UTC day from epoch seconds, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(store_time("doc_oid")) / 86400).cast("int"))
+    return d.groupBy(day.alias("store_date")).agg(F.count(F.lit(1)).alias("documents"))
 
 
 def collection_export(spark: SparkSession, tables_dir: str) -> DataFrame:
