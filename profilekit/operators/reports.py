@@ -54,7 +54,8 @@ def email_domain_shares(df: DataFrame) -> DataFrame:
     """Each domain's count and share of all documents.
 
     The total is a scalar subquery over the (small) per-domain counts, so no
-    row is moved to a single partition and nothing is joined.
+    row is moved to a single partition and nothing is joined; the subquery
+    reuses the counts' shuffle, so the collection is scanned once.
     """
     counts = with_email_domain(df).groupBy("email_domain").agg(F.count(F.lit(1)).alias("count"))
     total = counts.select(F.sum("count")).scalar()
