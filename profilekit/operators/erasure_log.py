@@ -19,23 +19,26 @@ from profilekit.schemas import ENVELOPE_SCHEMA
 _KEY = ["topic", "partition", "offset"]
 
 
-def erase_from_log(messages: DataFrame, erased_ids: DataFrame) -> DataFrame:
+def erase_from_log(messages: DataFrame, erased_ids: DataFrame, erased_emails: DataFrame | None = None) -> DataFrame:
     """Distinct messages with erased subjects' profiles removed.
 
-    ``erased_ids`` has one column ``id`` (trimmed, lower-case). Messages keep
-    their key, topic, partition, offset and timestamp.
+    ``erased_ids`` has one column ``id`` (trimmed, lower-case); the optional
+    ``erased_emails`` one column ``email`` (trimmed, lower-case, non-empty),
+    for requests that name the subject by email. A profile is removed when
+    either matches. Messages keep their key, topic, partition, offset and
+    timestamp.
 
     Hits are found on the raw rows with an id-only parse; the (small) set of
     affected message keys then splits the log. Untouched messages only lose
     their replayed copies; affected ones are rebuilt and added back, so the
     whole log is shuffled once.
     """
-    erased = erased_ids.select("id").distinct()
+    erased = _subject_keys(erased_ids, erased_emails)
     raw_lines = _lines(messages)
     ids = raw_lines.select(
-        *_KEY, "line_no", F.explode(F.from_json("line", envelope_schema_for(["uuid"])).getField("results")).alias("p")
-    ).select(*_KEY, "line_no", normalise_text_key(F.col("p.login.uuid")).alias("id"))
-    affected_docs = ids.join(erased, "id", "left_semi").select(*_KEY, "line_no").distinct()
+        *_KEY, "line_no", F.explode(F.from_json("line", envelope_schema_for(["uuid", "email"])).getField("results")).alias("profile")
+    )
+    affected_docs = _keyed(ids).join(erased, ["kind", "value"], "left_semi").select(*_KEY, "line_no").distinct()
     affected_msgs = affected_docs.select(*_KEY).distinct()
     # Replayed copies are equal in every column, so distinct() removes them.
     untouched = messages.join(affected_msgs, _KEY, "left_anti").distinct()
@@ -45,8 +48,9 @@ def erase_from_log(messages: DataFrame, erased_ids: DataFrame) -> DataFrame:
     affected_lines = lines.join(affected_docs, [*_KEY, "line_no"], "left_semi")
     profiles = affected_lines.select(
         *_KEY, "line_no", F.posexplode(F.from_json("line", ENVELOPE_SCHEMA).getField("results")).alias("position", "profile")
-    ).withColumn("id", normalise_text_key(F.col("profile.login.uuid")))
-    kept = profiles.join(erased, "id", "left_anti")
+    )
+    hits = _keyed(profiles.select(*_KEY, "line_no", "position", "profile")).join(erased, ["kind", "value"], "left_semi")
+    kept = profiles.join(hits.select(*_KEY, "line_no", "position").distinct(), [*_KEY, "line_no", "position"], "left_anti")
     rebuilt = (
         affected_docs.join(kept, [*_KEY, "line_no"], "left")
         .groupBy(*_KEY, "line_no")
@@ -66,3 +70,20 @@ def erase_from_log(messages: DataFrame, erased_ids: DataFrame) -> DataFrame:
 
 def _lines(messages: DataFrame) -> DataFrame:
     return messages.select(*_KEY, F.posexplode(F.split(F.col("value").cast("string"), "\n")).alias("line_no", "line"))
+
+
+def _subject_keys(erased_ids: DataFrame, erased_emails: DataFrame | None) -> DataFrame:
+    keys = erased_ids.select(F.lit("id").alias("kind"), F.col("id").alias("value"))
+    if erased_emails is not None:
+        keys = keys.unionByName(erased_emails.select(F.lit("email").alias("kind"), F.col("email").alias("value")))
+    return keys.filter(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
+
+
+def _keyed(profiles: DataFrame) -> DataFrame:
+    """Per profile: its (kind, value) subject keys, normalised id and email."""
+    pairs = F.array(
+        F.struct(F.lit("id").alias("kind"), normalise_text_key(F.col("profile.login.uuid")).alias("value")),
+        F.struct(F.lit("email").alias("kind"), normalise_text_key(F.col("profile.email")).alias("value")),
+    )
+    rest = [c for c in profiles.columns if c != "profile"]
+    return profiles.select(*rest, F.explode(pairs).alias("k")).select(*rest, "k.kind", "k.value")

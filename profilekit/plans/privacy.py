@@ -210,11 +210,14 @@ def column_encrypt_roundtrip(spark: SparkSession, tables_dir: str, as_of: dt.dat
 def message_log_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw message log rewritten without erased subjects' profiles.
 
-    Subjects are those of erasure requests, matched by id trimmed and
-    lower-cased. Returns the rewritten log (one row per distinct message).
+    Subjects are those of erasure requests, matched by id or by email, each
+    trimmed and lower-cased. Returns the rewritten log (one row per distinct
+    message).
     """
     requests = read_table(spark, tables_dir, "subject_requests")
-    return _written(spark, erase_from_log(messages(spark, tables_dir), P.subject_ids(requests, "erasure")), "messages-erased")
+    emails = P.requests_of_kind(requests, "erasure").select(F.col("subject_email").alias("email"))
+    rewritten = erase_from_log(messages(spark, tables_dir), P.subject_ids(requests, "erasure"), emails)
+    return _written(spark, rewritten, "messages-erased")
 
 
 # DuckDB SQL over the stored tables stating what the jobs above return.

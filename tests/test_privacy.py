@@ -101,17 +101,23 @@ def test_audit_counts(spark):
 
 def test_message_log_erasure_removes_only_erased_profiles(spark):
     tables = data_dir("odd")
-    requests = spark.read.parquet(f"{tables}/subject_requests.parquet")
-    erased = {r.subject_id for r in P.requests_of_kind(requests, "erasure").collect() if r.subject_id}
+    requests = P.requests_of_kind(spark.read.parquet(f"{tables}/subject_requests.parquet"), "erasure").collect()
+    ids = {r.subject_id for r in requests if r.subject_id}
+    emails = {r.subject_email for r in requests if r.subject_email}
+
+    def erased(r):
+        return bool(r.uuid and r.uuid.strip().lower() in ids) or bool(r.email and r.email.strip().lower() in emails)
+
     rewritten = privacy.message_log_erasure(spark, tables)
-    after = M.flatten(M.explode_profiles(M.split_documents(M.decode(rewritten))), ["uuid"]).collect()
-    assert not any(r.uuid and r.uuid.strip().lower() in erased for r in after)
-    before = ingest.profiles(spark, tables, ["uuid"]).dropDuplicates(["partition", "offset", "line_no", "position"]).collect()
-    kept_before = sorted(r.uuid or "" for r in before if not (r.uuid and r.uuid.strip().lower() in erased))
-    assert sorted(r.uuid or "" for r in after) == kept_before
+    after = M.flatten(M.explode_profiles(M.split_documents(M.decode(rewritten))), ["uuid", "email"]).collect()
+    assert not any(erased(r) for r in after)
+    before = ingest.profiles(spark, tables, ["uuid", "email"]).distinct().collect()
+    assert any(erased(r) for r in before)
+    assert sorted((r.uuid or "", r.email or "") for r in after) == sorted((r.uuid or "", r.email or "") for r in before if not erased(r))
     # Messages without an erased profile are kept byte for byte.
     original = {(r.partition, r.offset): r.value for r in spark.read.parquet(f"{tables}/profile_messages.parquet").collect()}
-    hit = {(r.partition, r.offset) for r in before if r.uuid and r.uuid.strip().lower() in erased}
+    hit = {(r.partition, r.offset) for r in before if erased(r)}
+    assert len(rewritten.collect()) == len(original)
     for r in rewritten.collect():
         if (r.partition, r.offset) not in hit:
             assert r.value == original[(r.partition, r.offset)]
