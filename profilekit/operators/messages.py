@@ -58,6 +58,19 @@ def split_documents(decoded: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     ).filter(F.col("document").rlike(_NON_BLANK))
 
 
+def whole_message_documents(decoded: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Each non-null body as a single document (``line_no`` 0), unsplit.
+
+    This reproduces a consumer that parses a whole message as one JSON value:
+    ``from_json`` then reads only the first envelope of a multi-envelope
+    message and silently drops the rest. Use it only to compare with such a
+    consumer's output.
+    """
+    return decoded.filter(F.col("body").isNotNull()).select(
+        "partition", "offset", *keep, F.lit(0).alias("line_no"), F.col("body").alias("document")
+    )
+
+
 def profile_schema_for(leaves: Iterable[str] | None = None) -> T.StructType:
     """The profile schema narrowed to the flat ``leaves`` wanted.
 
@@ -131,13 +144,16 @@ def flatten(profiles: DataFrame, leaves: Iterable[str] | None = None, keep: Iter
 
 
 def profiles_from_messages(
-    messages: DataFrame, leaves: Iterable[str] | None = None, keep: Iterable[str] = ()
+    messages: DataFrame, leaves: Iterable[str] | None = None, keep: Iterable[str] = (), split_lines: bool = True
 ) -> DataFrame:
     """Raw messages to flat profiles: decode, split, parse, explode, flatten.
 
     ``keep`` carries message columns (``timestamp``, ``feed_key``) along.
-    Replayed copies of a message are not removed here.
+    ``split_lines=False`` parses each message as one document instead (see
+    ``whole_message_documents``). Replayed copies of a message are not
+    removed here.
     """
     keep = list(keep)
-    documents = split_documents(decode(messages), keep=keep)
+    decoded = decode(messages)
+    documents = split_documents(decoded, keep=keep) if split_lines else whole_message_documents(decoded, keep=keep)
     return flatten(explode_profiles(documents, leaves, keep=keep), leaves, keep=keep)

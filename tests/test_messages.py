@@ -108,3 +108,11 @@ def test_narrow_schema_parses_same_leaves(spark):
     full = M.flatten(M.explode_profiles(docs), ["email", "nat", "dob_age"]).collect()
     narrow = M.flatten(M.explode_profiles(docs, ["email", "nat", "dob_age"]), ["email", "nat", "dob_age"]).collect()
     assert full == narrow
+
+
+def test_unsplit_parse_keeps_only_the_first_envelope(spark):
+    value = "\n".join(envelope(profile(uuid=f"id{i}")) for i in range(5))
+    df = messages_df(spark, [("k", value, 0, 0, T0), ("k", None, 0, 1, T0)])
+    unsplit = M.profiles_from_messages(df, ["uuid"], split_lines=False).collect()
+    assert [r.uuid for r in unsplit] == ["id0"]
+    assert len(M.profiles_from_messages(df, ["uuid"]).collect()) == 5
