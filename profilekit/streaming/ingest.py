@@ -111,6 +111,7 @@ class IngestBatch:
         self.show = show
         self.buckets = buckets
         self.merge_every = merge_every
+        self._markers: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -138,10 +139,21 @@ class IngestBatch:
             write_append(versions, self.layout.versions, batch_id)
             if (batch_id + 1) % self.merge_every == 0:
                 merge_pending(spark, self.layout, batch_id, self.buckets)
+                self._prune_markers(spark, batch_id)
         finally:
             parsed.unpersist()
 
 
+    def _prune_markers(self, spark: SparkSession, batch_id: int, keep: int = 2) -> None:
+        """Remove older merge markers written by this query run, keeping ``keep``."""
+        if batch_id not in self._markers:
+            self._markers.append(batch_id)
+        while len(self._markers) > keep:
+            old = self._markers.pop(0)
+            jvm = spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.layout.merges}/batch_id={old}")
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def _erased(self, spark: SparkSession) -> DataFrame | None:
         if self.erased_ids is None or not is_directory(spark, self.erased_ids):
             return None
@@ -166,9 +178,17 @@ def merged_through(spark: SparkSession, layout: IngestLayout) -> int:
 
 
 def pending_versions(spark: SparkSession, layout: IngestLayout, upto: int | None = None) -> DataFrame | None:
-    """Versions of batches logged but not yet merged (up to ``upto``), or None."""
+    """Versions of batches logged but not yet merged (up to ``upto``), or None.
+
+    With ``upto`` the candidate batch folders are checked one by one (at most
+    ``merge_every`` of them in a running stream); without it the version log
+    is listed once to find the latest batch.
+    """
     start = merged_through(spark, layout)
-    batches = [b for b in _batch_ids(spark, layout.versions) if b > start and (upto is None or b <= upto)]
+    if upto is None:
+        batches = [b for b in _batch_ids(spark, layout.versions) if b > start]
+    else:
+        batches = [b for b in range(start + 1, upto + 1) if is_directory(spark, f"{layout.versions}/batch_id={b}")]
     if not batches:
         return None
     paths = [f"{layout.versions}/batch_id={b}" for b in batches]
