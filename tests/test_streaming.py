@@ -40,8 +40,11 @@ def split_log(spark, tables, parts, folder):
 
 
 def run(spark, source, layout, files_per_trigger=1, merge_every=1):
+    """Run the ingest to completion; returns the number of input rows it read."""
     stream = read_message_stream(spark, source, max_files_per_trigger=files_per_trigger, recursiveFileLookup="true")
-    start_ingest(stream, layout, show=memory_show("preview_test"), merge_every=merge_every).awaitTermination()
+    query = start_ingest(stream, layout, show=memory_show("preview_test"), merge_every=merge_every)
+    query.awaitTermination()
+    return sum(p["numInputRows"] for p in query.recentProgress)
 
 
 @pytest.mark.parametrize("merge_every", [1, 3])
@@ -56,9 +59,11 @@ def test_stream_equals_batch_across_batches_and_restart(spark, merge_every):
     for p in paths[:2]:
         os.rename(p, f"{source}/{os.path.basename(p)}")
     run(spark, source, layout, merge_every=merge_every)
+    later = sum(spark.read.parquet(p).count() for p in paths[2:])
     for p in paths[2:]:
         os.rename(p, f"{source}/{os.path.basename(p)}")
-    run(spark, source, layout, merge_every=merge_every)
+    # The restart reads only the files added since the first run.
+    assert run(spark, source, layout, merge_every=merge_every) == later
     assert spark_rows(read_curated(spark, layout)) == spark_rows(ingest.profile_upsert_latest(spark, tables))
     batch_analytics = ingest.analytics_records(spark, tables).select("email", "nationality", "country", "age")
     assert spark_rows(read_analytics(spark, layout)) == spark_rows(batch_analytics)
