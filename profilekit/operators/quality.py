@@ -20,11 +20,12 @@ _NON_BLANK = r"(?U)\S"
 def message_counts(messages: DataFrame) -> DataFrame:
     """Per raw row: feed key and the counts of its documents and profiles."""
     body = F.col("value").cast("string")
-    docs = F.filter(F.split(body, "\n"), lambda line: line.rlike(_NON_BLANK))
+    # An empty array for a null body, so that sizes below are never null or -1.
+    docs = F.coalesce(F.filter(F.split(body, "\n"), lambda line: line.rlike(_NON_BLANK)), F.array().cast("array<string>"))
     schema = envelope_schema_for(["uuid"])
     parsed = F.transform(docs, lambda d: F.from_json(d, schema).getField("results"))
     per_message = messages.select(
-        "topic", "partition", "offset", F.col("key").cast("string").alias("feed_key"), F.coalesce(docs, F.array()).alias("_docs"), parsed.alias("_res")
+        "topic", "partition", "offset", F.col("key").cast("string").alias("feed_key"), docs.alias("_docs"), parsed.alias("_res")
     )
     valid = F.filter("_res", lambda r: r.isNotNull())
     ids = F.flatten(F.transform(valid, lambda r: F.transform(r, lambda p: p.getField("login").getField("uuid"))))
