@@ -196,3 +196,23 @@ def test_missing_input_file_is_skipped(spark):
     start_ingest(stream, layout, show=remove_second_file).awaitTermination()
     expected = ingest.latest_profiles(ingest.curated_versions(spark, tables, log=first))
     assert spark_rows(read_curated(spark, layout)) == spark_rows(expected)
+
+
+def test_stream_report_resumes_after_a_stop(spark):
+    tables = data_dir("odd")
+    folder = run_folder(spark, "test-stream-report")
+    paths = split_log(spark, tables, 3, folder)
+    source = f"{folder}/stream"
+    os.makedirs(source)
+
+    def run_report():
+        stream = read_message_stream(spark, source, max_files_per_trigger=1, recursiveFileLookup="true")
+        start_stream_report(stream, f"{folder}/r", f"{folder}/r-ck", by="country").awaitTermination()
+
+    for p in paths[:2]:
+        os.rename(p, f"{source}/{os.path.basename(p)}")
+    run_report()
+    os.rename(paths[2], f"{source}/{os.path.basename(paths[2])}")
+    run_report()
+    records = ingest.analytics_records(spark, tables)
+    assert spark_rows(read_stream_report(spark, f"{folder}/r")) == spark_rows(group_summary(records, "country"))
