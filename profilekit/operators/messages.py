@@ -108,7 +108,8 @@ def parse_envelopes(documents: DataFrame, leaves: Iterable[str] | None = None) -
 
     Adds ``results`` (null unless valid) and ``is_valid``: the document is one
     JSON object whose ``results`` field is a non-null array. Empty arrays and
-    null elements are valid; a wrong type inside a profile only nulls that leaf.
+    null elements are valid; a wrong type inside a profile only nulls that leaf
+    (with ``spark.sql.json.enablePartialResults``, on by default).
     """
     envelope = F.from_json(F.col("document"), envelope_schema_for(leaves))
     return documents.withColumn("results", envelope.getField("results")).withColumn(
