@@ -216,3 +216,22 @@ def test_stream_report_resumes_after_a_stop(spark):
     run_report()
     records = ingest.analytics_records(spark, tables)
     assert spark_rows(read_stream_report(spark, f"{folder}/r")) == spark_rows(group_summary(records, "country"))
+
+
+def test_ingest_with_rocksdb_state(spark):
+    tables = data_dir("odd")
+    folder = run_folder(spark, "test-stream")
+    split_log(spark, tables, 2, folder)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        layout = IngestLayout(f"{folder}/out")
+        stream = read_message_stream(spark, f"{folder}/input", max_files_per_trigger=1, recursiveFileLookup="true")
+        start_ingest(stream, layout).awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    assert spark_rows(read_curated(spark, layout)) == spark_rows(ingest.profile_upsert_latest(spark, tables))
