@@ -2,6 +2,7 @@
 
 import pytest
 
+from profilekit.operators import privacy as P
 from profilekit.plans import ingest, privacy, producer, quality, reports
 from tests.helpers import data_dir
 
@@ -56,3 +57,20 @@ def test_no_window_spans_a_whole_table(spark):
         for line in plan.split("\n"):
             if line.strip().startswith("+- Window") or line.strip().startswith("Window"):
                 assert "], [], [" not in line, (job.__name__, line)
+
+
+def access_rows(spark, tables):
+    """The rows the access export writes, before they are written."""
+    requests = spark.read.parquet(f"{tables}/subject_requests.parquet")
+    table = ingest.keyed_profiles(spark, tables, only_ids=P.subject_ids(requests, "access"))
+    return P.subject_access(table, requests)
+
+
+@pytest.mark.parametrize("job", [privacy.consent_filter, access_rows], ids=["consent_filter", "access_rows"])
+def test_subject_filter_runs_before_the_latest_pick(spark, job):
+    df = job(spark, data_dir("sf0.001"))
+    df.count()
+    lines = physical(df).split("\n")
+    partial = next(i for i, line in enumerate(lines) if "partial_max" in line)
+    # Children print below their parents: the semi join feeds the partial aggregate.
+    assert any("LeftSemi" in line for line in lines[partial + 1:])
