@@ -1,12 +1,13 @@
 """Sinks and sources: table creation, message publishing, configurable reads."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from profilekit.operators import reports as R
 from profilekit.operators.profiles import require_key
 from profilekit.schemas import CURATED_SCHEMA
 from profilekit.session import run_folder
-from profilekit.sources.sinks import ensure_table, export_table, write_append, write_messages
+from profilekit.sources.sinks import ensure_table, export_table, write_append, write_keyed_table, write_messages, write_table
 from profilekit.sources.tables import read_table
 from profilekit.streaming.ingest import console_show
 
@@ -57,3 +58,19 @@ def test_console_show_prints_curated_rows(spark, capsys):
     console_show(5)(df, 7)
     out = capsys.readouterr().out
     assert "-- batch 7" in out
+
+
+def test_creating_sinks_refuse_an_existing_path(spark):
+    path = run_folder(spark, "test-existing")
+    df = spark.createDataFrame([("id1", 1)], "id string, x int")
+    write_table(df, path)
+    with pytest.raises(Exception):
+        write_table(df, path)
+    with pytest.raises(Exception):
+        export_table(df, path)
+    assert spark.read.parquet(path).count() == 1
+    keyed = run_folder(spark, "test-existing")
+    versions = spark.createDataFrame([("id1", None, 0, 0, 0, 0)], "id string, timestamp timestamp, partition int, offset long, line_no int, position int")
+    write_keyed_table(versions, keyed)
+    with pytest.raises(Exception):
+        write_keyed_table(versions, keyed)
