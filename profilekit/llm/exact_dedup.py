@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.llm.extendible import build_directory, slot
-from profilekit.llm.shared import SPACES, carried, read_documents, stored
+from profilekit.llm.shared import SPACES, carried, likely_in, read_documents, stored
 
 BUCKET_HASHES = 50_000
 
@@ -60,21 +60,20 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     directory, bits = build_directory(repeated.withColumn("weight", F.lit(1).cast("long")), bucket_hashes)
     buckets = repeated.join(directory, slot(F.col("hash"), bits) == F.col("slot")).select("hash", "bucket")
 
+    # Texts whose hash occurs once stay where they are; only the others are shuffled.
+    suspect = likely_in(repeated, "hash")(F.col("hash"))
     # Equal bytes only: the text itself is a grouping key, and copies merge before they are shuffled.
-    suspects = entries.select("hash", "digest", "id", "row", "n_chars", normalised(text).alias("norm")).join(buckets, "hash")
+    suspects = entries.filter(suspect).select("hash", "digest", "id", "row", "n_chars", normalised(text).alias("norm")).join(buckets, "hash")
     best = F.max(F.struct("n_chars", F.bitwise_not("id").alias("id"), F.bitwise_not("row").alias("row")))
     chains = suspects.groupBy("bucket", "hash", "norm", "digest").agg(F.count(F.lit(1)).alias("size"), best.alias("best"))
     chains = stored(chains.select(F.col("digest").alias("of"), "size", F.bitwise_not("best.id").alias("best_id"), F.bitwise_not("best.row").alias("best_row")), "copies_chains")
 
-    found = entries.join(chains, F.col("digest") == F.col("of"), "left")
-    alone = F.col("of").isNull()
-    return found.select(
-        "doc",
-        F.when(alone, F.col("id")).otherwise(F.col("best_id")).alias("keep_id"),
-        F.coalesce("size", F.lit(1).cast("long")).alias("group_size"),
-        (alone | (F.col("row") == F.col("best_row"))).alias("kept"),
-        F.col("digest").alias("text_sha256"),
-    )
+    one = F.lit(1).cast("long")
+    alone = entries.filter(~suspect).select("doc", F.col("id").alias("keep_id"), one.alias("group_size"), F.lit(True).alias("kept"), F.col("digest").alias("text_sha256"))
+    met = entries.filter(suspect).join(chains, F.col("digest") == F.col("of"), "left")
+    single = F.col("of").isNull()
+    met = met.select("doc", F.when(single, F.col("id")).otherwise(F.col("best_id")), F.coalesce("size", one), single | (F.col("row") == F.col("best_row")), "digest")
+    return alone.union(met)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from profilekit.llm.components import components
 from profilekit.llm.fingerprints import SHINGLE_WORDS, fingerprint
-from profilekit.llm.shared import carried, read_documents, stored
+from profilekit.llm.shared import carried, likely_in, read_documents, stored
 
 MAX_BITS = 2
 
@@ -79,9 +79,12 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str
     # Fingerprints that one document has to itself need no look-up.
     shared = rooted.filter("linked or n > 1").join(best, F.col("root") == F.col("of_root"), "left")
     shared = stored(shared.select(F.col("f").alias("shared"), F.coalesce("least", "best").alias("best")), "near_copies_shared")
-    found = rows.join(shared, F.col("f") == F.col("shared"), "left")
-    alone = F.col("shared").isNull()
-    return found.select("doc", F.col("f").alias("fingerprint"), F.when(alone, F.col("id")).otherwise(F.col("best.id")).alias("component_id"), (alone | (F.col("row") == F.col("best.row"))).alias("kept"))
+    met = likely_in(shared, "shared")(F.col("f"))
+    alone = rows.filter(~met).select("doc", F.col("f").alias("fingerprint"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    found = rows.filter(met).join(shared, F.col("f") == F.col("shared"), "left")
+    single = F.col("shared").isNull()
+    found = found.select("doc", "f", F.when(single, F.col("id")).otherwise(F.col("best.id")), single | (F.col("row") == F.col("best.row")))
+    return alone.union(found)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

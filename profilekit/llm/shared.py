@@ -7,7 +7,7 @@ result and a row keeps the number and partition it was written with.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,3 +53,21 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str],
     parts = parts.select("_part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_earlier") for c in counted])
     total = lambda c: (F.col(f"_{c}_here") + F.col(f"_{c}_earlier")).cast("long")
     return local.join(parts, "_part").select(*df.columns, total("_one").alias("position"), *[total(c).alias(f"{c}_before") for c in sums])
+
+
+#: Bits of the table behind ``likely_in``; its size does not grow with the data.
+FILTER_BITS = 1 << 24
+
+
+def likely_in(keys: DataFrame, key_col: str) -> Callable[[Column], Column]:
+    """A test for columns that holds for every value in ``keys``, and for few others while there are fewer keys than ``FILTER_BITS``.
+
+    Rows that fail it need not be shuffled to be joined with ``keys``.
+    """
+    word = lambda key: F.shiftrightunsigned(F.xxhash64(key), 6).bitwiseAND(FILTER_BITS // 64 - 1)
+    bit = lambda key: F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    words = keys.groupBy(word(F.col(key_col)).alias("of")).agg(F.bit_or(bit(F.col(key_col))).alias("bits"))
+    table = keys.sparkSession.range(FILTER_BITS // 64).join(words, F.col("id") == F.col("of"), "left")
+    table = table.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("words"))
+    table = stored(table.select(F.col("words.bits").alias("bits")), "filter")
+    return lambda key: F.get(table.scalar(), word(key).cast("int")).bitwiseAND(bit(key)) != 0
