@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from profilekit.llm.range_coder import FrequencyTable, decode_segments, encode_block
-from profilekit.llm.shared import read_documents
+from profilekit.llm.shared import read_documents, stored
 from profilekit.llm.tokens import encoder, vocabulary
 from profilekit.session import run_folder
 
@@ -36,36 +36,19 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_text: str, end_id
     empty texts have only the end id. An empty table gives files without blocks.
     """
     end = b"" if end_id is None else np.uint32(end_id).astype("<u4").tobytes()
+    spark, id_type = docs.sparkSession, docs.schema[id_col].dataType
+    head = T.StructType().add("part", T.IntegerType()).add("block", T.IntegerType()).add("n_ids", "long").add("doc_ids", T.ArrayType(id_type)).add("lengths", T.ArrayType(T.LongType()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, counts = encoder(vocabulary_text), np.zeros(0, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                found = np.bincount(np.frombuffer(encode(text.as_py()) + end, "<u4"))
-                if len(found) > len(counts):
-                    counts = np.pad(counts, (0, 2 * len(found) - len(counts)))
-                counts[: len(found)] += found
-        tokens = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(counts[tokens])], ["token", "n"])
-
-    spark = docs.sparkSession
-    counts = docs.select(text_col).mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    counts.write.parquet(f"{folder}/frequencies")
-    table = spark.sparkContext.broadcast(_frequency_table(spark, folder))
-    id_type = docs.schema[id_col].dataType
-    schema = T.StructType().add("part", T.IntegerType()).add("block", T.IntegerType()).add("n_ids", "long").add("doc_ids", T.ArrayType(id_type)).add("lengths", T.ArrayType(T.LongType())).add("code", "binary")
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         encode, part, block = encoder(vocabulary_text), TaskContext.get().partitionId(), 0
         doc_ids, texts, held, kind = [], [], 0, None
 
         def full() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            values = [[part], [block], [len(ids)], [doc_ids], [[len(t) // 4 for t in texts]], [encode_block(ids, table.value)]]
+            values = [[part], [block], [held], [doc_ids], [[len(t) // 4 for t in texts]], [b"".join(texts)]]
             types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(kind), pa.list_(pa.int64()), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types, strict=True)], schema.names)
+            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types, strict=True)], [*head.names, "ids"])
 
         for batch in batches:
             kind = batch.column(0).type
@@ -79,9 +62,28 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_text: str, end_id
         if doc_ids:
             yield full()
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(counts))
+                found[: len(counts)] += counts
+                counts = found
+        tokens = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(counts[tokens])], ["token", "n"])
+
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ordered = keyed.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
-    ordered.mapInArrow(code, schema).write.option("compression", "none").parquet(f"{folder}/blocks")
+    plain = stored(ordered.mapInArrow(gather, T.StructType([*head.fields, T.StructField("ids", T.BinaryType())])), "token_blocks")
+    counts = plain.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts.write.parquet(f"{folder}/frequencies")
+    table = spark.sparkContext.broadcast(_frequency_table(spark, folder))
+
+    @F.arrow_udf("binary")
+    def code(blocks: pa.Array) -> pa.Array:
+        return pa.array([encode_block(np.frombuffer(ids.as_py(), "<u4"), table.value) for ids in blocks], pa.binary())
+
+    plain.select(*head.names, code("ids").alias("code")).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
 def _frequency_table(spark: SparkSession, folder: str) -> FrequencyTable:

@@ -11,10 +11,9 @@ import functools
 import json
 import os
 import re
+import struct
 from collections.abc import Callable
 
-import numpy as np
-
 #: White space as Unicode defines it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A run of white space stays with the word after it.
@@ -22,7 +21,7 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _TOUCHING_SPACES = re.compile(r" \s|\s ")
 
 #: Pieces that one worker remembers; longer ones are encoded each time.
-MEMO_PIECES = 400_000
+MEMO_PIECES = 1_000_000
 MEMO_PIECE_CHARS = 48
 
 
@@ -45,13 +44,17 @@ def vocabulary(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @functools.lru_cache(maxsize=4)
 def encoder(vocabulary_text: str) -> Callable[[str | None], bytes]:
     """Encodes a text to its ids as little-endian unsigned 32-bit integers; null and empty texts have none."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary_text)
-    encode = lambda piece: np.asarray(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+    encode = lambda piece: _packed(tokenizer.encode(piece, add_special_tokens=False).ids)
     pre = json.dumps(json.loads(vocabulary_text)["pre_tokenizer"])
     pieces = _Memo(encode)
     if '"behavior": "Removed"' in pre:
