@@ -10,14 +10,16 @@ written to a shared folder every round to cut the plan's lineage.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def link_edges(versions: DataFrame, id_col: str = "id", attributes: tuple[str, ...] = ("email", "phone")) -> DataFrame:
-    """Distinct (id, attr) edges; null and empty values link nothing."""
+    """Distinct (id, attr) edges; null and empty values link nothing. Values are digests: no contact data is stored with the edges."""
     pieces = [
-        versions.select(F.col(id_col).alias("id"), F.concat(F.lit(a + ":"), F.col(a)).alias("attr")).filter(
+        versions.select(F.col(id_col).alias("id"), F.sha2(F.concat(F.lit(a + ":"), F.col(a)), 256).alias("attr")).filter(
             F.col(a).isNotNull() & (F.col(a) != "")
         )
         for a in attributes
@@ -34,17 +36,14 @@ def shared_edges(edges: DataFrame) -> DataFrame:
     return edges.join(degree.select("attr"), "attr", "left_semi")
 
 
-def connected_components(
-    ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(ids: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """(id, component_id) where component_id is the smallest id of its component.
 
     ``ids`` holds every vertex (one column ``id``); ``edges`` holds (id, attr).
     Values held by a single id are pruned first, so propagation runs only over
     ids that share something; every other id is its own component. Each
     round's labels are written under ``work_dir`` (a shared folder), which
-    cuts the plan's lineage. Raises if the labels have not settled after
-    ``max_rounds`` rounds.
+    cuts the plan's lineage.
     """
     spark = ids.sparkSession
     shared_path = f"{work_dir}/edges"
@@ -52,19 +51,19 @@ def connected_components(
     shared = spark.read.parquet(shared_path)
     linked = shared.select("id").distinct()
     alone = ids.select("id").distinct().join(linked, "id", "left_anti").withColumn("component_id", F.col("id"))
-    return propagate_labels(linked, shared, work_dir, max_rounds).unionByName(alone)
+    return propagate_labels(linked, shared, work_dir).unionByName(alone)
 
 
-def propagate_labels(ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int) -> DataFrame:
+def propagate_labels(ids: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """Min-label propagation between ids and shared values until nothing changes.
 
     A round moves each id's label to the values it holds and back, then lets
     each id take its label's own label (pointer jumping), so long chains
-    settle in far fewer rounds; labels only ever decrease.
+    settle in far fewer rounds; labels only ever decrease, so this ends by itself.
     """
     spark = ids.sparkSession
     labels = ids.withColumn("label", F.col("id"))
-    for round_no in range(max_rounds):
+    for round_no in itertools.count():
         attr_label = edges.join(labels, "id").groupBy("attr").agg(F.min("label").alias("label"))
         offered = edges.join(attr_label, "attr").select("id", "label", F.lit(None).cast("string").alias("own"))
         own = labels.select("id", "label", F.col("label").alias("own"))
@@ -80,7 +79,6 @@ def propagate_labels(ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds
         labels = merged.select("id", "label")
         if merged.filter(F.col("label") < F.col("own")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component_id")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

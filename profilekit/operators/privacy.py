@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from profilekit.functions import full_address, full_name, is_hex_digest, normalise_text_key, pseudonymize
 
-# The most policy rows a table can need: one per column.
-MAX_POLICY_ROWS = 10_000
-
 
 def consent_latest(consents: DataFrame) -> DataFrame:
     """Current decision per (subject, purpose): latest by decided_at, then consent_id.
@@ -202,15 +199,9 @@ def anonymise_expired(
     )
 
 
-def load_policy(policy: DataFrame) -> dict[str, tuple[str, str, int | None]]:
-    """The column policy as {column: (category, action, bucket_width)}.
-
-    The policy holds one row per column, so it is bounded by table width;
-    it is checked against ``MAX_POLICY_ROWS`` before it reaches the driver.
-    """
-    rows = policy.select("column_name", "category", "action", "bucket_width").limit(MAX_POLICY_ROWS + 1).collect()
-    if len(rows) > MAX_POLICY_ROWS:
-        raise ValueError("column policy has more rows than any table has columns")
+def load_policy(policy: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, str, int | None]]:
+    """The policy of ``columns`` as {column: (category, action, bucket_width)}: one row for each column of one table."""
+    rows = policy.filter(F.col("column_name").isin(list(columns))).select("column_name", "category", "action", "bucket_width").distinct().collect()
     return {r.column_name: (r.category, r.action, r.bucket_width) for r in rows}
 
 
@@ -220,7 +211,7 @@ def apply_policy(df: DataFrame, policy: DataFrame) -> DataFrame:
     hash: lower-case hex SHA-256 of the text as stored; bucket: an integer v
     becomes floor(v / width) * width. A column without a policy row is dropped.
     """
-    rules = load_policy(policy)
+    rules = load_policy(policy, df.columns)
     out = []
     for c in df.columns:
         if c not in rules:
@@ -272,7 +263,7 @@ def audit_columns(df: DataFrame, policy: DataFrame, columns: Sequence[str] | Non
         F.count(F.lit(1)).alias("distinct_values"),
         F.sum(F.when(is_hex_digest("value"), F.col("n")).otherwise(F.lit(0))).alias("digest_values"),
     )
-    rules = load_policy(policy)
+    rules = load_policy(policy, columns)
     names = df.sparkSession.createDataFrame(
         [(c, rules[c][0] if c in rules else None) for c in columns], "column_name string, category string"
     )

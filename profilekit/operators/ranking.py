@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def rank_within_groups(
@@ -38,7 +39,9 @@ def rank_within_groups(
     keys = []
     keyed = df
     for i, c in enumerate(group):
-        keyed = keyed.withColumn(f"_g{i}n", F.col(c).isNull()).withColumn(f"_g{i}v", F.coalesce(F.col(c).cast("string"), F.lit("")))
+        # A time as local text would be the same for two hours when clocks go back.
+        value = F.unix_micros(c) if df.schema[c].dataType == T.TimestampType() else F.col(c)
+        keyed = keyed.withColumn(f"_g{i}n", F.col(c).isNull()).withColumn(f"_g{i}v", F.coalesce(value.cast("string"), F.lit("")))
         keys += [f"_g{i}n", f"_g{i}v"]
     ranged = keyed.repartitionByRange(n, *[F.col(c) for c in group], *[F.col(c) for c in order])
     path = f"{work_dir}/ranged"

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.operators.profiles import DEFAULT_AS_OF
 from profilekit.plans.ingest import MESSAGE_CTES_SQL
+from profilekit.schemas import CURATED_COLUMNS
 from profilekit.session import run_folder
+from profilekit.sources.sinks import read_keyed_table
 from profilekit.sources.tables import message_stream_of_table
-from profilekit.streaming.ingest import IngestLayout, memory_show, read_analytics, read_curated, start_ingest
+from profilekit.streaming.ingest import IngestLayout, memory_show, read_analytics, read_curated, rebuild_keyed_table, start_ingest
 from profilekit.streaming.reports import read_stream_report, start_stream_report
 
 
@@ -34,6 +36,14 @@ def profile_stream_ingest(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return read_curated(spark, run_ingest(spark, tables_dir, as_of))
 
 
+def keyed_table_rebuild(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The keyed curated table rebuilt from the version log that the ingest job keeps, as after the loss of the table."""
+    layout = run_ingest(spark, tables_dir, as_of)
+    target = f"{run_folder(spark, 'rebuilt')}/curated"
+    rebuild_keyed_table(spark, layout, target)
+    return read_keyed_table(spark, target).select(*CURATED_COLUMNS)
+
+
 def analytics_stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The append-only analytics table after the ingest job has processed every message."""
     return read_analytics(spark, run_ingest(spark, tables_dir))

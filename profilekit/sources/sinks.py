@@ -8,6 +8,9 @@ files again instead of adding rows.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,26 +104,46 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _write_bucket_marker(spark: SparkSession, path: str, buckets: int) -> None:
-    fs, hpath = _fs(spark, f"{path}/_buckets")
-    out = fs.create(hpath, True)
-    out.write(bytearray(str(buckets).encode()))
-    out.close()
-
+def keyed_table_state(spark: SparkSession, path: str) -> dict | None:
+    """What the newest published state of a keyed table says, or None without one.
 
-def stored_bucket_count(spark: SparkSession, path: str) -> int | None:
-    """The bucket count a keyed table was written with (``_buckets`` marker)."""
-    fs, hpath = _fs(spark, f"{path}/_buckets")
-    if not fs.exists(hpath):
+    ``version`` counts publications, ``buckets`` is the table's bucket count,
+    ``schema`` its columns, and ``folders`` names the folder that holds each
+    bucket with rows.
+    """
+    fs, folder = _fs(spark, f"{path}/_state")
+    if not fs.exists(folder):
+        return None
+    versions = [int(name) for st in fs.listStatus(folder) if (name := st.getPath().getName()).isdigit()]
+    if not versions:
         return None
-    stream = fs.open(hpath)
+    stream = fs.open(_fs(spark, f"{path}/_state/{max(versions)}")[1])
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-        return int(reader.readLine())
+        java = spark.sparkContext._jvm.java.io
+        return json.loads(java.BufferedReader(java.InputStreamReader(stream)).readLine())
     finally:
         stream.close()
 
 
+def _publish(spark: SparkSession, path: str, state: dict) -> None:
+    """Make ``state`` the table's newest, in one rename; readers see the old state or the new one."""
+    fs, draft = _fs(spark, f"{path}/_state/_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(state).encode()))
+    out.close()
+    if not fs.rename(draft, _fs(spark, f"{path}/_state/{state['version']}")[1]):
+        raise RuntimeError(f"another job changed the keyed table at {path}")
+
+
+def _write_buckets(df: DataFrame, path: str) -> dict[str, str]:
+    """Write rows by bucket to a new folder of the table; returns the folder of each bucket that has rows."""
+    spark, folder = df.sparkSession, f"data-{uuid.uuid4().hex}"
+    clustered(df).write.partitionBy(BUCKET_COLUMN).parquet(f"{path}/{folder}")
+    fs, hpath = _fs(spark, f"{path}/{folder}")
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return {n.split("=")[1]: folder for n in names if n.startswith(f"{BUCKET_COLUMN}=")}
+
+
 def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     """Adds the storage bucket of ``key``: a hash of the key modulo ``buckets``."""
     return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
@@ -141,51 +164,53 @@ def write_keyed_table(versions: DataFrame, path: str, key: str = "id", buckets:
     The table keeps the version ordering columns so that later merges can
     tell whether an incoming version is newer.
     """
-    buckets = bucket_count(versions.sparkSession, buckets)
+    spark = versions.sparkSession
+    if keyed_table_state(spark, path):
+        raise FileExistsError(f"there is a keyed table at {path}")
+    buckets = bucket_count(spark, buckets)
     latest = latest_per_key(versions, key=key)
-    clustered(with_bucket(latest, key, buckets)).write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path)
-    _write_bucket_marker(versions.sparkSession, path, buckets)
+    folders = _write_buckets(with_bucket(latest, key, buckets), path)
+    _publish(spark, path, {"version": 0, "buckets": buckets, "schema": latest.schema.jsonValue(), "folders": folders})
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table with its version columns, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+def read_keyed_table(spark: SparkSession, path: str, only_buckets: list[int] | None = None) -> DataFrame:
+    """The keyed table with its version columns, or only some of its buckets; an empty table has no rows."""
+    state = keyed_table_state(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"there is no keyed table at {path}")
+    schema = T.StructType.fromJson(state["schema"])
+    paths = [f"{path}/{folder}/{BUCKET_COLUMN}={b}" for b, folder in state["folders"].items() if only_buckets is None or int(b) in only_buckets]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def merge_into_keyed_table(
     spark: SparkSession, path: str, increment: DataFrame, key: str = "id", buckets: int | None = None
 ) -> None:
-    """Upsert ``increment`` versions into the keyed table at ``path`` in place.
-
-    The table's own bucket count (recorded when it was written) is used, so
-    an id always meets its stored row. Only buckets that hold an incoming key
-    are read and rewritten (dynamic
-    partition overwrite); every other bucket stays as stored. Within a bucket
-    an incoming version replaces the stored row only if it orders later, so
-    merging the same increment twice changes nothing.
+    """Upsert ``increment`` versions into the keyed table at ``path``.
+
+    The table's own bucket count is used, so an id always meets its stored row.
+    Only buckets that hold an incoming key are read and written anew, to a new
+    folder; the merge takes effect when the table's new state is published. A
+    merge that stops before leaves the table as it was. Within a bucket an
+    incoming version replaces the stored row only if it orders later, so merging
+    the same increment twice changes nothing. Replaced folders stay, for readers
+    that still use them, until the owner of the table removes them.
     """
-    stored_count = stored_bucket_count(spark, path)
-    if stored_count is not None and buckets and buckets != stored_count:
-        raise ValueError(f"table at {path} has {stored_count} buckets, not {buckets}")
-    buckets = stored_count or bucket_count(spark, buckets)
+    state = keyed_table_state(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"there is no keyed table at {path}")
+    if buckets and buckets != state["buckets"]:
+        raise ValueError(f"table at {path} has {state['buckets']} buckets, not {buckets}")
     # Used twice (touched buckets, then the union); a lost cached block is
     # recomputed from lineage.
-    incoming = with_bucket(latest_per_key(increment, key=key), key, buckets).persist(StorageLevel.MEMORY_AND_DISK)
-    # The touched bucket numbers are at most ``buckets`` small integers; as a
-    # literal list they prune the stored table's scan to those folders.
-    touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
-    if not touched:
-        incoming.unpersist()
-        return
-    stored_touched = spark.read.parquet(path).filter(F.col(BUCKET_COLUMN).isin(touched))
-    columns = [key, *VERSION_COLUMNS, *[c for c in incoming.columns if c not in (key, BUCKET_COLUMN, *VERSION_COLUMNS)]]
-    union = stored_touched.select(*columns, BUCKET_COLUMN).unionByName(incoming.select(*columns, BUCKET_COLUMN))
-    merged = latest_per_key(union, key=key)
-    # Every read of the stored buckets finishes before the job commits, and
-    # dynamic overwrite replaces only the buckets present in ``merged``.
+    incoming = with_bucket(latest_per_key(increment, key=key), key, state["buckets"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clustered(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            BUCKET_COLUMN
-        ).parquet(path)
+        # At most as many small integers as the table has buckets.
+        touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
+        if touched:
+            stored = read_keyed_table(spark, path, touched)
+            merged = latest_per_key(stored.unionByName(incoming.select(*stored.columns)), key=key)
+            folders = _write_buckets(with_bucket(merged, key, state["buckets"]), path)
+            _publish(spark, path, state | {"version": state["version"] + 1, "folders": state["folders"] | folders})
     finally:
         incoming.unpersist()

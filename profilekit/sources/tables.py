@@ -37,36 +37,15 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
-# Inputs smaller than this are spread over all cores after the scan.
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
+def read_messages(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
+    """Batch read of the raw message log with its fixed schema (never inferred).
 
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def spread_if_small(spark: SparkSession, df: DataFrame, path: str, limit: int = SMALL_INPUT_BYTES) -> DataFrame:
-    """Spread a small input over every core.
-
-    A small log in fewer files than cores may sit in a single Parquet row
-    group, which one task would parse alone while the other cores idle. Below
-    ``limit`` bytes a round-robin repartition (a shuffle of at most ``limit``
-    bytes) fixes that; larger inputs, or inputs in many files, already come in
-    many splits and are left as read.
+    ``spread`` deals the messages to that many partitions after the scan, at the
+    cost of a shuffle of every body. It helps only a log in fewer row groups than
+    there are cores, so it is off unless the caller asks for it.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if cores > 1 and len(df.inputFiles()) < cores and input_bytes(spark, path) < limit:
-        return df.repartition(cores)
-    return df
-
-
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of the raw message log with its fixed schema (never inferred)."""
-    return spread_if_small(spark, spark.read.schema(MESSAGE_SCHEMA).parquet(path), path)
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return messages.repartition(spread) if spread else messages
 
 
 def read_message_stream(

@@ -34,7 +34,7 @@ from profilekit.operators import messages as M
 from profilekit.operators.profiles import DEFAULT_AS_OF, analytics_view, curate, id_rejects, require_valid_id
 from profilekit.operators.upsert import VERSION_COLUMNS, latest_per_key
 from profilekit.schemas import CURATED_COLUMNS
-from profilekit.sources.sinks import merge_into_keyed_table, read_keyed_table, write_append, write_keyed_table
+from profilekit.sources.sinks import keyed_table_state, merge_into_keyed_table, read_keyed_table, write_append, write_keyed_table
 from profilekit.sources.tables import is_directory
 
 
@@ -155,7 +155,8 @@ class IngestBatch:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def _erased(self, spark: SparkSession) -> DataFrame | None:
-        if self.erased_ids is None or not is_directory(spark, self.erased_ids):
+        """Ids to keep out; a list that is named but missing is an error, as erased people would come back."""
+        if self.erased_ids is None:
             return None
         return spark.read.parquet(self.erased_ids).select(F.col("id").alias("_erased_id"))
 
@@ -204,7 +205,7 @@ def merge_pending(spark: SparkSession, layout: IngestLayout, upto: int, buckets:
     """
     pending = pending_versions(spark, layout, upto)
     if pending is not None:
-        if is_directory(spark, layout.keyed):
+        if keyed_table_state(spark, layout.keyed):
             merge_into_keyed_table(spark, layout.keyed, pending, buckets=buckets)
         else:
             write_keyed_table(pending, layout.keyed, buckets=buckets)
@@ -278,7 +279,7 @@ def read_curated(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     are replaced by the latest version, all other rows are read as stored.
     """
     pending = pending_versions(spark, layout)
-    has_base = is_directory(spark, layout.keyed)
+    has_base = keyed_table_state(spark, layout.keyed) is not None
     if pending is None:
         return read_keyed_table(spark, layout.keyed).select(*CURATED_COLUMNS)
     if not has_base:
