@@ -70,23 +70,27 @@ def mix(docs: DataFrame, size: Column, weigh=weigh_in_turn, epochs: int = EPOCHS
     level = fair_level(sources, budget, epochs)
     sources = sources.select(F.col("source").alias("of"), "source_size", "source_size_before", "weight", F.least(F.col("weight") * level, F.col("source_size") * float(epochs)).alias("target"))
 
-    shuffled = running_totals(rows.select("row", "source", "size", "id"), [*in_order, F.xxhash64("id"), F.col("id"), F.col("size"), F.col("row")], ["size"], "mix_queues")
+    # A document's place in the queue of its source.
+    place = F.struct(F.xxhash64("id").alias("shuffle"), "id", "size", "row")
+    shuffled = running_totals(rows.select("source", "size", place.alias("place")), [*in_order, F.col("place")], ["size"], "mix_queues")
     queued = shuffled.join(sources, F.col("source").eqNullSafe(F.col("of")))
     served = F.col("size_before") - F.col("source_size_before") + F.col("size")
-    queued = stored(queued.select("row", "size", "source_size", "target", "weight", "position", served.alias("served")), "mix_queued")
+    queued = stored(queued.select("source", "place", "size", "source_size", "weight", "position", served.alias("served")), "mix_queued")
 
     finish = lambda turn: (turn * F.col("source_size") + F.col("served")) / F.col("weight")
     copies = queued.select("position", "size", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("turn"), "source_size", "served", "weight")
     copies = copies.select(finish(F.col("turn")).alias("finish"), F.col("position").alias("queue_position"), "turn", "size")
     served_all = running_totals(copies, [F.col("finish"), F.col("queue_position"), F.col("turn")], ["size"], "mix_served")
     cut = served_all.filter(F.col("size_before") + F.col("size") <= budget).agg(F.max(F.struct("finish", "queue_position", "turn"))).first()[0]
-    if cut is None:
-        times = F.lit(0)
-    else:
-        last = F.struct(F.lit(cut[0]), F.lit(cut[1]).cast("long"), F.lit(cut[2]))
-        times = sum((F.struct(finish(F.lit(turn)), F.col("position"), F.lit(turn)) <= last).cast("int") for turn in range(epochs))
-    taken = queued.select("row", "size", "source_size", "target", times.alias("times")).withColumn("taken", F.col("times") * F.col("size"))
-    return rows.select("row", "doc").join(taken, "row").drop("row")
+    last = F.struct(F.lit(cut[0]), F.lit(cut[1]).cast("long"), F.lit(cut[2])) if cut else None
+
+    # In each turn a source gives its queue up to some place, so one row per source says it all and no text moves.
+    taken = lambda turn: F.struct(finish(F.lit(turn)), F.col("position"), F.lit(turn)) <= last if cut else F.lit(False)
+    ends = queued.groupBy(F.col("source").alias("ends_of")).agg(*[F.max(F.when(taken(turn), F.col("place"))).alias(f"end{turn}") for turn in range(epochs)])
+    given = stored(sources.join(ends, F.col("of").eqNullSafe(F.col("ends_of"))).select("of", "source_size", "target", *[f"end{turn}" for turn in range(epochs)]), "mix_given")
+    times = sum(F.coalesce(place <= F.col(f"end{turn}"), F.lit(False)).cast("int") for turn in range(epochs))
+    mixed = rows.join(given, F.col("source").eqNullSafe(F.col("of"))).select("doc", "size", "source_size", "target", times.alias("times"))
+    return mixed.withColumn("taken", F.col("times") * F.col("size"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
