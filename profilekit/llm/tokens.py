@@ -1,8 +1,10 @@
 """Token ids of whole texts, from a public tokenizer's vocabulary file.
 
 Texts repeat their words, so a text is cut where the tokenizer never joins two
-tokens, and each distinct piece is encoded once per worker. The ids equal those
-of encoding the text in one go.
+tokens, and each distinct piece is encoded once per worker. Plain Western
+words need none of the tokenizer's normalising: they go straight to its merge
+model, which takes a fraction of the time. The ids equal those of encoding the
+text in one go.
 """
 
 from __future__ import annotations
@@ -20,6 +22,14 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _TOUCHING_SPACES = re.compile(r" \s|\s ")
 
+#: Letters of Western languages beyond ASCII.
+_ACCENTED = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+#: Normalising leaves words of these characters as they are, letter case aside.
+_PLAIN = re.compile(f" ?[!-~{_ACCENTED}]+")
+#: Where the two families of vocabularies cut plain words. The first knows lower case only.
+_LOWER_PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[a-z{_ACCENTED}]+|[0-9]|[^a-z0-9{_ACCENTED}]+")
+_SPACED_PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z{_ACCENTED}]+| ?[0-9]+| ?[^ A-Za-z0-9{_ACCENTED}]+")
+
 #: Pieces that one worker remembers; longer ones are encoded each time.
 MEMO_PIECES = 1_000_000
 MEMO_PIECE_CHARS = 48
@@ -52,12 +62,26 @@ def _packed(ids: list[int]) -> bytes:
 def encoder(vocabulary_text: str) -> Callable[[str | None], bytes]:
     """Encodes a text to its ids as little-endian unsigned 32-bit integers; null and empty texts have none."""
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_str(vocabulary_text)
-    encode = lambda piece: _packed(tokenizer.encode(piece, add_special_tokens=False).ids)
+    merge = tokenizer.model.tokenize
     pre = json.dumps(json.loads(vocabulary_text)["pre_tokenizer"])
+    only_words = '"behavior": "Removed"' in pre
+    # The vocabulary spells spaces and accented letters by their bytes.
+    bytewise = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    spelling = {code: bytewise(chr(code))[0][0] for code in (0x20, *range(0xC0, 0x100))}
+    parts = _Memo(lambda part: _packed([t.id for t in merge(part if part.isascii() and part[0] != " " else part.translate(spelling))]))
+
+    def encode(piece: str) -> bytes:
+        # Special tokens such as <|endoftext|> are for the tokenizer to find.
+        if not _PLAIN.fullmatch(piece) or "<|" in piece:
+            return _packed(tokenizer.encode(piece, add_special_tokens=False).ids)
+        found = _LOWER_PARTS.findall(piece.lower()) if only_words else _SPACED_PARTS.findall(piece)
+        return b"".join(map(parts.__getitem__, found))
+
     pieces = _Memo(encode)
-    if '"behavior": "Removed"' in pre:
+    if only_words:
         # White space only separates words.
         return lambda text: b"".join(map(pieces.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
 
