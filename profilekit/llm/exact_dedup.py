@@ -58,12 +58,14 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     repeated = stored(entries.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash"), "copies_repeated")
     directory, bits = build_directory(repeated.withColumn("weight", F.lit(1).cast("long")), bucket_hashes)
-    buckets = repeated.join(directory, slot(F.col("hash"), bits) == F.col("slot")).select("hash", "bucket")
+    # Has a few slots for each bucket; once stored, its size is known and every task can have it.
+    directory = stored(directory.select("slot", "bucket"), "copies_directory")
 
     # Texts whose hash occurs once stay where they are; only the others are shuffled.
     suspect = likely_in(repeated, "hash")(F.col("hash"))
     # Equal bytes only: the text itself is a grouping key, and copies merge before they are shuffled.
-    suspects = entries.filter(suspect).select("hash", "digest", "id", "row", "n_chars", normalised(text).alias("norm")).join(buckets, "hash")
+    suspects = entries.filter(suspect).select("hash", "digest", "id", "row", "n_chars", normalised(text).alias("norm"))
+    suspects = suspects.join(directory, slot(F.col("hash"), bits) == F.col("slot"))
     best = F.max(F.struct("n_chars", F.bitwise_not("id").alias("id"), F.bitwise_not("row").alias("row")))
     chains = suspects.groupBy("bucket", "hash", "norm", "digest").agg(F.count(F.lit(1)).alias("size"), best.alias("best"))
     chains = stored(chains.select(F.col("digest").alias("of"), "size", F.bitwise_not("best.id").alias("best_id"), F.bitwise_not("best.row").alias("best_row")), "copies_chains")

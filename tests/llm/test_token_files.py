@@ -11,7 +11,7 @@ from profilekit.llm.tokens import encoder, vocabulary
 from profilekit.session import run_folder
 
 # Made-up texts with white space and marks at which tokenizers often differ.
-TEXTS = ["a  b", "a   b\n\n c", " x ", "\n", "a\n \nb", "it's <|endoftext|> here<|endoftext|>", "!\x1c! \x1c?", "ΑΣ ΣΑΣ. é", "", None, "tab\tand\xa0space", "word " * 3000]
+TEXTS = ["a  b", "a   b\n\n c", " x ", "\n", "a\n \nb", "it's <|endoftext|> here<|endoftext|>", "!\x1c! \x1c?", "ΑΣ ΣΑΣ. é", "L'ÉCOLE's über,Maß ÿ×÷ µª ''ll 12ab3 don't", "e\u0301te\u0301 x<|y", "", None, "tab\tand\xa0space", "word " * 3000]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
