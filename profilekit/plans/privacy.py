@@ -26,8 +26,8 @@ from profilekit.sources.tables import read_profile_docs, read_table
 DEFAULT_RETENTION_AS_OF = dt.datetime(2024, 6, 10, tzinfo=dt.timezone.utc)
 DEFAULT_RETENTION_DAYS = 90
 
-# Session setting that holds the column-encryption key (16, 24 or 32 bytes, hex).
-ENCRYPTION_KEY_SETTING = "spark.profilekit.encryption.keyHex"
+# Session setting that names the text file with the column-encryption key (16, 24 or 32 bytes, hex).
+ENCRYPTION_KEY_SETTING = "spark.profilekit.encryption.keyFile"
 
 # Curated columns that are encrypted at rest: everything that identifies or
 # locates a person, beyond the keys and the coarse demographics.
@@ -182,16 +182,18 @@ def personal_data_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = D
 
 
 def encryption_key(spark: SparkSession) -> F.Column:
-    """The managed column key from the session, or a fresh one for this run.
+    """The column key, read from the key file that the session names.
 
-    A fresh key is kept only in the session's settings, so what it encrypts
-    can be read back only by this session.
+    Queries refer to the file, so the key itself is in no plan or log. A session
+    without a key file gets a new one in a folder of its own; name that file in
+    later sessions to read what was encrypted with it.
     """
-    key_hex = spark.conf.get(ENCRYPTION_KEY_SETTING, None)
-    if not key_hex:
-        key_hex = secrets.token_hex(32)
-        spark.conf.set(ENCRYPTION_KEY_SETTING, key_hex)
-    return F.unhex(F.lit(key_hex))
+    path = spark.conf.get(ENCRYPTION_KEY_SETTING, None)
+    if not path:
+        path = f"{run_folder(spark, 'encryption-key')}/key"
+        spark.createDataFrame([(secrets.token_hex(32),)], "value string").coalesce(1).write.text(path)
+        spark.conf.set(ENCRYPTION_KEY_SETTING, path)
+    return F.unhex(spark.read.text(path).agg(F.max(F.trim("value"))).scalar())
 
 
 def column_encrypt_roundtrip(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

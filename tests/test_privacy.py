@@ -139,3 +139,22 @@ def test_approx_distinct_within_five_percent(spark):
         approx = {r.nationality: r.approx_users for r in ingest.approx_distinct_ids_by_nationality(spark, tables).collect()}
         assert set(approx) == set(exact)
         assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_encryption_key_stays_out_of_plans_and_outlives_the_session(spark, tmp_path, capsys):
+    # A made-up key.
+    key = "00112233445566778899aabbccddeeff"
+    (tmp_path / "key").write_text(key + "\n")
+    other = spark.newSession()
+    spark.conf.set(privacy.ENCRYPTION_KEY_SETTING, str(tmp_path / "key"))
+    other.conf.set(privacy.ENCRYPTION_KEY_SETTING, str(tmp_path / "key"))
+    try:
+        path = str(tmp_path / "table")
+        enc = P.encrypt_columns(spark.createDataFrame([("Ann",), (None,)], "first string"), ["first"], privacy.encryption_key(spark))
+        enc.explain("extended")
+        assert key not in capsys.readouterr().out.lower()
+        enc.write.parquet(path)
+    finally:
+        spark.conf.unset(privacy.ENCRYPTION_KEY_SETTING)
+    read = P.decrypt_columns(other.read.parquet(path), ["first"], privacy.encryption_key(other))
+    assert {r.first for r in read.collect()} == {"Ann", None}
