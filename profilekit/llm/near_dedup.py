@@ -47,8 +47,6 @@ def links_within_two_bits(prints: DataFrame, crowded: int = CROWDED) -> DataFram
     # Of two segments one bit apart, the one without the bit looks up the other.
     flipped = [F.when(first.bitwiseAND(1 << bit) == 0, first + (1 << bit)) for bit in range(32)]
     probes = prints.select(F.col("f").alias("g"), F.explode(F.array_compact(F.array(first, second, *flipped))).alias("key"))
-    # Most values one bit away are in no table, so they need not be shuffled to find that out.
-    probes = probes.filter(likely_in(table, "key")(F.col("key")))
 
     full = stored(table.groupBy("key").count().filter(F.col("count") > crowded).select(F.col("key").alias("full")), "prints_crowded")
     met = probes.join(table.join(full, F.col("key") == F.col("full"), "left_anti"), "key")
