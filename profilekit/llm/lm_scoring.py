@@ -1,110 +1,206 @@
 """Scores documents by cross-entropy difference: how much better a language model of wanted texts predicts them than one of the whole corpus.
 
 Both models are word bigram models counted over all their documents, with one
-vocabulary, one table layout and the same smoothing; the background's counts are
-scaled to the size of the target's.
+vocabulary and the same smoothing; the background's counts are scaled to the size
+of the target's.
+
+Words and pairs are counted exactly, in tables that grow with the corpus. Documents
+are handled in blocks: a block asks once for each word and pair it holds, so that a
+common one costs a row per block and not one per document.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from profilekit.llm.ngram_model import PAIR_BUCKETS, NgramModel, Vocabulary, pair_buckets, split_words
-from profilekit.llm.shared import carried, read_documents
+from profilekit.llm.ngram_model import losses, pair_keys, split_words, word_keys
+from profilekit.llm.shared import carried, read_documents, running_totals, stored
 
-#: The models know the most frequent words of the target texts; all others count as one unknown word.
+#: The models know the words that occur this often in the target texts; all others count as one unknown word.
+LEAST_USES = 2
+#: At most this many words are known, the most frequent first.
 VOCABULARY_WORDS = 50_000
 
-_HELD_WORDS = 300_000
-
-
-def learn_vocabulary(target: DataFrame, size: int = VOCABULARY_WORDS) -> Vocabulary:
-    """The ``size`` most frequent words of ``target`` (``text``)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
-        for batch in batches:
-            for text in batch.column(0):
-                found.update(split_words(text.as_py()))
-                if len(found) > _HELD_WORDS:
-                    yield rows()
-                    found.clear()
-        yield rows()
-
-    counts = target.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return Vocabulary([bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()])
-
-
-def learn_models(texts: DataFrame, vocabulary: Vocabulary) -> tuple[NgramModel, NgramModel]:
-    """The target's and the background's model, from all ``texts`` (``text``, ``in_target``). The background holds every text."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    size = len(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Words come first in the table of counts, then pairs.
-        counts = np.zeros((2, size + PAIR_BUCKETS), np.int64)
-        for batch in batches:
-            for text, in_target in zip(batch.column(0), batch.column(1), strict=True):
-                ids = shared.value.encode(text.as_py())
-                places, n = np.unique(np.concatenate([ids, size + pair_buckets(ids)]), return_counts=True)
-                counts[int(in_target.as_py()), places] += n
-        for in_target in (0, 1):
-            places = np.flatnonzero(counts[in_target])
-            for at in range(0, len(places), 1 << 16):
-                some = places[at : at + (1 << 16)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), in_target)), pa.array(some), pa.array(counts[in_target, some])], ["in_target", "place", "n"])
-
-    rows = texts.select("text", "in_target").mapInArrow(count, "in_target long, place long, n long")
-    # At most one row for each place in the tables.
-    summed = rows.groupBy("place").agg(F.sum("n").alias("n"), F.sum(F.col("in_target") * F.col("n")).alias("n_target"))
-    found = summed.select(F.col("place").cast("int"), F.col("n").cast("double"), F.col("n_target").cast("double")).toArrow()
-    counts = np.zeros((2, size + PAIR_BUCKETS))
-    places = found["place"].to_numpy()
-    counts[0, places], counts[1, places] = found["n"].to_numpy(), found["n_target"].to_numpy()
-    total, in_target = counts[:, :size].sum(1)
-    return NgramModel(counts[1, :size], counts[1, size:]), NgramModel(counts[0, :size], counts[0, size:], in_target / total if total else 1.0)
-
-
-def score_by_difference(docs: DataFrame, target: NgramModel, background: NgramModel, vocabulary: Vocabulary, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """One row per document: ``doc`` (its columns), ``n_words``, the mean loss per word under each model, and ``difference``.
+#: A block ends after the document that brings it to this many words.
+BLOCK_WORDS = 1 << 21
+_ROWS = 256
+
+
+def _sums(places: np.ndarray, in_target: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each place occurs, in all and in the target."""
+    return np.bincount(places, minlength=size), np.bincount(places[in_target], minlength=size)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(at, _ROWS)
 
-    The lower the difference, the more a text is like the target. Null, empty and
-    white-space texts have no words, and zero in every column.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((target, background, vocabulary))
 
-    @F.pandas_udf("n_words long, target_loss double, background_loss double, difference double")
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        wanted, usual, words = shared.value
-        rows = []
-        for text in texts:
-            ids = words.encode(text)
-            a, b = wanted.losses(ids), usual.losses(ids)
-            n = max(1, len(ids))
-            rows.append((len(ids), a.sum() / n, b.sum() / n, (a - b).sum() / n))
-        return pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss", "difference"])
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All items, and the number of items of each list."""
+    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)
 
-    return docs.select(carried(docs, keep), losses(F.col(text_col)).alias("found")).select("doc", "found.*")
+
+def cut_blocks(docs: DataFrame) -> DataFrame:
+    """Documents (``doc``, ``text``, ``in_target``) in blocks, as numbers into a list of words that each block has of its own.
+
+    A row is either a document (``block``, ``doc``, ``in_target``, ``ids``) or a
+    word of a block (``block``, ``word``, ``id``, ``n``, ``n_target``).
+    """
+    schema = StructType().add("doc", docs.schema["doc"].dataType).add("in_target", "boolean").add("ids", ArrayType(IntegerType()))
+    for name, kind in (("block", "long"), ("word", "binary"), ("id", "integer"), ("n", "long"), ("n_target", "long")):
+        schema = schema.add(name, kind)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        numbers, held, size = defaultdict(count().__next__), [], 0
+
+        def rows(height: int, **columns: pa.Array) -> pa.RecordBatch:
+            kinds = {"doc": doc_type, "in_target": pa.bool_(), "ids": pa.list_(pa.int32()), "block": pa.int64(), "word": pa.binary(), "id": pa.int32(), "n": pa.int64(), "n_target": pa.int64()}
+            columns["block"] = pa.array(np.full(height, block))
+            return pa.RecordBatch.from_arrays([columns[c] if c in columns else pa.nulls(height, kind) for c, kind in kinds.items()], list(kinds))
+
+        def words() -> Iterator[pa.RecordBatch]:
+            n, n_target = _sums(np.concatenate([ids for ids, _ in held]), np.concatenate([np.full(len(ids), t) for ids, t in held]), len(numbers))
+            yield rows(len(numbers), word=pa.array(numbers.keys(), pa.binary()), id=pa.array(np.arange(len(numbers), dtype=np.int32)), n=pa.array(n), n_target=pa.array(n_target))
+
+        for part in _parts(batches):
+            doc_type, first = part.column("doc").type, len(held)
+            for text, in_target in zip(part.column("text"), part.column("in_target"), strict=True):
+                found = split_words(text.as_py())
+                held.append((np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)), in_target.as_py()))
+                size += len(found)
+            ids = [ids for ids, _ in held[first:]]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield rows(len(ids), doc=part.column("doc"), in_target=part.column("in_target"), ids=pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
+            if size >= BLOCK_WORDS:
+                yield from words()
+                block, numbers, held, size = block + 1, defaultdict(count().__next__), [], 0
+        if held:
+            yield from words()
+
+    return docs.select("doc", "text", "in_target").mapInArrow(cut, schema)
+
+
+def learn_vocabulary(uses: DataFrame, least: int = LEAST_USES) -> DataFrame:
+    """``word`` and ``number``, from 1, of all words that the target has at least ``least`` times. ``uses`` has ``word`` and ``n_target``."""
+    known = uses.groupBy("word").agg(F.sum("n_target").alias("n")).filter(F.col("n") >= least)
+    known = known.orderBy(F.desc("n"), "word").limit(VOCABULARY_WORDS).select("word")
+    return running_totals(known, [F.col("word")], [], "lm_words").select("word", (F.col("position") + 1).cast("int").alias("number"))
+
+
+def number_words(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The documents of ``blocks`` with their words numbered as in ``vocabulary``; 0 is the unknown word."""
+    numbers = blocks.filter("word is not null").join(vocabulary, "word").select(F.col("block").alias("of"), "id", "number")
+    docs = blocks.filter("word is null").select("block", "doc", "in_target", "ids")
+
+    def renumber(docs: pa.Table, numbers: pa.Table) -> pa.Table:
+        lists = docs["ids"].combine_chunks()
+        ids, sizes = _flat(lists)
+        table = np.zeros(ids.max(initial=0) + 1, np.int32)
+        table[numbers["id"].to_numpy()] = numbers["number"].to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        return docs.set_column(3, "ids", pa.ListArray.from_arrays(pa.array(ends), pa.array(table[ids])))
+
+    return docs.groupBy("block").cogroup(numbers.groupBy("of")).applyInArrow(renumber, docs.schema)
+
+
+def _keys(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, then of the pair that each makes with the one before; and which words come first in their document, where that pair is none."""
+    first = np.zeros(len(ids), bool)
+    first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+    return np.concatenate([word_keys(ids), pair_keys(ids)[~first[1:]]]), first
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``block``, ``key``, ``n``, ``n_target``: how often the whole corpus has each word and pair of a block, where that is more than the block itself has."""
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, block = [], 0, None
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            keys, places = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+            n, n_target = _sums(places, np.concatenate([t for _, t in held]), len(keys))
+            for at in range(0, len(keys), 1 << 16):
+                some = slice(at, at + (1 << 16))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[some]), block)), pa.array(keys[some]), pa.array(n[some]), pa.array(n_target[some])], ["block", "key", "n", "n_target"])
+
+        for part in _parts(batches):
+            blocks = part.column("block").to_numpy()
+            for of in np.unique(blocks):
+                if held and (of != block or size >= BLOCK_WORDS):
+                    yield from rows()
+                    held, size = [], 0
+                block, mine = of, part.filter(pa.array(blocks == of))
+                ids, sizes = _flat(mine.column("ids"))
+                keys, first = _keys(ids, sizes)
+                in_target = np.repeat(mine.column("in_target").to_numpy(zero_copy_only=False).astype(bool), sizes)
+                held.append((keys, np.concatenate([in_target, in_target[~first]])))
+                size += len(ids)
+        if held:
+            yield from rows()
+
+    found = docs.select("block", "in_target", "ids").mapInArrow(uses, "block long, key long, n long, n_target long")
+    # A key has one row or few for each block, however common it is.
+    everywhere = Window.partitionBy("key")
+    found = found.select("block", "key", F.col("n").alias("here"), F.sum("n").over(everywhere).alias("n"), F.sum("n_target").over(everywhere).alias("n_target"))
+    return found.filter("n > here").select("block", "key", "n", "n_target")
+
+
+def score_by_difference(docs: DataFrame, text_col: str = "text", target_col: str = "in_target", keep: list[str] | None = None, least: int = LEAST_USES) -> DataFrame:
+    """One row per document: ``doc`` (its columns), ``n_words``, the mean loss per word under each model, and ``difference``.
+
+    The target's model is learned from the documents where ``target_col`` is true,
+    the background's from all. The lower the difference, the more a text is like the
+    target. Null, empty and white-space texts have no words, and zero in every column.
+    """
+    rows = docs.select(carried(docs, keep), F.col(text_col).alias("text"), F.coalesce(F.col(target_col), F.lit(False)).alias("in_target"))
+    blocks = stored(cut_blocks(rows), "lm_blocks")
+    uses = blocks.filter("word is not null").select("word", "n", "n_target")
+    vocabulary = stored(learn_vocabulary(uses, least), "lm_vocabulary")
+    known = vocabulary.count() + 1
+    total, in_target = (x or 0 for x in uses.agg(F.sum("n"), F.sum("n_target")).first())
+    scale = in_target / total if total else 1.0
+    numbered = stored(number_words(blocks, vocabulary), "lm_documents")
+
+    def score(docs: pa.Table, counts: pa.Table) -> pa.Table:
+        ids, sizes = _flat(docs["ids"].combine_chunks())
+        keys, first = _keys(ids, sizes)
+        keys, places = np.unique(keys, return_inverse=True)
+        wanted = np.repeat(docs["in_target"].to_numpy().astype(bool), sizes)
+        n, n_target = _sums(places, np.concatenate([wanted, wanted[~first]]), len(keys))
+        at = np.searchsorted(keys, counts["key"].to_numpy())
+        n[at], n_target[at] = counts["n"].to_numpy(), counts["n_target"].to_numpy()
+        word = places[: len(ids)]
+        pair = np.zeros(len(ids), np.int64)
+        pair[~first] = places[len(ids) :]
+        loss = lambda n: losses(n[word], n[np.roll(word, 1)], n[pair], first, in_target, known)
+        of = np.repeat(np.arange(len(sizes)), sizes)
+        mean = lambda x: pa.array(np.bincount(of, x, len(sizes)) / np.maximum(sizes, 1))
+        a, b = loss(n_target), loss(n * scale)
+        return pa.table([docs["doc"], pa.array(sizes.astype(np.int64)), mean(a), mean(b), mean(a - b)], ["doc", "n_words", "target_loss", "background_loss", "difference"])
+
+    schema = StructType([numbered.schema["doc"]]).add("n_words", "long").add("target_loss", "double").add("background_loss", "double").add("difference", "double")
+    return numbered.groupBy("block").cogroup(count_pairs(numbered).groupBy("block")).applyInArrow(score, schema)
 
 
 def mark_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` of every document and whether its label says that it is of good quality."""
+    """The documents with ``in_target``: whether their label says that they are of good quality."""
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("of")).distinct()
-    return docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("of"), "left").select("text", F.col("of").isNotNull().alias("in_target"))
+    return docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", F.col("of").isNotNull().alias("in_target"))
 
 
 def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with how much more it is like those labelled good than like the corpus as a whole."""
-    docs = read_documents(spark, tables_dir)
-    texts = mark_target(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    vocabulary = learn_vocabulary(texts.filter("in_target"))
-    target, background = learn_models(texts, vocabulary)
-    return score_by_difference(docs, target, background, vocabulary, keep=["doc_id"]).select("doc.doc_id", "n_words", "target_loss", "background_loss", "difference")
+    docs = mark_target(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return score_by_difference(docs, keep=["doc_id"]).select("doc.doc_id", "n_words", "target_loss", "background_loss", "difference")

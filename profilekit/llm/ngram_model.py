@@ -1,13 +1,9 @@
-"""Word bigram models that share one vocabulary and one hashed table layout."""
+"""Word bigram models: how texts are cut into words and word pairs, and what chance the models give them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 
-#: Pairs of words are counted in this many buckets.
-PAIR_BUCKETS = 1 << 21
 #: How many imagined tokens the less specific estimate counts for.
 SMOOTHING = 2.0
 
@@ -17,37 +13,23 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode(errors="replace").lower().split()
 
 
-class Vocabulary:
-    """Numbers the known words from 1; every other word is 0."""
-
-    def __init__(self, words: Sequence[bytes]):
-        self.ids = {word: k for k, word in enumerate(words, 1)}
-
-    def __len__(self) -> int:
-        return len(self.ids) + 1
-
-    def encode(self, text: str | None) -> np.ndarray:
-        words = split_words(text)
-        return np.fromiter((self.ids.get(w, 0) for w in words), np.int64, len(words))
-
+def word_keys(ids: np.ndarray) -> np.ndarray:
+    """Keys of single words, apart from those of all pairs."""
+    return -1 - ids.astype(np.int64)
 
-def pair_buckets(ids: np.ndarray) -> np.ndarray:
-    """The bucket of each word with the one before it, for all words but the first."""
-    mixed = (ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - (PAIR_BUCKETS - 1).bit_length())).astype(np.int64)
 
+def pair_keys(ids: np.ndarray) -> np.ndarray:
+    """The key of each word with the one before it, for all words but the first. No two pairs share a key."""
+    ids = ids.astype(np.int64)
+    return ids[:-1] << 32 | ids[1:]
 
-class NgramModel:
-    """Bigram chances that lean to those of single words where pairs are rare, and these to equal chances."""
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, scale: float = 1.0):
-        """``scale`` multiplies all counts, so that models of corpora of unlike size are smoothed alike."""
-        self.words, self.pairs = (words * scale).astype(np.float32), (pairs * scale).astype(np.float32)
-        self.chances = ((self.words + SMOOTHING / len(words)) / (self.words.sum(dtype=np.float64) + SMOOTHING)).astype(np.float32)
+def losses(words: np.ndarray, before: np.ndarray, pairs: np.ndarray, first: np.ndarray, total: float, known: int) -> np.ndarray:
+    """The negative log chance of every word after the one before it.
 
-    def losses(self, ids: np.ndarray) -> np.ndarray:
-        """The negative log chance of every word after the one before it."""
-        chances = self.chances[ids].astype(np.float64)
-        if len(ids) > 1:
-            chances[1:] = (self.pairs[pair_buckets(ids)] + SMOOTHING * chances[1:]) / (self.words[ids[:-1]] + SMOOTHING)
-        return -np.log(np.minimum(chances, 1))
+    Bigram chances lean to those of single words where pairs are rare, and these
+    to equal chances among ``known`` words. The arrays hold, for each word, how
+    often it, the one before it and the pair occur; a ``first`` word has no pair.
+    """
+    single = (words + SMOOTHING / known) / (total + SMOOTHING)
+    return -np.log(np.where(first, single, (pairs + SMOOTHING * single) / (before + SMOOTHING)))

@@ -5,8 +5,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from profilekit.llm.lm_scoring import learn_models, learn_vocabulary, score_by_difference
+from profilekit.llm import lm_scoring
+from profilekit.llm.lm_scoring import score_by_difference
 from profilekit.llm.ngram_model import SMOOTHING
 
 
@@ -24,30 +26,55 @@ def plain_losses(text, corpus, known, scale):
     return first + [-math.log((pairs[a, b] * scale + SMOOTHING * chance(b)) / (words[a] * scale + SMOOTHING)) for a, b in zip(ids, ids[1:])]
 
 
-def test_scores(spark):
-    rng = random.Random(4)
-    wanted = [" ".join(rng.choices(["the", "River", "runs", "deep", "green"], k=30)) for _ in range(20)]
-    others = [" ".join(rng.choices(["the", "sale", "buy", "now", "runs", "rare"], k=30)) for _ in range(40)]
-    rows = [(i, t, i < 20, 0) for i, t in enumerate(wanted + others)] + [(60, None, False, 0), (61, "", False, 0), (None, "the the", False, 0)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, in_target boolean, n_words int").repartition(4)
-    vocabulary = learn_vocabulary(docs.filter("in_target"), size=4)
-    assert len(vocabulary) == 5
-    target, background = learn_models(docs, vocabulary)
-    known = {w.decode() for w in vocabulary.ids}
-    everything = [r[1] for r in rows]
-    scale = sum(len(t.split()) for t in wanted) / sum(len((t or "").split()) for t in everything)
-    got = score_by_difference(docs, target, background, vocabulary).collect()
+def check_scores(docs, rows, least=2):
+    everything, wanted = [r[1] for r in rows], [r[1] for r in rows if r[2]]
+    uses = Counter(w for t in wanted for w in t.lower().split())
+    known = {w for w, n in uses.items() if n >= least}
+    scale = sum(uses.values()) / sum(len((t or "").split()) for t in everything)
+    got = score_by_difference(docs, least=least).collect()
     assert len(got) == len(rows)
     for r in got:
         text, n = r["doc"]["text"], max(1, r["n_words"])
-        assert r["target_loss"] == pytest.approx(sum(plain_losses(text, wanted, known, 1)) / n, abs=1e-4)
-        assert r["background_loss"] == pytest.approx(sum(plain_losses(text, everything, known, scale)) / n, abs=1e-4)
+        assert r["n_words"] == len((text or "").split())
+        assert r["target_loss"] == pytest.approx(sum(plain_losses(text, wanted, known, 1)) / n, abs=1e-9)
+        assert r["background_loss"] == pytest.approx(sum(plain_losses(text, everything, known, scale)) / n, abs=1e-9)
         assert r["difference"] == pytest.approx(r["target_loss"] - r["background_loss"], abs=1e-9)
+    return got
+
+
+def test_scores(spark):
+    rng = random.Random(4)
+    wanted = [" ".join(rng.choices(["the", "River", "runs", "deep", "green"], k=30)) for _ in range(20)] + ["once"]
+    others = [" ".join(rng.choices(["the", "sale", "buy", "now", "runs", "rare"], k=30)) for _ in range(40)]
+    rows = [(i, t, i < 21, 0) for i, t in enumerate(wanted + others)] + [(61, None, False, 0), (62, "", False, 0), (None, "the the", False, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, in_target boolean, n_words int").repartition(4)
+    for r in check_scores(docs, rows):
         if r["n_words"] == 30:
             assert (r["difference"] < 0) == r["doc"]["in_target"]
 
 
+def test_blocks_share_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_WORDS", 50)
+    monkeypatch.setattr(lm_scoring, "_ROWS", 3)
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=rng.randint(0, 20))), i % 3 == 0) for i in range(100)]
+    check_scores(spark.createDataFrame(rows, "doc_id long, text string, in_target boolean").repartition(3), rows, least=40)
+
+
+def test_rare_pairs_keep_their_own_counts(spark):
+    """More pairs than 2^21 are told apart."""
+    n, width = 45_000, 50
+    word = lambda c: F.concat(F.lit("w"), (c % n).cast("string"))
+    # Word k is followed by k + step, with another step in each document, so every pair occurs once.
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: word(k * F.col("step"))), " ")
+    docs = spark.range(width).select("id", F.element_at(F.array(*[F.lit(s) for s in [s for s in range(1, 1000) if math.gcd(s, n) == 1][:width]]), F.col("id").cast("int") + 1).cast("long").alias("step"))
+    docs = docs.select("id", text.alias("text"), F.lit(True).alias("in_target"))
+    single = (width + SMOOTHING / (n + 1)) / (n * width + SMOOTHING)
+    loss = -((n - 1) * math.log((1 + SMOOTHING * single) / (width + SMOOTHING)) + math.log(single)) / n
+    got = score_by_difference(docs, keep=["id"]).collect()
+    assert [r["target_loss"] for r in got] == pytest.approx([loss] * width, abs=1e-9)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, in_target boolean")
-    vocabulary = learn_vocabulary(docs)
-    assert score_by_difference(docs, *learn_models(docs, vocabulary), vocabulary).collect() == []
+    assert score_by_difference(docs).collect() == []
