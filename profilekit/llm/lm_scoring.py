@@ -27,8 +27,6 @@ from profilekit.llm.shared import carried, read_documents, running_totals, store
 
 #: The models know the words that occur this often in the target texts; all others count as one unknown word.
 LEAST_USES = 2
-#: At most this many words are known, the most frequent first.
-VOCABULARY_WORDS = 50_000
 
 #: A block ends after the document that brings it to this many words.
 BLOCK_WORDS = 1 << 21
@@ -94,8 +92,7 @@ def cut_blocks(docs: DataFrame) -> DataFrame:
 
 def learn_vocabulary(uses: DataFrame, least: int = LEAST_USES) -> DataFrame:
     """``word`` and ``number``, from 1, of all words that the target has at least ``least`` times. ``uses`` has ``word`` and ``n_target``."""
-    known = uses.groupBy("word").agg(F.sum("n_target").alias("n")).filter(F.col("n") >= least)
-    known = known.orderBy(F.desc("n"), "word").limit(VOCABULARY_WORDS).select("word")
+    known = uses.groupBy("word").agg(F.sum("n_target").alias("n")).filter(F.col("n") >= least).select("word")
     return running_totals(known, [F.col("word")], [], "lm_words").select("word", (F.col("position") + 1).cast("int").alias("number"))
 
 

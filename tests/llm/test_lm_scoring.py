@@ -61,9 +61,9 @@ def test_blocks_share_their_counts(spark, monkeypatch):
     check_scores(spark.createDataFrame(rows, "doc_id long, text string, in_target boolean").repartition(3), rows, least=40)
 
 
-def test_rare_pairs_keep_their_own_counts(spark):
-    """More pairs than 2^21 are told apart."""
-    n, width = 45_000, 50
+def test_rare_words_and_pairs_keep_their_own_counts(spark):
+    """More words than 50,000 and more pairs than 2^21 are told apart."""
+    n, width = 60_000, 40
     word = lambda c: F.concat(F.lit("w"), (c % n).cast("string"))
     # Word k is followed by k + step, with another step in each document, so every pair occurs once.
     text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: word(k * F.col("step"))), " ")
