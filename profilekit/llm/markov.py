@@ -15,16 +15,31 @@ _STATE = np.full(256, _STATES - 1, np.int64)
 _STATE[list(ALPHABET.encode())] = np.arange(len(ALPHABET))
 
 
+_SPACE = np.zeros(256, bool)
+_SPACE[list(b" \t\n\x0b\x0c\r")] = True
+
+
+def _bytes(text: str) -> np.ndarray:
+    """One byte for each character."""
+    return np.frombuffer(text.encode("latin-1", "replace"), np.uint8)
+
+
 def _states(text: str) -> np.ndarray:
-    return _STATE[np.frombuffer(text.encode("latin-1", "replace"), np.uint8)]
+    return _STATE[_bytes(text)]
 
 
-def _log_chances(samples: Iterable[str], smoothing: float) -> np.ndarray:
-    """The log chance of each character after each other one; after rarely seen ones it leans to how common the character is."""
-    pairs = np.zeros((_STATES, _STATES))
+def count_pairs(samples: Iterable[str]) -> np.ndarray:
+    """How often each character follows each other one within the white-space-separated words of ``samples``."""
+    pairs = np.zeros(_STATES * _STATES, np.int64)
     for sample in samples:
-        states = _states(sample)
-        np.add.at(pairs, (states[:-1], states[1:]), 1)
+        states, spaces = _states(sample), _SPACE[_bytes(sample)]
+        places = (states[:-1] * _STATES + states[1:])[~(spaces[:-1] | spaces[1:])]
+        pairs += np.bincount(places, minlength=len(pairs))
+    return pairs.reshape(_STATES, _STATES)
+
+
+def _log_chances(pairs: np.ndarray, smoothing: float) -> np.ndarray:
+    """The log chance of each character after each other one; after rarely seen ones it leans to how common the character is."""
     single = pairs.sum(0) + smoothing
     return np.log((pairs + _STATES * smoothing * single / single.sum()) / (pairs.sum(1, keepdims=True) + _STATES * smoothing))
 
@@ -32,8 +47,10 @@ def _log_chances(samples: Iterable[str], smoothing: float) -> np.ndarray:
 class RandomnessModel:
     """``ratio(text)`` is the log-likelihood ratio, per character, of a random string against an ordinary one."""
 
-    def __init__(self, random_strings: Iterable[str], ordinary: Iterable[str], smoothing: float = 0.5):
-        self.ratios = _log_chances(random_strings, smoothing) - _log_chances(ordinary, smoothing)
+    def __init__(self, random_strings: Iterable[str], ordinary: Iterable[str] | np.ndarray, smoothing: float = 0.5):
+        """``ordinary`` are strings, or what ``count_pairs`` has counted in them."""
+        counted = ordinary if isinstance(ordinary, np.ndarray) else count_pairs(ordinary)
+        self.ratios = _log_chances(count_pairs(random_strings), smoothing) - _log_chances(counted, smoothing)
 
     def ratio(self, text: str) -> float:
         states = _states(text)

@@ -11,18 +11,20 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.llm.markov import RandomnessModel, random_strings
-from profilekit.llm.shared import WORD, carried, read_documents
+from profilekit.llm.markov import RandomnessModel, count_pairs, random_strings
+from profilekit.llm.shared import SPACES, WORD, carried, read_documents
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ASSIGNED_CHARS = 6
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+_REST_OF_WORD = re.compile(f"(?:{WORD})?")
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -31,8 +33,6 @@ BASE_KINDS = KINDS[:3]
 #: A run counts as random from this log-likelihood ratio per character.
 RANDOM_RATIO = 0.5
 
-#: Ordinary words are learned from at most this many documents, drawn by a hash of their ids.
-ORDINARY_DOCUMENTS = 400
 RANDOM_STRINGS = 5000
 
 
@@ -70,14 +70,32 @@ def find_secrets(text: str | None, model: RandomnessModel, least: float = RANDOM
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def learn_randomness(docs: DataFrame, documents: int = ORDINARY_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> RandomnessModel:
-    """The two models; what the patterns catch is no ordinary word. Without documents, all ordinary strings are equally likely."""
-    ids = docs.select(F.col(id_col).alias("of")).filter("of is not null").distinct().orderBy(F.xxhash64("of"), "of").limit(documents)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, F.col("id") == F.col("of")).select("text").toPandas()["text"]
-    ordinary: list[str] = []
-    for text in texts.dropna():
-        ordinary += [word[0] for word in _apart(re.compile(WORD), text, base_spans(text))]
-    return RandomnessModel(random_strings(RANDOM_STRINGS), ordinary)
+def ordinary_text(text: str) -> Iterator[str]:
+    """The text without the words that hold, or touch, what the patterns catch."""
+    at = 0
+    for span in sorted(base_spans(text)):
+        if span.end > at:
+            yield text[at : max(at, 1 + max(text.rfind(c, at, span.start) for c in SPACES))]
+            at = _REST_OF_WORD.match(text, span.end).end()
+    yield text[at:]
+
+
+def learn_randomness(docs: DataFrame, text_col: str = "text") -> RandomnessModel:
+    """The two models, the ordinary one from the words of all documents. Without documents, all ordinary strings are equally likely."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = count_pairs([])
+        for batch in batches:
+            pairs += count_pairs(part for text in batch.column(0) if text.is_valid for part in ordinary_text(text.as_py()))
+        places = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(pairs.flat[places])], ["place", "n"])
+
+    # At most one row for each pair of characters.
+    found = docs.select(F.col(text_col)).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()
+    pairs = count_pairs([])
+    for place, n in found:
+        pairs.flat[place] = n
+    return RandomnessModel(random_strings(RANDOM_STRINGS), pairs)
 
 
 def secrets(docs: DataFrame, model: RandomnessModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

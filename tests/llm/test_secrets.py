@@ -1,10 +1,11 @@
 """Secrets are found where they are, and ordinary words are left alone. All keys and passwords here are made up."""
 
 import random
+import re
 import string
 
 from profilekit.llm.markov import RandomnessModel, random_strings
-from profilekit.llm.secrets import find_secrets, learn_randomness, secrets
+from profilekit.llm.secrets import RANDOM_STRINGS, base_spans, find_secrets, learn_randomness, secrets
 
 WORDS = ["configuration", "handler_for_requests", "understanding", "get_user_profile", "data-processing", "internationalisation", "README", "2024-01-05"] * 20
 MODEL = RandomnessModel(random_strings(500), WORDS)
@@ -40,3 +41,16 @@ def test_documents(spark):
     assert {tuple(r["spans"][0]) for r in got if r["spans"]} == {("assign", 0, 16)}
     empty = docs.limit(0)
     assert secrets(empty, learn_randomness(empty)).collect() == []
+
+
+def test_all_documents_teach_ordinary_words(spark):
+    """Each document has words of its own, among made-up secrets that are no ordinary words."""
+    rng = random.Random(3)
+    parts = lambda: ["".join(rng.choices(string.ascii_letters + "_é", k=rng.randint(1, 12))), "x;token = abcdefgh;y", "(" + "a1" * 12 + ")", "AKIA" + "B" * 16, "\t", "\xa0", "secret=" + "ab" * 12]
+    texts = [" ".join(rng.choices(parts(), k=8)) for _ in range(1500)] + [None, ""]
+    ordinary = []
+    for text in filter(None, texts):
+        spans = base_spans(text)
+        ordinary += [m[0] for m in re.finditer(r"[^ \t\n\v\f\r]+", text) if not any(s.start < m.end() and m.start() < s.end for s in spans)]
+    docs = spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string").repartition(3)
+    assert (learn_randomness(docs).ratios == RandomnessModel(random_strings(RANDOM_STRINGS), ordinary).ratios).all()
