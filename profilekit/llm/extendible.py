@@ -44,3 +44,18 @@ def build_directory(keys: DataFrame, limit: int) -> tuple[DataFrame, int]:
     name = F.when(depth == 0, F.lit("*")).otherwise(F.expr(f"substring(lpad(bin(slot), {bits}, '0'), 1, coalesce(stop, {bits}))"))
     directory = slots.join(stops, "slot", "left").select("slot", depth.alias("depth"), name.alias("bucket"), F.col("stop").isNotNull().alias("fits"))
     return directory, bits
+
+
+def split_further(keys: DataFrame, bits: int, limit: int) -> DataFrame:
+    """Buckets for the ``keys`` (``hash``, ``weight``) of slots above the limit, split on the bits after the first ``bits``.
+
+    One row per hash: ``hash``, ``depth``, ``bucket`` and ``fits``, which is false
+    only for a hash that is above the limit on its own.
+    """
+    hashes = keys.groupBy("hash").agg(F.sum("weight").alias("weight"))
+    levels = hashes.select("hash", "weight", F.explode(F.sequence(F.lit(bits), F.lit(64))).alias("depth"))
+    levels = levels.withColumn("bucket", F.expr("substring(lpad(bin(hash), 64, '0'), 1, depth)"))
+    held = levels.groupBy("bucket").agg(F.sum("weight").alias("held"), F.count("*").alias("hashes"))
+    # Splitting stops where the bucket fits, or where only one hash is left.
+    stops = levels.join(held.filter((F.col("held") <= limit) | (F.col("hashes") == 1)), "bucket")
+    return stops.groupBy("hash").agg(F.min_by(F.struct("depth", "bucket", (F.col("held") <= limit).alias("fits")), "depth").alias("stop")).select("hash", "stop.*")

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from profilekit.llm.sharding import shard
 
 
@@ -29,3 +31,12 @@ def test_small_and_empty_tables_have_one_shard(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     assert {r["shard"] for r in shard(docs).collect()} == {"*"}
     assert shard(docs.limit(0)).collect() == []
+
+
+def test_long_documents_are_found_by_their_hash_alone(spark):
+    """Some of these share a slot of the directory, and no two fit one shard."""
+    docs = spark.createDataFrame([(i, "x" * 1500) for i in range(400)], "doc_id long, text string")
+    bits = docs.select("doc_id", F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0").alias("bits"))
+    got = shard(docs, 2000, keep=["doc_id"]).select("doc.doc_id", "shard", "depth").join(bits, "doc_id").collect()
+    assert len({r["shard"] for r in got}) == len(got) == 400
+    assert all(r["shard"] == r["bits"][: r["depth"]] for r in got)
