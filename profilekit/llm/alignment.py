@@ -37,6 +37,9 @@ _ID = (1 << ID_BITS) - 1
 _ROWS = 256
 BLOCK_LINKS = 1 << 21
 
+#: Pieces that each table of the first tokenizer remembers, beside all that a block holds.
+MEMO_PIECES = 300_000
+
 _SUMS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -61,7 +64,7 @@ class _Tokenizers:
     def __init__(self, vocabulary_text: str, model: bytes):
         import sentencepiece
 
-        self.encode_a = encoder(vocabulary_text, specials=False)
+        self.encode_a = encoder(vocabulary_text, specials=False, memo_pieces=MEMO_PIECES)
         self.encode_b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [(i, self.encode_b.id_to_piece(i)) for i in range(self.encode_b.get_piece_size())]
         self.bytes_a = _byte_tokens(vocabulary_text)

@@ -30,21 +30,20 @@ _PLAIN = re.compile(f" ?[!-~{_ACCENTED}]+")
 _LOWER_PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[a-z{_ACCENTED}]+|[0-9]|[^a-z0-9{_ACCENTED}]+")
 _SPACED_PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z{_ACCENTED}]+| ?[0-9]+| ?[^ A-Za-z0-9{_ACCENTED}]+")
 
-#: Pieces that one encoder remembers in all its tables together; longer ones are encoded each time.
+#: Pieces that each table of an encoder remembers; longer ones are encoded each time.
 MEMO_PIECES = 1_000_000
 MEMO_PIECE_CHARS = 48
 
 
 class _Memo(dict):
-    """Piece -> its ids as bytes. Tables that share ``held``, the list of their pieces' number, are bounded together."""
+    """Piece -> its ids as bytes."""
 
-    def __init__(self, encode: Callable[[str], bytes], held: list[int]):
-        self.encode, self.held = encode, held
+    def __init__(self, encode: Callable[[str], bytes], most: int):
+        self.encode, self.most = encode, most
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.encode(piece)
-        if len(piece) <= MEMO_PIECE_CHARS and self.held[0] < MEMO_PIECES:
-            self.held[0] += 1
+        if len(piece) <= MEMO_PIECE_CHARS and len(self) < self.most:
             self[piece] = ids
         return ids
 
@@ -60,7 +59,7 @@ def _packed(ids: list[int]) -> bytes:
 
 
 @functools.lru_cache(maxsize=4)
-def encoder(vocabulary_text: str, specials: bool = True) -> Callable[[str | None], bytes]:
+def encoder(vocabulary_text: str, specials: bool = True, memo_pieces: int = MEMO_PIECES) -> Callable[[str | None], bytes]:
     """Encodes a text to its ids as little-endian unsigned 32-bit integers; null and empty texts have none.
 
     Without ``specials``, the names of special tokens are text like any other.
@@ -70,14 +69,13 @@ def encoder(vocabulary_text: str, specials: bool = True) -> Callable[[str | None
 
     tokenizer = Tokenizer.from_str(vocabulary_text)
     tokenizer.encode_special_tokens = not specials
-    held = [0]
     merge = tokenizer.model.tokenize
     pre = json.dumps(json.loads(vocabulary_text)["pre_tokenizer"])
     only_words = '"behavior": "Removed"' in pre
     # The vocabulary spells spaces and accented letters by their bytes.
     bytewise = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
     spelling = {code: bytewise(chr(code))[0][0] for code in (0x20, *range(0xC0, 0x100))}
-    parts = _Memo(lambda part: _packed([t.id for t in merge(part if part.isascii() and part[0] != " " else part.translate(spelling))]), held)
+    parts = _Memo(lambda part: _packed([t.id for t in merge(part if part.isascii() and part[0] != " " else part.translate(spelling))]), memo_pieces)
 
     def encode(piece: str) -> bytes:
         # Special tokens such as <|endoftext|> are for the tokenizer to find.
@@ -86,12 +84,12 @@ def encoder(vocabulary_text: str, specials: bool = True) -> Callable[[str | None
         found = _LOWER_PARTS.findall(piece.lower()) if only_words else _SPACED_PARTS.findall(piece)
         return b"".join(map(parts.__getitem__, found))
 
-    pieces = _Memo(encode, held)
+    pieces = _Memo(encode, memo_pieces)
     if only_words:
         # White space only separates words.
         return lambda text: b"".join(map(pieces.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
 
-    after_space = _Memo(lambda word: encode(" " + word), held)
+    after_space = _Memo(lambda word: encode(" " + word), memo_pieces)
 
     def ids(text: str | None) -> bytes:
         if not text:
