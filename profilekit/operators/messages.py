@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from profilekit.schemas import DOCUMENT_KEY, ENVELOPE_SCHEMA, PROFILE_LEAVES, PROFILE_SCHEMA
+from profilekit.schemas import DOCUMENT_KEY, PROFILE_LEAVES, PROFILE_SCHEMA
 
 # A line that holds at least one non-white-space character.
 _NON_BLANK = r"(?U)\S"
 
+# The one text leaf that producers also write as a number.
+NUMBER_OR_TEXT = ".location.postcode"
+
 
 def decode(messages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """Message bytes to text: ``feed_key`` and ``body`` as UTF-8, nulls kept."""
@@ -59,15 +62,15 @@ def split_documents(decoded: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 
 
 def whole_message_documents(decoded: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    """Each non-null body as a single document (``line_no`` 0), unsplit.
+    """The first JSON value of each non-null body as a single document (``line_no`` 0).
 
-    This reproduces a consumer that parses a whole message as one JSON value:
-    ``from_json`` then reads only the first envelope of a multi-envelope
-    message and silently drops the rest. Use it only to compare with such a
+    This reproduces a consumer that parses a whole message as one JSON value, which
+    silently drops all but the first envelope. Use it only to compare with such a
     consumer's output.
     """
+    allow_repeated_fields(decoded)
     return decoded.filter(F.col("body").isNotNull()).select(
-        "partition", "offset", *keep, F.lit(0).alias("line_no"), F.col("body").alias("document")
+        "partition", "offset", *keep, F.lit(0).alias("line_no"), F.to_json(F.try_parse_json("body")).alias("document")
     )
 
 
@@ -96,25 +99,53 @@ def profile_schema_for(leaves: Iterable[str] | None = None) -> T.StructType:
     return narrow(PROFILE_SCHEMA, paths)
 
 
-def envelope_schema_for(leaves: Iterable[str] | None = None) -> T.StructType:
-    """The envelope schema whose profiles hold only ``leaves``."""
-    if leaves is None:
-        return ENVELOPE_SCHEMA
-    return T.StructType([T.StructField("results", T.ArrayType(profile_schema_for(leaves)))])
+def parse_results(document: Column, leaves: Iterable[str] | None = None) -> Column:
+    """The profiles of a valid envelope, as an array of structs of ``leaves``; null for any other document.
 
+    A document is valid if it is one JSON object, with nothing after it, whose
+    ``results`` field is an array. The text is parsed once. Leaves are variants, which
+    keep the JSON type of their value (see ``typed_profile``); an element that is no
+    object gives a null struct.
+    """
+    # Parsing stops after the first whole value, so the text is followed by a value that must be found behind it.
+    last = F.xxhash64(document)
+    parsed = F.try_parse_json(F.concat(F.lit("["), document, F.lit(","), last, F.lit("]")))
+    alone = lambda v: (F.try_variant_get(v, "$[1]", "long") == last) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    profiles = f"array<{_as_variants(profile_schema_for(leaves))}>"
+    return F.get(F.transform(F.array(parsed), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0].results", profiles))), 0)
 
-def parse_envelopes(documents: DataFrame, leaves: Iterable[str] | None = None) -> DataFrame:
-    """Parse each document by the envelope schema and flag valid envelopes.
 
-    Adds ``results`` (null unless valid) and ``is_valid``: the document is one
-    JSON object whose ``results`` field is a non-null array. Empty arrays and
-    null elements are valid; a wrong type inside a profile only nulls that leaf
-    (with ``spark.sql.json.enablePartialResults``, on by default).
-    """
-    envelope = F.from_json(F.col("document"), envelope_schema_for(leaves))
-    return documents.withColumn("results", envelope.getField("results")).withColumn(
-        "is_valid", F.col("results").isNotNull()
-    )
+def _as_variants(kind: T.DataType) -> str:
+    if not isinstance(kind, T.StructType):
+        return "variant"
+    return f"struct<{', '.join(f'{f.name}: {_as_variants(f.dataType)}' for f in kind.fields)}>"
+
+
+def typed_profile(profile: Column, leaves: Iterable[str] | None = None) -> Column:
+    """A profile of ``parse_results`` with plain values, each null unless it has its JSON type. Objects that are missing give structs of nulls."""
+
+    def typed(found: Column, kind: T.DataType, path: str) -> Column:
+        if isinstance(kind, T.StructType):
+            return F.struct(*[typed(found[f.name], f.dataType, f"{path}.{f.name}").alias(f.name) for f in kind.fields])
+        json_type = F.schema_of_variant(found)
+        if path == NUMBER_OR_TEXT:
+            fits = json_type.rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)")
+        else:
+            fits = json_type == ("STRING" if kind == T.StringType() else "BIGINT")
+        return F.when(fits, F.try_variant_get(found, "$", kind.simpleString()))
+
+    return typed(profile, profile_schema_for(leaves), "")
+
+
+def allow_repeated_fields(df: DataFrame) -> None:
+    """JSON objects may repeat a field; the last one counts. By default Spark refuses them as variants."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_envelopes(documents: DataFrame, leaves: Iterable[str] | None = None) -> DataFrame:
+    """Adds ``results`` (see ``parse_results``) and ``is_valid`` to each document. Empty arrays and null elements are valid."""
+    allow_repeated_fields(documents)
+    return documents.withColumn("results", parse_results(F.col("document"), leaves)).withColumn("is_valid", F.col("results").isNotNull())
 
 
 def invalid_documents(parsed: DataFrame) -> DataFrame:
@@ -122,15 +153,18 @@ def invalid_documents(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("is_valid")).select(*DOCUMENT_KEY, "document")
 
 
-def explode_profiles(documents: DataFrame, leaves: Iterable[str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
-    """One row per element of ``results`` of each valid envelope, ``position`` from 0.
+def explode_profiles(documents: DataFrame, leaves: Iterable[str] | None = None, keep: Iterable[str] = (), nulls: bool = True) -> DataFrame:
+    """One row per element of ``results`` of each valid envelope, ``position`` from 0; null elements only with ``nulls``.
 
     The parse feeds the generator directly: an invalid document has null
     ``results`` and yields no row, and Catalyst infers no extra filter that
-    would evaluate ``from_json`` a second time.
+    would parse it a second time. ``documents`` may hold their ``results`` already.
     """
-    results = F.from_json(F.col("document"), envelope_schema_for(leaves)).getField("results")
-    return documents.select(*DOCUMENT_KEY, *keep, F.posexplode(results).alias("position", "profile"))
+    allow_repeated_fields(documents)
+    results = F.col("results") if "results" in documents.columns else parse_results(F.col("document"), leaves)
+    found = documents.select(*DOCUMENT_KEY, *keep, F.posexplode(results).alias("position", "profile"))
+    found = found if nulls else found.filter(F.col("profile").isNotNull())
+    return found.withColumn("profile", typed_profile(F.col("profile"), leaves))
 
 
 def leaf(name: str) -> Column:

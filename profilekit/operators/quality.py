@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilekit.functions import is_uuid
-from profilekit.operators.messages import envelope_schema_for
+from profilekit.operators.messages import parse_results, typed_profile
 
 _NON_BLANK = r"(?U)\S"
 
@@ -22,13 +22,12 @@ def message_counts(messages: DataFrame) -> DataFrame:
     body = F.col("value").cast("string")
     # An empty array for a null body, so that sizes below are never null or -1.
     docs = F.coalesce(F.filter(F.split(body, "\n"), lambda line: line.rlike(_NON_BLANK)), F.array().cast("array<string>"))
-    schema = envelope_schema_for(["uuid"])
-    parsed = F.transform(docs, lambda d: F.from_json(d, schema).getField("results"))
+    parsed = F.transform(docs, lambda d: parse_results(d, ["uuid"]))
     per_message = messages.select(
         "topic", "partition", "offset", F.col("key").cast("string").alias("feed_key"), docs.alias("_docs"), parsed.alias("_res")
     )
     valid = F.filter("_res", lambda r: r.isNotNull())
-    ids = F.flatten(F.transform(valid, lambda r: F.transform(r, lambda p: p.getField("login").getField("uuid"))))
+    ids = F.flatten(F.transform(valid, lambda r: F.transform(r, lambda p: typed_profile(p, ["uuid"]).getField("login").getField("uuid"))))
     return per_message.select(
         "topic",
         "partition",

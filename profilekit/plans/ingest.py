@@ -61,8 +61,8 @@ def message_documents_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def envelope_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine documents that are not profile envelopes; writes the rejects table."""
     docs = M.split_documents(M.decode(messages(spark, tables_dir)))
-    # Validity needs no profile leaf, so parse against the bare envelope.
-    rejects = M.distinct_messages(M.invalid_documents(M.parse_envelopes(docs, leaves=[])))
+    # Validity needs no more of a profile than one leaf.
+    rejects = M.distinct_messages(M.invalid_documents(M.parse_envelopes(docs, ["uuid"])))
     path = run_folder(spark, "document-rejects")
     rejects.write.parquet(path)
     return spark.read.parquet(path)
@@ -253,32 +253,32 @@ raw_profiles AS (
 ),
 flat_profiles AS (
     SELECT "partition", "offset", "timestamp", feed_key, line_no, position,
-        json_extract_string(p, '$.gender') AS gender,
-        json_extract_string(p, '$.nat') AS nat,
-        json_extract_string(p, '$.name.title') AS title,
-        json_extract_string(p, '$.name.first') AS "first",
-        json_extract_string(p, '$.name.last') AS "last",
+        CASE WHEN json_type(p, '$.gender') = 'VARCHAR' THEN json_extract_string(p, '$.gender') END AS gender,
+        CASE WHEN json_type(p, '$.nat') = 'VARCHAR' THEN json_extract_string(p, '$.nat') END AS nat,
+        CASE WHEN json_type(p, '$.name.title') = 'VARCHAR' THEN json_extract_string(p, '$.name.title') END AS title,
+        CASE WHEN json_type(p, '$.name.first') = 'VARCHAR' THEN json_extract_string(p, '$.name.first') END AS "first",
+        CASE WHEN json_type(p, '$.name.last') = 'VARCHAR' THEN json_extract_string(p, '$.name.last') END AS "last",
         CASE WHEN json_type(p, '$.location.street.number') IN ('UBIGINT', 'BIGINT')
              THEN TRY_CAST(json_extract(p, '$.location.street.number') AS INTEGER) END AS street_number,
-        json_extract_string(p, '$.location.street.name') AS street_name,
-        json_extract_string(p, '$.location.city') AS city,
-        json_extract_string(p, '$.location.state') AS state,
-        json_extract_string(p, '$.location.country') AS country,
-        json_extract_string(p, '$.location.postcode') AS postcode,
-        json_extract_string(p, '$.location.coordinates.latitude') AS latitude,
-        json_extract_string(p, '$.location.coordinates.longitude') AS longitude,
-        json_extract_string(p, '$.email') AS email,
-        json_extract_string(p, '$.login.uuid') AS uuid,
-        json_extract_string(p, '$.login.username') AS username,
-        json_extract_string(p, '$.login.password') AS password,
-        json_extract_string(p, '$.dob.date') AS dob_date,
+        CASE WHEN json_type(p, '$.location.street.name') = 'VARCHAR' THEN json_extract_string(p, '$.location.street.name') END AS street_name,
+        CASE WHEN json_type(p, '$.location.city') = 'VARCHAR' THEN json_extract_string(p, '$.location.city') END AS city,
+        CASE WHEN json_type(p, '$.location.state') = 'VARCHAR' THEN json_extract_string(p, '$.location.state') END AS state,
+        CASE WHEN json_type(p, '$.location.country') = 'VARCHAR' THEN json_extract_string(p, '$.location.country') END AS country,
+        CASE WHEN json_type(p, '$.location.postcode') IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract_string(p, '$.location.postcode') END AS postcode,
+        CASE WHEN json_type(p, '$.location.coordinates.latitude') = 'VARCHAR' THEN json_extract_string(p, '$.location.coordinates.latitude') END AS latitude,
+        CASE WHEN json_type(p, '$.location.coordinates.longitude') = 'VARCHAR' THEN json_extract_string(p, '$.location.coordinates.longitude') END AS longitude,
+        CASE WHEN json_type(p, '$.email') = 'VARCHAR' THEN json_extract_string(p, '$.email') END AS email,
+        CASE WHEN json_type(p, '$.login.uuid') = 'VARCHAR' THEN json_extract_string(p, '$.login.uuid') END AS uuid,
+        CASE WHEN json_type(p, '$.login.username') = 'VARCHAR' THEN json_extract_string(p, '$.login.username') END AS username,
+        CASE WHEN json_type(p, '$.login.password') = 'VARCHAR' THEN json_extract_string(p, '$.login.password') END AS password,
+        CASE WHEN json_type(p, '$.dob.date') = 'VARCHAR' THEN json_extract_string(p, '$.dob.date') END AS dob_date,
         CASE WHEN json_type(p, '$.dob.age') IN ('UBIGINT', 'BIGINT')
              THEN TRY_CAST(json_extract(p, '$.dob.age') AS INTEGER) END AS dob_age,
-        json_extract_string(p, '$.registered.date') AS registered_date,
+        CASE WHEN json_type(p, '$.registered.date') = 'VARCHAR' THEN json_extract_string(p, '$.registered.date') END AS registered_date,
         CASE WHEN json_type(p, '$.registered.age') IN ('UBIGINT', 'BIGINT')
              THEN TRY_CAST(json_extract(p, '$.registered.age') AS INTEGER) END AS registered_age,
-        json_extract_string(p, '$.phone') AS phone,
-        json_extract_string(p, '$.cell') AS cell
+        CASE WHEN json_type(p, '$.phone') = 'VARCHAR' THEN json_extract_string(p, '$.phone') END AS phone,
+        CASE WHEN json_type(p, '$.cell') = 'VARCHAR' THEN json_extract_string(p, '$.cell') END AS cell
     FROM raw_profiles
 ),
 curated AS (

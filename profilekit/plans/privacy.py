@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from profilekit.operators import messages as M
 from profilekit.operators import privacy as P
-from profilekit.operators.erasure_log import erase_from_log
+from profilekit.operators.erasure import erase_from_log, erasure_subjects, lines_to_erase
 from profilekit.operators.profiles import DEFAULT_AS_OF
-from profilekit.operators.upsert import latest_per_key, strip_versions
+from profilekit.operators.upsert import latest_per_key
 from profilekit.plans.ingest import MESSAGE_CTES_SQL, curated_versions, keyed_profiles, messages
 from profilekit.schemas import CURATED_COLUMNS
 from profilekit.session import run_folder
@@ -93,22 +93,6 @@ def profile_rectification(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return _written(spark, P.rectify(keyed_profiles(spark, tables_dir, as_of), corrections), "curated-rectified")
 
 
-def profile_erasure(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The keyed table and its version log without erased subjects; both rewritten.
-
-    The erased ids are also stored, so that the ingest job can keep them out
-    of later batches.
-    """
-    requests = read_table(spark, tables_dir, "subject_requests")
-    versions = P.erase(curated_versions(spark, tables_dir, as_of), requests)
-    folder = run_folder(spark, "erasure")
-    versions.write.parquet(f"{folder}/versions")
-    P.subject_ids(requests, "erasure").write.parquet(f"{folder}/erased_ids")
-    table = strip_versions(latest_per_key(spark.read.parquet(f"{folder}/versions"), payload=CURATED_COLUMNS[1:]))
-    table.select(*CURATED_COLUMNS).write.parquet(f"{folder}/curated")
-    return spark.read.parquet(f"{folder}/curated")
-
-
 def analytics_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analytics collection without erased subjects' documents; rewritten."""
     requests = read_table(spark, tables_dir, "subject_requests")
@@ -166,13 +150,10 @@ def policy_minimise(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curated_policy_minimise(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The keyed curated table minimised by the column policy; written.
 
-    The curated table already stores email and phone as digests; a digest of
-    a digest is still a linkable pseudonym, so the minimised table leaves
-    those contact columns out instead of hashing them again.
+    Email and phone are digests already; where the policy says to hash them, they are digested again.
     """
     policy = read_table(spark, tables_dir, "column_policy")
-    table = keyed_profiles(spark, tables_dir, as_of).drop("email", "phone")
-    return _written(spark, P.apply_policy(table, policy), "curated-minimised")
+    return _written(spark, P.apply_policy(keyed_profiles(spark, tables_dir, as_of), policy), "curated-minimised")
 
 
 def personal_data_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -214,13 +195,13 @@ def message_log_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw message log rewritten without erased subjects' profiles.
 
     Subjects are those of erasure requests, matched by id or by email, each
-    trimmed and lower-cased. Returns the rewritten log (one row per distinct
-    message).
+    trimmed and lower-cased. Documents that are no valid envelopes go as a whole
+    if they name a subject. Returns the rewritten log (one row per distinct message).
     """
-    requests = read_table(spark, tables_dir, "subject_requests")
-    emails = P.requests_of_kind(requests, "erasure").select(F.col("subject_email").alias("email"))
-    rewritten = erase_from_log(messages(spark, tables_dir), P.subject_ids(requests, "erasure"), emails)
-    return _written(spark, rewritten, "messages-erased")
+    subjects = _written(spark, erasure_subjects(read_table(spark, tables_dir, "subject_requests")), "erased-subjects")
+    log = messages(spark, tables_dir)
+    lines = _written(spark, lines_to_erase(log, subjects), "erased-lines")
+    return _written(spark, erase_from_log(log, lines), "messages-erased")
 
 
 # DuckDB SQL over the stored tables stating what the jobs above return.
@@ -309,7 +290,9 @@ SELECT doc_oid, sha256(email) AS email, nationality, country, (floor(age / 10) *
 """
 
 CURATED_POLICY_MINIMISE_SQL = "WITH " + MESSAGE_CTES_SQL + """
-SELECT sha256(id) AS id, gender, nationality, (floor(age / 10) * 10)::INTEGER AS age, country FROM keyed_profiles
+SELECT sha256(id) AS id, gender, nationality, sha256(email) AS email, sha256(phone) AS phone,
+       (floor(age / 10) * 10)::INTEGER AS age, country
+FROM keyed_profiles
 """
 
 COLUMN_ENCRYPT_ROUNDTRIP_SQL = "WITH " + MESSAGE_CTES_SQL + "SELECT * FROM keyed_profiles"

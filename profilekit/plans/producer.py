@@ -27,7 +27,7 @@ def profile_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     source feed key and ten-second bucket, and published; returns the
     published messages read back."""
     docs = M.split_documents(M.decode(messages(spark, tables_dir)), keep=["timestamp", "feed_key"])
-    profiles = M.explode_profiles(docs, keep=["timestamp", "feed_key"]).filter(F.col("profile").isNotNull())
+    profiles = M.explode_profiles(docs, keep=["timestamp", "feed_key"], nulls=False)
     profiles = M.distinct_messages(profiles)
     envelopes = profiles.withColumn("document", to_envelope(F.col("profile").cast(PROFILE_SCHEMA)))
     order = ["timestamp", "partition", "offset", "line_no", "position"]

@@ -1,7 +1,7 @@
 """Run one named job and store its result.
 
     spark-submit --py-files profilekit.zip profilekit/run.py reports.dashboard_report_refresh /data/tables /data/out/report
-    python -m profilekit.run privacy.profile_erasure /data/tables /data/out/erased --master "local[8]"
+    python -m profilekit.run streams.profile_erasure /data/tables /data/out/erased --master "local[8]"
 
 The job is ``<module>.<function>`` of ``profilekit.plans``; it reads the tables
 under ``tables_dir`` and its rows are written as Parquet to ``output``, which

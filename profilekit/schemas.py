@@ -49,8 +49,6 @@ PROFILE_SCHEMA = _struct(
     ("cell", _S()),
 )
 
-ENVELOPE_SCHEMA = _struct(("results", T.ArrayType(PROFILE_SCHEMA)))
-
 # Flat name -> nested path of the 23 profile leaves, in declaration order.
 PROFILE_LEAVES: dict[str, str] = {
     "gender": "gender",

@@ -35,8 +35,6 @@ def build_session(master: str | None = None, app_name: str = "profilekit", **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
-        # A wrong JSON type nulls only its own field (the Spark 4 default).
-        "spark.sql.json.enablePartialResults": "true",
         "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

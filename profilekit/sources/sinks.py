@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from profilekit.operators.upsert import VERSION_COLUMNS, latest_per_key
+from profilekit.operators.upsert import latest_per_key
+from profilekit.sources.tables import hadoop_path
 
 BUCKET_COLUMN = "bucket"
 
@@ -44,7 +45,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
 
 def batch_done(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a completely written table (``_SUCCESS``)."""
-    fs, hpath = _fs(spark, f"{folder}/_SUCCESS")
+    fs, hpath = hadoop_path(spark, f"{folder}/_SUCCESS")
     return bool(fs.exists(hpath))
 
 
@@ -74,13 +75,13 @@ def write_append(df: DataFrame, path: str, batch_id: int | None = None, fmt: str
         write_batch(df, f"{path}/batch_id={batch_id}", fmt, **options)
 
 
-def ensure_table(spark: SparkSession, name: str, schema: T.StructType, path: str, database: str | None = None) -> None:
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType | list[T.StructField], path: str, database: str | None = None) -> None:
     """Create the database and an external Parquet table if they are absent."""
     qualified = name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         qualified = f"`{database}`.`{name}`"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet LOCATION '{path}'")
 
 
@@ -98,12 +99,6 @@ def export_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def keyed_table_state(spark: SparkSession, path: str) -> dict | None:
     """What the newest published state of a keyed table says, or None without one.
 
@@ -111,13 +106,13 @@ def keyed_table_state(spark: SparkSession, path: str) -> dict | None:
     ``schema`` its columns, and ``folders`` names the folder that holds each
     bucket with rows.
     """
-    fs, folder = _fs(spark, f"{path}/_state")
+    fs, folder = hadoop_path(spark, f"{path}/_state")
     if not fs.exists(folder):
         return None
     versions = [int(name) for st in fs.listStatus(folder) if (name := st.getPath().getName()).isdigit()]
     if not versions:
         return None
-    stream = fs.open(_fs(spark, f"{path}/_state/{max(versions)}")[1])
+    stream = fs.open(hadoop_path(spark, f"{path}/_state/{max(versions)}")[1])
     try:
         java = spark.sparkContext._jvm.java.io
         return json.loads(java.BufferedReader(java.InputStreamReader(stream)).readLine())
@@ -127,11 +122,11 @@ def keyed_table_state(spark: SparkSession, path: str) -> dict | None:
 
 def _publish(spark: SparkSession, path: str, state: dict) -> None:
     """Make ``state`` the table's newest, in one rename; readers see the old state or the new one."""
-    fs, draft = _fs(spark, f"{path}/_state/_draft-{uuid.uuid4().hex}")
+    fs, draft = hadoop_path(spark, f"{path}/_state/_draft-{uuid.uuid4().hex}")
     out = fs.create(draft, False)
     out.write(bytearray(json.dumps(state).encode()))
     out.close()
-    if not fs.rename(draft, _fs(spark, f"{path}/_state/{state['version']}")[1]):
+    if not fs.rename(draft, hadoop_path(spark, f"{path}/_state/{state['version']}")[1]):
         raise RuntimeError(f"another job changed the keyed table at {path}")
 
 
@@ -139,7 +134,7 @@ def _write_buckets(df: DataFrame, path: str) -> dict[str, str]:
     """Write rows by bucket to a new folder of the table; returns the folder of each bucket that has rows."""
     spark, folder = df.sparkSession, f"data-{uuid.uuid4().hex}"
     clustered(df).write.partitionBy(BUCKET_COLUMN).parquet(f"{path}/{folder}")
-    fs, hpath = _fs(spark, f"{path}/{folder}")
+    fs, hpath = hadoop_path(spark, f"{path}/{folder}")
     names = [st.getPath().getName() for st in fs.listStatus(hpath)]
     return {n.split("=")[1]: folder for n in names if n.startswith(f"{BUCKET_COLUMN}=")}
 
@@ -214,3 +209,38 @@ def merge_into_keyed_table(
             _publish(spark, path, state | {"version": state["version"] + 1, "folders": state["folders"] | folders})
     finally:
         incoming.unpersist()
+
+
+def change_keyed_table(spark: SparkSession, path: str, changed: DataFrame, removed: DataFrame, key: str = "id") -> None:
+    """Replace rows of the keyed table at ``path`` by those of ``changed``, and delete those whose key ``removed`` lists.
+
+    Unlike a merge this does not ask which row is newer. ``changed`` has the
+    table's columns, one row per key. Only buckets that hold such a key are
+    written anew; without any, the table stays as it is.
+    """
+    state = keyed_table_state(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"there is no keyed table at {path}")
+    keys = with_bucket(changed.select(key).union(removed.select(key)).distinct(), key, state["buckets"])
+    touched = [r[0] for r in keys.select(BUCKET_COLUMN).distinct().collect()]  # at most the table's buckets
+    if touched:
+        stored = read_keyed_table(spark, path, touched)
+        rows = stored.join(keys.select(key), key, "left_anti").select(*stored.columns).unionByName(changed.select(*stored.columns))
+        folders = _write_buckets(with_bucket(rows, key, state["buckets"]), path)
+        others = {b: folder for b, folder in state["folders"].items() if int(b) not in touched}
+        _publish(spark, path, state | {"version": state["version"] + 1, "folders": others | folders})
+
+
+def ensure_keyed_table(spark: SparkSession, path: str, schema: T.StructType, buckets: int | None = None) -> None:
+    """Create an empty keyed table with these columns at ``path``, unless there is one."""
+    if keyed_table_state(spark, path) is None:
+        _publish(spark, path, {"version": 0, "buckets": bucket_count(spark, buckets), "schema": schema.jsonValue(), "folders": {}})
+
+
+def replace_keyed_table(versions: DataFrame, path: str, key: str = "id") -> None:
+    """Replace the keyed table at ``path``, whatever its state, by the latest of ``versions`` per key, once that is completely written."""
+    spark = versions.sparkSession
+    state = keyed_table_state(spark, path) or {"version": -1, "buckets": bucket_count(spark)}
+    latest = latest_per_key(versions, key=key)
+    folders = _write_buckets(with_bucket(latest, key, state["buckets"]), path)
+    _publish(spark, path, {"version": state["version"] + 1, "buckets": state["buckets"], "schema": latest.schema.jsonValue(), "folders": folders})

@@ -80,11 +80,16 @@ def read_profile_docs(spark: SparkSession, tables_dir: str, columns: Sequence[st
     return df.select(*columns) if columns else df
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` names a folder on its (Hadoop) file system."""
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it names it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a folder on its (Hadoop) file system."""
+    fs, hpath = hadoop_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 

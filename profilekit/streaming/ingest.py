@@ -12,9 +12,9 @@ message (same topic, partition and offset), and hands each micro-batch to
 All sinks share the query's single checkpoint. Each sink writes batch ``n``
 once, to ``.../batch_id=n`` (or merges it idempotently into the keyed table),
 so a batch replayed after a failure leaves every sink as if it had run once.
-Subjects listed in ``erased_ids`` are kept out of the version log, the keyed
-table and the analytics table of every later batch. The version log is the keyed table's source of truth: it is
-merged into the keyed table every ``merge_every`` batches (readers apply the
+Erasure (see ``streaming.erasure``) replaces the append-only tables by a new
+generation without the erased subjects, whose list keeps them out of every later
+batch. The version log is the keyed table's source of truth: it is merged into the keyed table every ``merge_every`` batches (readers apply the
 unmerged rest on read), and the table can always be rebuilt from it with
 ``rebuild_keyed_table``.
 """
@@ -31,11 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from profilekit.operators import messages as M
+from profilekit.operators.erasure import matching, without_documents_of
 from profilekit.operators.profiles import DEFAULT_AS_OF, analytics_view, curate, id_rejects, require_valid_id
 from profilekit.operators.upsert import VERSION_COLUMNS, latest_per_key
-from profilekit.schemas import CURATED_COLUMNS
-from profilekit.sources.sinks import keyed_table_state, merge_into_keyed_table, read_keyed_table, write_append, write_keyed_table
-from profilekit.sources.tables import is_directory
+from profilekit.schemas import CURATED_COLUMNS, CURATED_SCHEMA
+from profilekit.sources.sinks import keyed_table_state, merge_into_keyed_table, read_keyed_table, replace_keyed_table, write_append, write_keyed_table
+from profilekit.sources.tables import hadoop_path, is_directory
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,17 @@ class IngestLayout:
     """Where the ingest job keeps each of its tables under one root folder."""
 
     root: str
+    generation: int = 0
+
+    @property
+    def tables(self) -> str:
+        """The folder of the append-only tables; each erasure starts a new one."""
+        return f"{self.root}/generation={self.generation}" if self.generation else self.root
+
+    @property
+    def erased(self) -> str:
+        """The subjects that this generation has erased: ``kind`` and ``value``."""
+        return f"{self.tables}/erased"
 
     @property
     def checkpoint(self) -> str:
@@ -50,19 +62,19 @@ class IngestLayout:
 
     @property
     def document_rejects(self) -> str:
-        return f"{self.root}/rejects/documents"
+        return f"{self.tables}/rejects/documents"
 
     @property
     def id_rejects(self) -> str:
-        return f"{self.root}/rejects/ids"
+        return f"{self.tables}/rejects/ids"
 
     @property
     def analytics(self) -> str:
-        return f"{self.root}/analytics"
+        return f"{self.tables}/analytics"
 
     @property
     def versions(self) -> str:
-        return f"{self.root}/curated_versions"
+        return f"{self.tables}/curated_versions"
 
     @property
     def keyed(self) -> str:
@@ -73,6 +85,30 @@ class IngestLayout:
         return f"{self.root}/_merged"
 
 
+#: What the append-only tables hold, by their name in the layout; each also has its ``batch_id``.
+_POSITION = "partition int, offset long, line_no int"
+STORE_SCHEMAS = {
+    "document_rejects": f"{_POSITION}, document string",
+    "id_rejects": f"{_POSITION}, position int, id string, reason string",
+    "analytics": f"{_POSITION}, position int, email string, nationality string, country string, age int",
+    "versions": f"id string, timestamp timestamp, {_POSITION}, position int, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURATED_SCHEMA[1:]),
+}
+
+
+def current_layout(spark: SparkSession, root: str) -> IngestLayout:
+    """The layout with the newest complete generation of the tables under ``root``."""
+    fs, path = hadoop_path(spark, f"{root}/_generations")
+    done = [int(st.getPath().getName()) for st in fs.listStatus(path)] if fs.exists(path) else []
+    return IngestLayout(root, max(done, default=0))
+
+
+def read_store(spark: SparkSession, layout: IngestLayout, name: str) -> DataFrame:
+    """An append-only table of the layout with its ``batch_id``; typed and without rows while nothing is stored."""
+    schema = f"{STORE_SCHEMAS[name]}, batch_id long"
+    path = getattr(layout, name)
+    return spark.read.schema(schema).parquet(path) if is_directory(spark, path) else spark.createDataFrame([], schema)
+
+
 def dedup_messages(stream: DataFrame, horizon: str | None = None, enabled: bool = True) -> DataFrame:
     """Drop replayed copies of a message across micro-batches.
 
@@ -115,35 +151,33 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        layout = current_layout(spark, self.layout.root)
+        erased = self._erased(spark, layout)
         docs = M.split_documents(M.decode(batch), keep=["timestamp"])
         parsed = M.parse_envelopes(docs).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Run the batch (and its replay-filter state) once, even when every
             # sink already holds this batch and skips it.
             parsed.count()
-            write_append(M.invalid_documents(parsed), self.layout.document_rejects, batch_id)
-            exploded = parsed.select("partition", "offset", "line_no", "timestamp", F.posexplode("results").alias("position", "profile"))
-            flat = M.flatten(exploded, keep=["timestamp"])
-            erased = self._erased(spark)
-            analytics = analytics_view(flat, keep=["uuid"])
+            rejects = M.invalid_documents(parsed)
+            flat = M.flatten(M.explode_profiles(parsed, keep=["timestamp"]), keep=["timestamp"])
             if erased is not None:
-                analytics = analytics.join(erased, F.lower(analytics["uuid"]) == erased["_erased_id"], "left_anti")
-            write_append(analytics.drop("uuid"), self.layout.analytics, batch_id)
-            write_append(id_rejects(flat), self.layout.id_rejects, batch_id)
+                rejects = without_documents_of(rejects, erased)
+                flat = matching(flat, erased, "left_anti", id="uuid", email="email")
+            write_append(rejects, layout.document_rejects, batch_id)
+            write_append(analytics_view(flat), layout.analytics, batch_id)
+            write_append(id_rejects(flat), layout.id_rejects, batch_id)
             curated = curate(flat, self.as_of, keep=["timestamp"])
             if self.show is not None:
                 self.show(curated.select(*CURATED_COLUMNS), batch_id)
             versions = require_valid_id(curated).select("id", *VERSION_COLUMNS, *CURATED_COLUMNS[1:])
-            if erased is not None:
-                versions = versions.join(erased, versions["id"] == erased["_erased_id"], "left_anti")
-            write_append(versions, self.layout.versions, batch_id)
+            write_append(versions, layout.versions, batch_id)
             if (batch_id + 1) % self.merge_every == 0:
-                merge_pending(spark, self.layout, batch_id, self.buckets)
+                merge_pending(spark, layout, batch_id, self.buckets)
                 self._prune_markers(spark, batch_id)
         finally:
             parsed.unpersist()
 
-
     def _prune_markers(self, spark: SparkSession, batch_id: int, keep: int = 2) -> None:
         """Remove older merge markers written by this query run, keeping ``keep``."""
         if batch_id not in self._markers:
@@ -154,11 +188,14 @@ class IngestBatch:
             path = jvm.org.apache.hadoop.fs.Path(f"{self.layout.merges}/batch_id={old}")
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
-    def _erased(self, spark: SparkSession) -> DataFrame | None:
-        """Ids to keep out; a list that is named but missing is an error, as erased people would come back."""
-        if self.erased_ids is None:
-            return None
-        return spark.read.parquet(self.erased_ids).select(F.col("id").alias("_erased_id"))
+    def _erased(self, spark: SparkSession, layout: IngestLayout) -> DataFrame | None:
+        """Subjects to keep out; a list that is due but missing is an error, as erased people would come back."""
+        lists = []
+        if self.erased_ids is not None:
+            lists.append(spark.read.parquet(self.erased_ids).select(F.lit("id").alias("kind"), F.col("id").alias("value")))
+        if layout.generation:
+            lists.append(spark.read.parquet(layout.erased))
+        return lists[0].unionByName(lists[1]) if len(lists) == 2 else lists[0] if lists else None
 
 
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
@@ -293,10 +330,12 @@ def read_curated(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 def read_analytics(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """The append-only analytics table (email, nationality, country, age)."""
-    return spark.read.parquet(layout.analytics).select("email", "nationality", "country", "age")
+    return read_store(spark, layout, "analytics").select("email", "nationality", "country", "age")
+
 
+def rebuild_keyed_table(spark: SparkSession, layout: IngestLayout) -> None:
+    """Replace the keyed table, damaged or missing as it may be, by one built from the version log alone.
 
-def rebuild_keyed_table(spark: SparkSession, layout: IngestLayout, target: str, buckets: int | None = None) -> None:
-    """Rebuild the keyed table from the version log into ``target``."""
-    versions = spark.read.parquet(layout.versions).drop("batch_id")
-    write_keyed_table(versions, target, buckets=buckets)
+    Readers see the old table until the new one is complete; ingest goes on with the new one.
+    """
+    replace_keyed_table(read_store(spark, layout, "versions").drop("batch_id"), layout.keyed)

@@ -37,7 +37,7 @@ def test_report_scan_reads_only_the_four_fields(spark):
 
 def test_documents_are_parsed_once(spark):
     plan = physical(ingest.keyed_profiles(spark, data_dir("sf0.001")))
-    assert plan.count("from_json") == 1
+    assert plan.count("parseJson") == 1
 
 
 def test_snapshot_filter_reaches_the_scan(spark):

@@ -2,12 +2,15 @@
 
 import datetime as dt
 import hashlib
+import json
 
 from pyspark.sql import functions as F
 
 from profilekit.operators import messages as M
 from profilekit.operators import privacy as P
-from profilekit.plans import ingest, privacy
+from profilekit.operators.erasure import erase_from_log, lines_to_erase
+from profilekit.plans import ingest, privacy, streams
+from tests.builders import T0, messages_df, profile
 from tests.helpers import data_dir, spark_rows
 
 UTC = dt.timezone.utc
@@ -117,17 +120,36 @@ def test_message_log_erasure_removes_only_erased_profiles(spark):
     # Messages without an erased profile are kept byte for byte.
     original = {(r.partition, r.offset): r.value for r in spark.read.parquet(f"{tables}/profile_messages.parquet").collect()}
     hit = {(r.partition, r.offset) for r in before if erased(r)}
+    # Documents that are cut off or malformed may name a subject as well.
+    rejects = ingest.envelope_rejects(spark, tables).collect()
+    named = {(r.partition, r.offset) for r in rejects if any(s in r.document.lower() for s in ids | emails)}
+    kept = {(r.partition, r.offset, r.line_no): r.document for r in rejects if not any(s in r.document.lower() for s in ids | emails)}
+    after = M.invalid_documents(M.parse_envelopes(M.split_documents(M.decode(rewritten)))).collect()
+    assert {(r.partition, r.offset, r.line_no): r.document for r in after} == kept
+    hit |= named
     assert len(rewritten.collect()) == len(original)
     for r in rewritten.collect():
         if (r.partition, r.offset) not in hit:
             assert r.value == original[(r.partition, r.offset)]
 
 
+def test_message_log_erasure_keeps_the_rest_of_an_envelope(spark):
+    # Made up for the test.
+    gone, other = profile(uuid="A1", email="x@a.example"), profile(uuid="b2", email="b@a.example", age="42", picture={"large": "p"})
+    lines = [json.dumps({"results": [gone, other, None, gone], "info": {"seed": "é"}}), "", '{"results":[{"email": " X@a.example","na', '{"error":1}']
+    log = messages_df(spark, [("k", "\n".join(lines), 0, 0, T0), ("k", None, 0, 1, T0)])
+    subjects = spark.createDataFrame([("id", "a1"), ("email", "x@a.example")], "kind string, value string")
+    rewritten = {r["offset"]: r["value"] for r in erase_from_log(log, lines_to_erase(log, subjects)).collect()}
+    first, *rest = rewritten[0].decode().split("\n")
+    assert json.loads(first) == {"results": [other, None], "info": {"seed": "é"}}
+    assert rest == ["", "", '{"error":1}'] and rewritten[1] is None
+
+
 def test_profile_erasure_reaches_the_version_log(spark):
     tables = data_dir("odd")
     requests = spark.read.parquet(f"{tables}/subject_requests.parquet")
     erased = {r.subject_id for r in P.requests_of_kind(requests, "erasure").collect() if r.subject_id}
-    table = privacy.profile_erasure(spark, tables)
+    table = streams.profile_erasure(spark, tables)
     assert not ({r.id for r in table.collect()} & erased)
 
 

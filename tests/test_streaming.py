@@ -12,7 +12,7 @@ from profilekit.operators.reports import group_summary
 from profilekit.plans import ingest
 from profilekit.session import run_folder
 from profilekit.sources.tables import read_message_stream
-from profilekit.sources.sinks import read_keyed_table
+from profilekit.sources.sinks import change_keyed_table, read_keyed_table
 from profilekit.streaming.ingest import (
     IngestLayout,
     memory_show,
@@ -171,9 +171,15 @@ def test_rebuild_from_version_log_equals_the_keyed_table(spark):
     layout = IngestLayout(f"{folder}/out")
     stream = read_message_stream(spark, f"{folder}/input", max_files_per_trigger=1, recursiveFileLookup="true")
     start_ingest(stream, layout).awaitTermination()
-    rebuild_keyed_table(spark, layout, f"{folder}/rebuilt")
-    rebuilt = read_keyed_table(spark, f"{folder}/rebuilt").select(*read_curated(spark, layout).columns)
-    assert spark_rows(rebuilt) == spark_rows(read_curated(spark, layout))
+    whole = spark_rows(read_curated(spark, layout))
+    # Rows are missing, stale or not from the log, as after a merge that went wrong.
+    table = read_keyed_table(spark, layout.keyed)
+    broken = table.limit(20).withColumn("city", F.lit("wrong"))
+    change_keyed_table(spark, layout.keyed, broken, table.select("id"))
+    assert spark_rows(read_curated(spark, layout)) != whole
+    for _ in range(2):
+        rebuild_keyed_table(spark, layout)
+        assert spark_rows(read_curated(spark, layout)) == whole
 
 
 def test_missing_input_file_is_skipped(spark):
