@@ -54,25 +54,27 @@ def mix(docs: DataFrame, size: Column, weigh=weigh_in_turn, epochs: int = EPOCHS
 
     ``target`` is what its source should give, ``times`` how often the mix takes
     the document (0 to ``epochs``) and ``taken`` the tokens this makes. The budget
-    defaults to the size of all documents. ``weigh`` gets one row per source
-    (``source``, ``source_size``, ``position``) and adds ``weight``.
+    defaults to the size of all documents; each source may pass its target by up to
+    half a document, where that is nearer than staying below. ``weigh`` gets one row
+    per source (``source``, ``source_size``, ``position``) and adds ``weight``.
 
     A null source is a source like any other. Documents without tokens are taken
     with their neighbours and add nothing. The order is drawn from a hash of the
-    id, so reruns agree. An empty table gives no rows.
+    id, so reruns agree; rows that repeat an id and size go together. An empty table gives no rows.
     """
-    rows = stored(docs.select(carried(docs, keep), F.col(source_col).alias("source"), size.alias("size"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row")), "mix_rows")
+    # Read twice, rather than stored with all their columns.
+    rows = docs.select(carried(docs, keep), F.col(source_col).alias("source"), size.alias("size"), F.col(id_col).alias("id"))
     in_order = [F.col("source").isNull(), F.col("source")]
-    sources = running_totals(rows.groupBy("source").agg(F.sum("size").alias("source_size")), in_order, ["source_size"], "mix_sources")
+    place = F.struct(F.xxhash64("id").alias("shuffle"), "id", "size")
+    sizes = stored(rows.select("source", "size", place.alias("place")), "mix_sizes")
+    sources = running_totals(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), in_order, ["source_size"], "mix_sources")
     sources = stored(weigh(sources), "mix_weights")
     total = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
     budget = total if budget is None else min(budget, epochs * total)
     level = fair_level(sources, budget, epochs)
     sources = sources.select(F.col("source").alias("of"), "source_size", "source_size_before", "weight", F.least(F.col("weight") * level, F.col("source_size") * float(epochs)).alias("target"))
 
-    # A document's place in the queue of its source.
-    place = F.struct(F.xxhash64("id").alias("shuffle"), "id", "size", "row")
-    shuffled = running_totals(rows.select("source", "size", place.alias("place")), [*in_order, F.col("place")], ["size"], "mix_queues")
+    shuffled = running_totals(sizes, [*in_order, F.col("place")], ["size"], "mix_queues")
     queued = shuffled.join(sources, F.col("source").eqNullSafe(F.col("of")))
     served = F.col("size_before") - F.col("source_size_before") + F.col("size")
     queued = stored(queued.select("source", "place", "size", "source_size", "weight", "position", served.alias("served")), "mix_queued")
@@ -86,8 +88,17 @@ def mix(docs: DataFrame, size: Column, weigh=weigh_in_turn, epochs: int = EPOCHS
 
     # In each turn a source gives its queue up to some place, so one row per source says it all and no text moves.
     taken = lambda turn: F.struct(finish(F.lit(turn)), F.col("position"), F.lit(turn)) <= last if cut else F.lit(False)
-    ends = queued.groupBy(F.col("source").alias("ends_of")).agg(*[F.max(F.when(taken(turn), F.col("place"))).alias(f"end{turn}") for turn in range(epochs)])
-    given = stored(sources.join(ends, F.col("of").eqNullSafe(F.col("ends_of"))).select("of", "source_size", "target", *[f"end{turn}" for turn in range(epochs)]), "mix_given")
+    following = F.struct("position", "place", "size", "served")
+    ends = queued.groupBy(F.col("source").alias("ends_of")).agg(
+        *[F.max(F.when(taken(turn), F.col("place"))).alias(f"end{turn}") for turn in range(epochs)],
+        *[F.min(F.when(~taken(turn), following)).alias(f"next{turn}") for turn in range(epochs)],
+    )
+    # The next document in line is taken as well if that brings its source nearer to the target.
+    after = F.coalesce(*[F.when(F.col(f"next{turn}").isNotNull(), F.struct(F.lit(turn).alias("turn"), f"next{turn}.*", (turn * F.col("source_size") + F.col(f"next{turn}.served")).alias("total"))) for turn in range(epochs)])
+    given = sources.join(ends, F.col("of").eqNullSafe(F.col("ends_of"))).withColumn("after", after)
+    nearer = F.abs(F.col("after.total") - F.col("target")) < F.abs(F.col("after.total") - F.col("after.size") - F.col("target"))
+    end = lambda turn: F.when(nearer & (F.col("after.turn") == turn), F.col("after.place")).otherwise(F.col(f"end{turn}")).alias(f"end{turn}")
+    given = stored(given.select("of", "source_size", "target", *map(end, range(epochs))), "mix_given")
     times = sum(F.coalesce(place <= F.col(f"end{turn}"), F.lit(False)).cast("int") for turn in range(epochs))
     mixed = rows.join(given, F.col("source").eqNullSafe(F.col("of"))).select("doc", "size", "source_size", "target", times.alias("times"))
     return mixed.withColumn("taken", F.col("times") * F.col("size"))

@@ -98,7 +98,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` goes, without its ids."""
-    return pack(cut_pieces(docs, vocabulary(VOCABULARY, tokenizer_dir))).drop("ids")
+    return pack(cut_pieces(docs, vocabulary(VOCABULARY, tokenizer_dir)).drop("ids"))
 
 
 def document_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -36,6 +36,13 @@ def carried(docs: DataFrame, keep: Sequence[str] | None) -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)]).alias("doc")
 
 
+def addressed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``address``: the file and row where each of them is stored. What is no stored table yet is written first."""
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        docs = stored(docs, "addressed")
+    return docs.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("address"))
+
+
 def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str], job: str) -> DataFrame:
     """Adds ``position`` (rows before this one in the global order) and ``<c>_before`` (their total) for each of ``sums``.
 

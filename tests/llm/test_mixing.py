@@ -48,6 +48,17 @@ def test_targets_and_taken_words(spark):
     assert sorted(map(key, got)) == sorted(map(key, run()))
 
 
+def test_a_long_document_in_line_does_not_leave_its_source_short(spark):
+    rng = random.Random(5)
+    sizes = {"a": [300, *[20] * 30], "b": [1000, *[10] * 120], "c": [rng.randint(1, 400) for _ in range(20)]}
+    rows = [(k * 100 + i, " ".join(["w"] * n), source) for k, (source, of_source) in enumerate(sizes.items()) for i, n in enumerate(of_source)]
+    for shift in range(5):
+        docs = spark.createDataFrame([(i * 7 + shift, *rest) for i, *rest in rows], "doc_id long, text string, source string")
+        mixed = mix(docs, word_count(F.col("text"))).groupBy("doc.source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+        for r in mixed.collect():
+            assert abs(r["taken"] - r["target"]) <= max(sizes[r["source"]]) / 2 + 1
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", None)], "doc_id long, text string, source string")
     assert [r["taken"] for r in mix(docs, word_count(F.col("text"))).collect()] == [0, 0]
