@@ -15,7 +15,7 @@ from profilekit.llm.mixing import mix, word_count
 from profilekit.llm.near_dedup import near_copies
 from profilekit.llm.packing import pack_documents
 from profilekit.llm.quality_model import THRESHOLD, learn_quality, score_quality
-from profilekit.llm.shared import read_documents, stored
+from profilekit.llm.shared import addressed, likely_in, read_documents, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +31,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return near_copies(docs).filter("kept").select("doc.*")
+    docs = addressed(docs)
+    # Only where the copies are is stored, and only what may be one of them is shuffled.
+    copies = stored(near_copies(docs, keep=["address"]).filter("not kept").select("doc.address"), "near_copies_dropped")
+    suspect = likely_in(copies, "address")(F.col("address"))
+    met = docs.filter(suspect).join(copies, "address", "left_anti").select(docs.columns)
+    return docs.filter(~suspect).union(met).drop("address")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
