@@ -10,6 +10,7 @@ from profilekit.functions.columns import (
     is_uuid,
     normalise_text_key,
     pseudonymize,
+    recovered_uuid,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "is_uuid",
     "normalise_text_key",
     "pseudonymize",
+    "recovered_uuid",
 ]

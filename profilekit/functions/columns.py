@@ -91,6 +91,18 @@ def is_uuid(c: ColumnOrName) -> Column:
     return _col(c).rlike(UUID_PATTERN)
 
 
+def recovered_uuid(c: ColumnOrName) -> Column:
+    """The lower-case hyphenated form of a UUID in another notation, else null.
+
+    White space around the id is ignored, then one pair of braces; its 32 digits may
+    be in either case, and lack their hyphens.
+    """
+    bare = F.regexp_replace(F.regexp_replace(_col(c), _EDGE_SPACE_PATTERN, ""), r"(?s)^\{(.*)\}\z", "$1")
+    digits = F.lower(F.replace(bare, F.lit("-"), F.lit("")))
+    parts = [F.substring(digits, at, size) for at, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    return F.when(is_uuid(bare) | bare.rlike(r"^[0-9a-fA-F]{32}\z"), F.concat_ws("-", *parts))
+
+
 def is_hex_digest(c: ColumnOrName) -> Column:
     """True when the text is exactly 64 lower-case hexadecimal digits."""
     return _col(c).rlike(HEX_DIGEST_PATTERN)

@@ -49,6 +49,17 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def first_copies(log: DataFrame) -> DataFrame:
+    """One row per message of a stored log, with all columns.
+
+    Repeated messages are found by their keys, and only they are shuffled; the
+    bodies of all others stay in the scan's stage.
+    """
+    key = ["topic", "partition", "offset"]
+    repeated = log.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select(*key)
+    return log.join(repeated, key, "left_anti").unionByName(log.join(repeated, key, "left_semi").distinct()).select(log.columns)
+
+
 def split_documents(decoded: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """One row per non-blank line of ``body``; lines are numbered from 0.
 

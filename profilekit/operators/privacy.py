@@ -115,6 +115,19 @@ def erase_by_email(docs: DataFrame, requests: DataFrame) -> DataFrame:
     return keyed.join(emails, "_email", "left_anti").select(*docs.columns)
 
 
+def without_refusers(docs: DataFrame, profiles: DataFrame, consents: DataFrame, purpose: str = "analytics", doc_key: str = "doc_oid") -> DataFrame:
+    """Documents but for those of people whose current decision refuses ``purpose``.
+
+    A document is theirs if it has any email that ``profiles`` (``id``, ``email``; all
+    versions) ever gave for them, even one that someone else shares.
+    """
+    refused = consent_latest(consents).filter((F.col("purpose") == purpose) & ~F.col("granted")).select("id")
+    emails = profiles.join(refused, "id", "left_semi").select(matchable_email("email").alias("_email")).filter("_email is not null").distinct()
+    # Documents without an email match nobody. Each gets a key of its own, which no email equals, as one null key would be one task's work.
+    keyed = docs.withColumn("_email", F.coalesce(matchable_email("email"), F.concat(F.lit(" "), F.col(doc_key))))
+    return keyed.join(emails, "_email", "left_anti").select(*docs.columns)
+
+
 def erasure_receipts(table: DataFrame, docs: DataFrame, requests: DataFrame, key: str = "id") -> DataFrame:
     """Per erasure request: stored profiles and documents it removes.
 

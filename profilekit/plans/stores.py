@@ -8,17 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profilekit.functions import is_uuid
+from profilekit.functions import is_uuid, recovered_uuid
 from profilekit.operators import messages as M
 from profilekit.operators import privacy as P
 from profilekit.operators.gaps import as_new_documents, missing_records
 from profilekit.operators.history import unchanged_periods
-from profilekit.operators.profiles import DEFAULT_AS_OF, analytics_view, curate, require_valid_id
+from profilekit.operators.profiles import CURATED_LEAVES, DEFAULT_AS_OF, analytics_view, curate, require_valid_id
 from profilekit.operators.upsert import VERSION_COLUMNS
-from profilekit.plans.ingest import MESSAGE_CTES_SQL, analytics_records, curated_versions, messages
-from profilekit.schemas import ANALYTICS_COLUMNS, CURATED_COLUMNS, DOCUMENT_KEY, PROFILE_DOCS_SCHEMA
+from profilekit.plans.ingest import MESSAGE_CTES_SQL, analytics_records, curated_versions, messages, profiles
+from profilekit.schemas import ANALYTICS_COLUMNS, CURATED_COLUMNS, DOCUMENT_KEY, PROFILE_DOCS_SCHEMA, PROFILE_KEY
 from profilekit.session import run_folder
-from profilekit.sources.sinks import ensure_keyed_table, ensure_table, merge_into_keyed_table, write_append
+from profilekit.sources.sinks import ensure_keyed_table, ensure_table, merge_into_keyed_table, read_keyed_table, write_append, write_keyed_table
 from profilekit.sources.tables import read_profile_docs, read_table
 
 
@@ -102,6 +102,35 @@ def backfill_load(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT
     return load_history(messages(spark, tables_dir), f"{folder}/analytics", f"{folder}/curated", folder, as_of)
 
 
+def recover_rejected(rejected: DataFrame, keyed: str) -> DataFrame:
+    """Merge rejected versions whose id is a UUID in another notation into the table at ``keyed``, and return what became of each.
+
+    ``rejected`` has the id as given, ``recovered_id``, the ordering columns and the
+    curated ones. ``outcome`` is ``current`` if the profile now fills its row of the
+    table, ``outdated`` if a later version does, and ``unrecoverable`` without an id.
+    """
+    spark = rejected.sparkSession
+    versions = rejected.filter("recovered_id is not null")
+    merge_into_keyed_table(spark, keyed, versions.select(F.col("recovered_id").alias("id"), *VERSION_COLUMNS, *CURATED_COLUMNS[1:]))
+    current = read_keyed_table(spark, keyed).select(F.col("id").alias("recovered_id"), *VERSION_COLUMNS, F.lit("current").alias("current"))
+    # The join takes the whole version as its key, so an id with many versions is many keys.
+    found = versions.join(current, ["recovered_id", *VERSION_COLUMNS], "left").withColumn("outcome", F.coalesce("current", F.lit("outdated")))
+    lost = rejected.filter("recovered_id is null").withColumn("outcome", F.lit("unrecoverable"))
+    columns = [*PROFILE_KEY, "id", "recovered_id", "outcome"]
+    return found.select(*columns).union(lost.select(*columns))
+
+
+def rejected_profile_recovery(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Quarantined profiles whose ids can be read after all, merged into the keyed table; the outcome for each."""
+    folder = run_folder(spark, "recovery")
+    columns = [*VERSION_COLUMNS, *CURATED_COLUMNS[1:]]
+    write_keyed_table(curated_versions(spark, tables_dir, as_of).select("id", *columns), f"{folder}/curated")
+    flat = curate(profiles(spark, tables_dir, CURATED_LEAVES, keep=["timestamp"]), as_of, keep=["timestamp"])
+    rejected = M.distinct_messages(flat.filter(~F.coalesce(is_uuid("id"), F.lit(False))))
+    rejected.select("id", recovered_uuid("id").alias("recovered_id"), *columns).write.parquet(f"{folder}/rejected")
+    return recover_rejected(spark.read.parquet(f"{folder}/rejected"), f"{folder}/curated")
+
+
 # DuckDB SQL over the stored tables stating what the jobs above return.
 PROFILE_HISTORY_PERIODS_SQL = "WITH " + MESSAGE_CTES_SQL + """,
 marked AS (
@@ -153,3 +182,19 @@ SELECT day, messages, rejected_documents, appended_records, appended_records - v
        inserted_ids, ids - inserted_ids AS updated_ids, (sum(inserted_ids) OVER (ORDER BY day))::BIGINT AS stored_ids
 FROM added
 """
+
+REJECTED_PROFILE_RECOVERY_SQL = "WITH " + MESSAGE_CTES_SQL + r""",
+bare AS (SELECT *, regexp_replace(regexp_replace(id, '^\s+|\s+$', '', 'g'), '^\{(.*)\}$', '\1', 's') AS b FROM curated),
+named AS (
+    SELECT *, CASE WHEN regexp_full_match(b, '[0-9a-fA-F]{32}|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
+        THEN regexp_replace(lower(replace(b, '-', '')), '(.{8})(.{4})(.{4})(.{4})(.{12})', '\1-\2-\3-\4-\5') END AS recovered_id
+    FROM bare
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY recovered_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, line_no DESC, position DESC) AS place
+    FROM named
+)
+SELECT "partition", "offset", line_no, position, id, recovered_id,
+       CASE WHEN recovered_id IS NULL THEN 'unrecoverable' WHEN place = 1 THEN 'current' ELSE 'outdated' END AS outcome
+FROM ranked WHERE id IS NULL OR lower(id) IS DISTINCT FROM recovered_id
+"""

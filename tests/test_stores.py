@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from profilekit.functions import recovered_uuid
 from profilekit.operators.history import unchanged_periods
 from profilekit.operators.upsert import VERSION_COLUMNS
 from profilekit.plans import compliance, ingest, privacy, stores, streams
@@ -143,3 +144,20 @@ def test_only_consent_in_force_at_the_time_counts(spark):
 def test_erased_ids_leave_the_keyed_table(spark):
     tables = data_dir("odd")
     assert spark_rows(streams.profile_erasure(spark, tables)) == spark_rows(privacy.P.erase(ingest.keyed_profiles(spark, tables), spark.read.parquet(f"{tables}/subject_requests.parquet")))
+
+
+def test_rejected_ids_in_another_notation_are_recovered(spark):
+    bare = IDS[1].replace("-", "")
+    known, spaced, unknown = IDS[0], f" {{{IDS[0].upper()}}}\n", f"{{{bare}}}"
+    given = [(spaced, 1), (spaced, 3), (unknown, 1), (bare, 2), (None, 4), ("{{" + bare + "}}", 4), (bare[1:], 4), (IDS[1].replace("-", "", 1), 4), ("{ " + bare + "}", 4)]
+    columns = ["id", *VERSION_COLUMNS, *CURATED_COLUMNS[1:]]
+    version = lambda key, n: (key, hours(n), 0, n, 0, 0, *[str(n)] * (len(CURATED_COLUMNS) - 1))
+    path = f"{run_folder(spark, 'test-recovery')}/curated"
+    write_keyed_table(spark.createDataFrame([version(known, 2)], columns), path)
+    rejected = spark.createDataFrame([version(*g) for g in given], ", ".join(f"{c} {'timestamp' if c == 'timestamp' else 'long' if c in VERSION_COLUMNS else 'string'}" for c in columns))
+    rejected = rejected.withColumn("recovered_id", recovered_uuid("id"))
+    want = {(spaced, known, "outdated"), (spaced, known, "current"), (unknown, IDS[1], "outdated"), (bare, IDS[1], "current")} | {(g, None, "unrecoverable") for g, _ in given[4:]}
+    for _ in range(2):
+        got = stores.recover_rejected(rejected, path).select("id", "recovered_id", "outcome").collect()
+        assert len(got) == len(given) and {tuple(r) for r in got} == want
+        assert {(r.id, r.offset, r.city) for r in read_keyed_table(spark, path).collect()} == {(known, 3, "3"), (IDS[1], 2, "2")}
