@@ -43,14 +43,12 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_log_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct message with key and value decoded to text."""
-    decoded = M.decode(messages(spark, tables_dir), extra=["topic"])
-    return M.distinct_messages(decoded).drop("topic")
+    return M.decode(M.first_copies(messages(spark, tables_dir)))
 
 
 def message_documents(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every non-blank line of every distinct message, as written."""
-    docs = M.split_documents(M.decode(messages(spark, tables_dir)), keep=keep)
-    return M.distinct_messages(docs)
+    return M.split_documents(M.decode(M.first_copies(messages(spark, tables_dir))), keep=keep)
 
 
 def message_documents_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +75,12 @@ def profiles(
 
 def profile_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each profile of each valid envelope flattened into its 23 leaves."""
-    return M.distinct_messages(profiles(spark, tables_dir))
+    return M.profiles_from_messages(M.first_copies(messages(spark, tables_dir)))
 
 
 def curate_profiles(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The 17 curated columns for every profile, null and invalid ids included."""
-    return M.distinct_messages(curate(profiles(spark, tables_dir, CURATED_LEAVES), as_of))
+    return curate(M.profiles_from_messages(M.first_copies(messages(spark, tables_dir)), CURATED_LEAVES), as_of)
 
 
 def analytics_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def message_retention_purge(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_RETENTION_AS_OF, days: int = DEFAULT_RETENTION_DAYS
 ) -> DataFrame:
     """Distinct messages within the retention period, bytes as stored; rewritten."""
-    kept = M.distinct_messages(P.retain(messages(spark, tables_dir), "timestamp", as_of, days))
+    kept = M.first_copies(P.retain(messages(spark, tables_dir), "timestamp", as_of, days))
     return _written(spark, kept, "messages-retained")
 
 
