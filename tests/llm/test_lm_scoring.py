@@ -75,6 +75,24 @@ def test_rare_words_and_pairs_keep_their_own_counts(spark):
     assert [r["target_loss"] for r in got] == pytest.approx([loss] * width, abs=1e-9)
 
 
+def test_texts_stay_in_place_when_labels_are_joined(spark, tmp_path):
+    ids = [*range(1000), None, 7]
+    spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    labels = spark.createDataFrame([(i, i % 3 % 2) for i in range(0, 1000, 2)] + [(4, 1), (4, 1), (None, 1)], "doc_id long, quality int")
+    docs, limit = spark.read.parquet(f"{tmp_path}/docs"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = lm_scoring.mark_target(docs, labels)
+        plan = marked._jdf.queryExecution().sparkPlan().toString()
+        found = marked.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    good = {i for i in range(0, 1000, 2) if i % 3 == 1} | {4}
+    assert sorted((r["doc_id"] or -1, r["text"], r["in_target"]) for r in found) == sorted((i or -1, f"text {i}", i in good) for i in ids)
+    # Only the join of the ids with the labels sorts and shuffles.
+    assert plan.splitlines()[1].strip().startswith("+- BroadcastHashJoin")
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, in_target boolean")
     assert score_by_difference(docs).collect() == []
