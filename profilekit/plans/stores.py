@@ -25,8 +25,9 @@ from profilekit.sources.tables import read_profile_docs, read_table
 def profile_history_periods(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per profile, each period in which its curated row stayed the same; writes the history table."""
     folder = run_folder(spark, "history")
-    versions = M.distinct_messages(curated_versions(spark, tables_dir, as_of))
-    unchanged_periods(versions, CURATED_COLUMNS[1:], folder).write.parquet(f"{folder}/history")
+    # Written once, so that the log is parsed once.
+    curated_versions(spark, tables_dir, as_of).write.parquet(f"{folder}/curated")
+    unchanged_periods(spark.read.parquet(f"{folder}/curated"), CURATED_COLUMNS[1:], folder).write.parquet(f"{folder}/history")
     return spark.read.parquet(f"{folder}/history")
 
 

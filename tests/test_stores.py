@@ -36,6 +36,16 @@ def test_a_value_that_changes_back_gives_three_periods(spark):
     ]
 
 
+def test_periods_are_found_without_moving_the_rows(spark):
+    """Copies of a version count once, and only digests of the rows are stored to rank them."""
+    rows = [("a", hours(k), 0, k, 0, 0, "x" if k < 2 else None) for k in range(3)]
+    folder = run_folder(spark, "test-history")
+    got = unchanged_periods(spark.createDataFrame(rows + rows, ["id", *VERSION_COLUMNS, "city"]).repartition(4), ["city"], folder)
+    assert [tuple(r) for r in got.orderBy("period_no").collect()] == [("a", 1, hours(0), hours(2), 2, "x"), ("a", 2, hours(2), None, 1, None)]
+    for ranked in ("versions", "periods"):
+        assert "city" not in spark.read.parquet(f"{folder}/{ranked}/ranged").columns
+
+
 def test_open_periods_are_the_keyed_table(spark):
     tables = data_dir("odd")
     periods = stores.profile_history_periods(spark, tables)
