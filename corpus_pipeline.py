@@ -15,7 +15,8 @@ from profilekit.llm.mixing import mix, word_count
 from profilekit.llm.near_dedup import near_copies
 from profilekit.llm.packing import pack_documents
 from profilekit.llm.quality_model import THRESHOLD, learn_quality, score_quality
-from profilekit.llm.shared import addressed, likely_in, read_documents, stored
+from profilekit.llm.shared import addressed, read_documents, stored
+from profilekit.operators.filters import likely_in
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

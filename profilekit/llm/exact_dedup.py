@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.llm.extendible import build_directory, slot
-from profilekit.llm.shared import SPACES, carried, likely_in, read_documents, stored
+from profilekit.llm.shared import SPACES, carried, read_documents, stored
+from profilekit.operators.filters import likely_in
 
 BUCKET_HASHES = 50_000
 

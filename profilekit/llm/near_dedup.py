@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from profilekit.llm.components import components
 from profilekit.llm.fingerprints import SHINGLE_WORDS, fingerprint
-from profilekit.llm.shared import carried, likely_in, read_documents, stored
+from profilekit.llm.shared import carried, read_documents, stored
+from profilekit.operators.filters import likely_in
 
 MAX_BITS = 2
 

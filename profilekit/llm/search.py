@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from profilekit.llm.shared import likely_in, read_documents, running_totals, stored
+from profilekit.llm.shared import read_documents, running_totals, stored
 from profilekit.llm.signatures import LEVELS, build_slices, elements, hash_functions, may_hold, signature_bits
+from profilekit.operators.filters import likely_in
 
 BEST = 10
 #: Queries that are compared with the index at a time.

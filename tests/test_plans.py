@@ -74,3 +74,15 @@ def test_subject_filter_runs_before_the_latest_pick(spark, job):
     partial = next(i for i, line in enumerate(lines) if "partial_max" in line)
     # Children print below their parents: the semi join feeds the partial aggregate.
     assert any("LeftSemi" in line for line in lines[partial + 1:])
+
+
+def test_versions_of_other_people_are_not_shuffled(spark):
+    """A filter on the ids comes before the join that a large list of ids needs."""
+    tables, limit = data_dir("odd"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = access_rows(spark, tables)
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "LeftSemi" in plan and "scalar-subquery" in plan[plan.index("LeftSemi") :]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
