@@ -86,3 +86,8 @@ def test_versions_of_other_people_are_not_shuffled(spark):
         assert "LeftSemi" in plan and "scalar-subquery" in plan[plan.index("LeftSemi") :]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_many_tasks_write_the_exports(spark):
+    files = privacy.subject_access_export(spark, data_dir("odd")).inputFiles()
+    assert len({f.rsplit("/part-", 1)[1][:5] for f in files}) > 1
