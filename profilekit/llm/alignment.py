@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,7 +38,10 @@ _ID = (1 << ID_BITS) - 1
 _ROWS = 256
 BLOCK_LINKS = 1 << 21
 
-#: Pieces that each table of the first tokenizer remembers, beside all that a block holds.
+#: How byte-level vocabularies cut a text into words. Only runs of white space are ever tried again, which takes stack for each character.
+_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: Texts with more white space in a row are cut by another library, which remembers this many pieces a table.
+SPACE_RUN = 100_000
 MEMO_PIECES = 300_000
 
 _SUMS = ("n_a", "n_b", "n_groups", "n_links")
@@ -58,30 +62,63 @@ def _byte_tokens(vocabulary_text: str) -> list[bytes]:
     return [bytes(byte[c] for c in token) for token in sorted(ids, key=ids.get)]
 
 
+def _byte_encoder(vocabulary_text: str, tokens: list[bytes]) -> Callable[[str], np.ndarray]:
+    """Encodes a text by a byte-level vocabulary. Special tokens in it are text like any other.
+
+    Where ids ascend in the order of the merges, as in published vocabularies, they are all
+    that merging needs. This takes no longer for words that never came before.
+    """
+    import tiktoken
+
+    merging = json.loads(vocabulary_text)["model"]
+    merged = [merging["vocab"]["".join(pair).replace(" ", "")] for pair in merging["merges"]]
+    general = lambda text: np.frombuffer(encoder(vocabulary_text, specials=False, memo_pieces=MEMO_PIECES)(text), "<u4")
+    if merged != sorted(merged):
+        return general
+    ranks = {token: i for i, token in enumerate(tokens) if len(token) == 1} | {tokens[i]: i for i in merged}
+    by_rank = tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) > SPACE_RUN and max(map(len, re.findall(r"\s+", text)), default=0) > SPACE_RUN:
+            return general(text)
+        return by_rank.encode_to_numpy(text, disallowed_special=())
+
+    return encode
+
+
 class _Tokenizers:
-    """Encodes a text with both tokenizers."""
+    """Encodes texts with both tokenizers."""
 
     def __init__(self, vocabulary_text: str, model: bytes):
         import sentencepiece
 
-        self.encode_a = encoder(vocabulary_text, specials=False, memo_pieces=MEMO_PIECES)
-        self.encode_b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = [(i, self.encode_b.id_to_piece(i)) for i in range(self.encode_b.get_piece_size())]
-        self.bytes_a = _byte_tokens(vocabulary_text)
-        self.bytes_b = [bytes([int(p[3:-1], 16)]) if self.encode_b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
-        self.sizes_a, self.sizes_b = (np.fromiter(map(len, t), np.int64, len(t)) for t in (self.bytes_a, self.bytes_b))
+        second = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = [(i, second.id_to_piece(i)) for i in range(second.get_piece_size())]
+        bytes_a = _byte_tokens(vocabulary_text)
+        bytes_b = [bytes([int(p[3:-1], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
+        self.encode_a, self.encode_b = _byte_encoder(vocabulary_text, bytes_a), second.encode_as_numpy
+        self.bytes_a, self.bytes_b = (pa.array(t, pa.large_binary()) for t in (bytes_a, bytes_b))
+        self.sizes_a, self.sizes_b = (np.fromiter(map(len, t), np.int64, len(t)) for t in (bytes_a, bytes_b))
         # How a token is written before another of its own kind, and as the last of its group.
-        self.names_a, self.names_b = (np.array([[f"{i}{mark}" for i in range(len(t))] for mark in marks], object) for t, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;")))
+        self.names_a, self.names_b = (np.array([[f"{i}{mark}" for i in range(len(t))] for mark in marks], object) for t, marks in ((bytes_a, ",|"), (bytes_b, ",;")))
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """How many tokens each text has of both kinds, then the ids of all. A text has none unless both kinds spell a space and the text."""
+        none = np.zeros(0, np.int64)
+        found = [(self.encode_a(" " + text), self.encode_b(text)) if text else (none, none) for text in texts]
+        n_a, n_b = (np.array([len(ids[k]) for ids in found], np.int64) for k in (0, 1))
+        a, b = (np.concatenate([none, *[ids[k] for ids in found]]).astype(np.int64) for k in (0, 1))
+        want = [(" " + text).encode() if text else b"" for text in texts]
+        spelled = np.array(_spelled(self.bytes_a, self.sizes_a, a, n_a, want)) & _spelled(self.bytes_b, self.sizes_b, b, n_b, want)
+        return n_a * spelled, n_b * spelled, a[np.repeat(spelled, n_a)], b[np.repeat(spelled, n_b)]
+
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Both lists of ids, empty unless both spell a space and the text."""
-        if text:
-            spaced = " " + text
-            a, b = np.frombuffer(self.encode_a(spaced), "<u4").astype(np.int64), self.encode_b.encode(text)
-            want = spaced.encode()
-            if b"".join(map(self.bytes_a.__getitem__, a.tolist())) == want == b"".join(map(self.bytes_b.__getitem__, b)):
-                return a, np.array(b, np.int64)
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _spelled(tokens: pa.Array, sizes: np.ndarray, ids: np.ndarray, n: np.ndarray, want: list[bytes]) -> list[bool]:
+    """Whether the next ``n`` tokens are the bytes wanted, for each text."""
+    ends = np.append(0, np.cumsum(sizes[ids]))[np.cumsum(n)].tolist()
+    # An array keeps the bytes of its values one after the other.
+    joined = memoryview(tokens.take(pa.array(ids)).buffers()[2] or b"")
+    return [bytes(joined[start:end]) == text for start, end, text in zip([0, *ends], ends, want, strict=False)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -119,9 +156,7 @@ def link_ids(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndar
 
 def _align(texts: list[str | None], tokenizers: _Tokenizers) -> tuple[dict[str, np.ndarray], list[str | None], np.ndarray, np.ndarray]:
     """Per text its numbers of tokens, groups and links, and its groups as text; then all links as ``link_ids`` has them."""
-    found = [tokenizers.encode(text) for text in texts]
-    n_a, n_b = (np.array([len(ids[k]) for ids in found], np.int64) for k in (0, 1))
-    a, b = (np.concatenate([ids[k] for ids in found]) for k in (0, 1))
+    n_a, n_b, a, b = tokenizers.encode(texts)
     if not len(a):
         zeros = np.zeros(len(texts), np.int64)
         return dict.fromkeys(_SUMS, zeros), [None] * len(texts), a, a
